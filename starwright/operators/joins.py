@@ -78,6 +78,7 @@ def dimension_join(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = DEFAULT_HOT_SHARE,
     salts: int = DEFAULT_SALTS,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact_key == dim_key``, adding ``dim_cols``.
 
@@ -87,15 +88,18 @@ def dimension_join(
     ``max_broadcast_bytes``. Without a broadcast, fact keys holding at least
     ``hot_share`` of the fact rows are salted over ``salts`` values and their
     dimension rows replicated, so no task receives a whole hot key.
+    ``condition`` (over fact and dimension columns) narrows the matches,
+    e.g. to a validity range.
     """
     d = dim.select(dim_key.alias("__dkey"), *[F.col(c) for c in dim_cols])
     f = fact.withColumn("__fkey", fact_key)
     if broadcast is None:
         broadcast = fits_broadcast(d, max_broadcast_bytes)
     if broadcast:
-        out = f.join(F.broadcast(d), f["__fkey"] == d["__dkey"], how)
+        cond = f["__fkey"] == d["__dkey"]
+        out = f.join(F.broadcast(d), cond if condition is None else cond & condition, how)
         return out.drop("__fkey", "__dkey")
-    return _salted_join(f, d, how, hot_share, salts)
+    return _salted_join(f, d, how, hot_share, salts, condition)
 
 
 def hot_keys(fact: DataFrame, key_col: str, share: float) -> DataFrame:
@@ -110,7 +114,9 @@ def hot_keys(fact: DataFrame, key_col: str, share: float) -> DataFrame:
     return counts.where(F.col("__n") >= F.lit(threshold)).select(F.col(key_col).alias("__hot"))
 
 
-def _salted_join(f: DataFrame, d: DataFrame, how: str, hot_share: float, salts: int) -> DataFrame:
+def _salted_join(
+    f: DataFrame, d: DataFrame, how: str, hot_share: float, salts: int, condition: Column | None = None
+) -> DataFrame:
     hot = F.broadcast(hot_keys(f, "__fkey", hot_share))
     # A deterministic salt: a hash of the whole fact row, so a recomputed
     # task assigns every row the same salt again.
@@ -124,7 +130,8 @@ def _salted_join(f: DataFrame, d: DataFrame, how: str, hot_share: float, salts:
             F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ),
     ).drop("__hot")
-    out = fs.join(ds, (fs["__fkey"] == ds["__dkey"]) & (fs["__salt"] == ds["__salt"]), how)
+    cond = (fs["__fkey"] == ds["__dkey"]) & (fs["__salt"] == ds["__salt"])
+    out = fs.join(ds, cond if condition is None else cond & condition, how)
     return out.drop("__fkey", "__dkey", "__salt")
 
 

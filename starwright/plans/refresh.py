@@ -38,6 +38,17 @@ SILVER_BUILDERS = {
 
 GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
 
+# Silver tables stored partitioned by the load their rows came from: the
+# bronze refresh or one extract drop file.
+LOAD_PARTITIONED = {"crm_sales_details"}
+LOAD_COLUMN = "_load"
+BRONZE_LOAD = "bronze"
+
+
+def silver_columns(df: DataFrame) -> DataFrame:
+    """A stored silver table without its load partition column."""
+    return df.drop(LOAD_COLUMN)
+
 
 # -- fingerprints and ledger ---------------------------------------------------
 
@@ -95,14 +106,24 @@ def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, tabl
     """Build one silver table from its bronze table and replace it."""
     started = time.time()
     df = SILVER_BUILDERS[table](read_bronze(spark, source_dir, table), as_of)
-    rows = wh.replace(df, "silver", table)
+    if table in LOAD_PARTITIONED:
+        # Rows carry the load they came from, so later drops can be
+        # appended (and re-applied) one partition at a time.
+        rows = wh.replace(df.withColumn(LOAD_COLUMN, F.lit(BRONZE_LOAD)), "silver", table, partition_by=LOAD_COLUMN)
+    else:
+        rows = wh.replace(df, "silver", table)
+    # A rebuild from bronze starts a new generation of the table: drop files
+    # applied to the previous generation must be applied again.
+    wh.write_text(wh.state_path("generation", table), wh.run_id)
     wh.record_load(table, "silver", rows, started)
     return rows
 
 
 def build_gold_frame(wh: Warehouse, table: str) -> DataFrame:
     """A gold table computed from the stored silver (and gold) tables."""
-    s = lambda t: wh.read("silver", t)
+    def s(t: str) -> DataFrame:
+        return silver_columns(wh.read("silver", t))
+
     if table == "dim_customers":
         return gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"))
     if table == "dim_product":
@@ -187,7 +208,7 @@ def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         wh = Warehouse.for_source(spark, source_dir)
         store_silver_table(spark, source_dir, wh, table, silver.session_as_of(spark))
-        return wh.read("silver", table)
+        return silver_columns(wh.read("silver", table))
 
     job.__name__ = f"refresh_silver_{table}"
     job.__doc__ = f"Rebuild silver {table} from bronze, replace the stored table and return it."
@@ -225,6 +246,6 @@ def gold_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     Keys are ``silver.<bronze name>`` and the three gold table names.
     """
     wh = stored_warehouse(spark, source_dir)
-    frames = {f"silver.{t}": wh.read("silver", t) for t in BRONZE_TABLES}
+    frames = {f"silver.{t}": silver_columns(wh.read("silver", t)) for t in BRONZE_TABLES}
     frames.update({t: wh.read("gold", t) for t in GOLD_TABLES})
     return frames

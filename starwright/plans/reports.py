@@ -16,7 +16,10 @@ from starwright.functions.dates import age_in_years, month_start
 from starwright.operators.ranking import equal_groups, top_k, top_k_per_group
 from starwright.plans.inputs import Inputs
 
-SUM_LONG = lambda c: F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).cast("long")
+
+def SUM_LONG(c: str) -> F.Column:
+    """Sum of an int column as bigint, 0 for no rows."""
+    return F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).cast("long")
 
 
 def _count() -> F.Column:
@@ -423,3 +426,61 @@ def run_approx_distinct_products_per_country(spark: SparkSession, source_dir: st
 
 def run_approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_sales_quantiles_by_category(Inputs(spark, source_dir).flat_sales())
+
+
+# -- segmentation and forecasting ------------------------------------------------------
+
+def customer_segments_kmeans(fact: DataFrame, as_of: dt.date, k: int = 4) -> DataFrame:
+    """Four customer segments by k-means over standardised recency,
+    frequency and monetary value."""
+    from starwright.operators.segment import kmeans, standardise
+
+    features = ["recency_days", "frequency", "monetary"]
+    points = standardise(rfm_features(fact, as_of), features).persist()
+    return kmeans(points, features, k=k).select("customer_id", F.col("segment").cast("int").alias("segment"))
+
+
+def monthly_sales_forecast(flat: DataFrame, horizon_months: int = 3) -> DataFrame:
+    """Forecast monthly sales per product category for the months after the
+    last month with sales: a least-squares trend per category fitted on its
+    monthly totals (months without sales count as 0 once the category has
+    started selling). Columns: category, month, forecast_sales, history_months."""
+    from starwright.operators.forecast import linear_trend_forecast
+
+    f = flat.where(F.col("sls_order_dt").isNotNull())
+    monthly = f.groupBy("category", month_start("sls_order_dt").alias("month")).agg(SUM_LONG("sls_sales").alias("sales"))
+    bounds = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    if bounds["first"] is None:
+        return monthly.select(
+            "category", "month", F.lit(0.0).alias("forecast_sales"), F.lit(0).cast("long").alias("history_months")
+        ).where(F.lit(False))
+    first, last = bounds["first"], bounds["last"]
+    idx = F.months_between(F.col("month"), F.lit(first)).cast("int")
+    # Fill empty months after each category's first sale with zero.
+    starts = monthly.groupBy("category").agg(F.min("month").alias("start"))
+    grid = starts.select(
+        "category",
+        F.explode(F.sequence(F.col("start"), F.lit(last), F.expr("interval 1 month"))).alias("month"),
+    )
+    observed = monthly.select(F.col("category").alias("__c"), F.col("month").alias("__m"), F.col("sales").alias("__s"))
+    filled = grid.join(
+        observed, F.col("category").eqNullSafe(F.col("__c")) & (F.col("month") == F.col("__m")), "left"
+    ).select("category", "month", F.coalesce(F.col("__s"), F.lit(0)).alias("sales"))
+    last_idx = (last.year - first.year) * 12 + (last.month - first.month)
+    horizon = [last_idx + h for h in range(1, horizon_months + 1)]
+    fc = linear_trend_forecast(filled.withColumn("t", idx), ["category"], "t", "sales", horizon)
+    return fc.select(
+        "category",
+        F.add_months(F.lit(first), F.col("t")).alias("month"),
+        F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast_sales"),
+        F.col("n").cast("long").alias("history_months"),
+    )
+
+
+def run_customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    return customer_segments_kmeans(inp.gold("fact_sales"), inp.as_of)
+
+
+def run_monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_sales_forecast(Inputs(spark, source_dir).flat_sales())

@@ -79,7 +79,9 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
     # -- writing -----------------------------------------------------------
-    def replace(self, df: DataFrame, layer: str, table: str, safe: bool = True) -> int:
+    def replace(
+        self, df: DataFrame, layer: str, table: str, safe: bool = True, partition_by: str | None = None
+    ) -> int:
         """Replace all rows and the schema of ``layer.table`` with ``df``;
         returns the number of rows written.
 
@@ -92,15 +94,20 @@ class Warehouse:
         live = self.path(layer, table)
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+
+        def writer(frame: DataFrame):
+            w = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            return w.partitionBy(partition_by) if partition_by else w
+
         if safe and self.exists(layer, table):
             staging = _join(self.root, "_staging", f"{layer}.{table}.{self.run_id}")
-            counted.write.mode("overwrite").parquet(staging)
+            writer(counted).parquet(staging)
             try:
-                self.spark.read.parquet(staging).write.mode("overwrite").parquet(live)
+                writer(self.spark.read.parquet(staging)).parquet(live)
             finally:
                 self._delete_own(staging)
         else:
-            counted.write.mode("overwrite").parquet(live)
+            writer(counted).parquet(live)
         self.publish(layer, table)
         return int(obs.get["rows"])
 
