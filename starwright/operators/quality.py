@@ -27,13 +27,16 @@ def _melt(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     ).select("table_name", "__cell.column_name", "__cell.value")
 
 
-def untrimmed_values(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """Values with a stray leading space (trailing spaces alone are ignored).
+def untrimmed_values(tables: Sequence[tuple[str, DataFrame, Sequence[str]]], strict: bool = False) -> DataFrame:
+    """Values with a stray leading space (trailing spaces alone are ignored,
+    as the source system's comparison ignores them); ``strict`` reports any
+    value that differs from its trimmed form.
 
     ``tables`` lists (table name, frame, columns to check). One row per
     offending row and column, repeats kept.
     """
-    parts = [_melt(df, name, cols).where(has_leading_space("value")) for name, df, cols in tables]
+    test = (lambda c: F.col(c) != F.trim(F.col(c))) if strict else has_leading_space
+    parts = [_melt(df, name, cols).where(test("value")) for name, df, cols in tables]
     return _union(parts)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources import extracts
+from starwright.sources.bronze import read_csv_feed
 from starwright.sources.feeds import FEED_BY_TABLE, FEEDS
 from starwright.sources.warehouse import Warehouse
 
@@ -67,6 +68,25 @@ def bronze_load(lines: DataFrame, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_csv_feeds(spark: SparkSession, source_root: str, wh: Warehouse) -> DataFrame:
+    """Land the six CSV extracts under ``source_root`` (``source_crm/...``
+    and ``source_erp/...``) in typed bronze tables, CRM feeds first.
+
+    Each feed is read with its declared schema and written through a
+    staging copy, which also validates every line (a malformed line fails
+    the load before the live table is touched). Returns table_name,
+    rows_loaded and seconds per feed.
+    """
+    rows = []
+    for spec in FEEDS:
+        started = time.time()
+        df = read_csv_feed(spark, f"{source_root.rstrip('/')}/{spec.relative_path}", spec.table)
+        n = wh.replace(df, "bronze", spec.table)
+        wh.record_load(spec.table, "bronze", n, started)
+        rows.append((spec.table, n, round(time.time() - started, 3)))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, seconds double")
+
+
 # -- entry points (spark, source_dir) ---------------------------------------------
 
 def _ingest_job(table: str):

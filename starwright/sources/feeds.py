@@ -33,8 +33,16 @@ class Feed:
         return f"{self.source}/{self.file}"
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+_TYPES = {"int": T.IntegerType(), "string": T.StringType(), "date": T.DateType()}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from 'name type, name type, ...' (int, string, date)."""
+    fields = []
+    for part in columns.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 FEEDS: tuple[Feed, ...] = (

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.starwright.warehouse.dir"
 
+# (session, layer, table, location) registered by this process.
+_REGISTERED: set[tuple[int, str, str, str]] = set()
+
 
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
@@ -132,6 +135,7 @@ class Warehouse:
             return
         location = self.path(layer, table)
         name = f"`{layer}`.`{table}`"
+        memo = (id(self.spark), layer, table, location)
         try:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
             if self.spark.catalog.tableExists(f"{layer}.{table}"):
@@ -139,6 +143,7 @@ class Warehouse:
             else:
                 self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{layer}.{table}")
+            _REGISTERED.add(memo)
         except Exception:
             # A catalog without database support still gets a session view.
             self.spark.read.parquet(location).createOrReplaceTempView(f"{layer}_{table}")
@@ -147,6 +152,8 @@ class Warehouse:
         """Register ``layer.table`` unless the catalog already has it here."""
         if not self.register:
             return
+        if (id(self.spark), layer, table, self.path(layer, table)) in _REGISTERED:
+            return
         try:
             if self.spark.catalog.tableExists(f"{layer}.{table}"):
                 rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").where("col_name = 'Location'").collect()
