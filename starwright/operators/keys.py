@@ -26,31 +26,38 @@ def dense_sequence(
     order: Sequence[Column],
     key_col: str,
     partitions: int | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``key_col`` numbering the rows 1..N in ``order``.
 
     ``order`` should break every tie (only fully identical rows may swap
-    numbers). The key column is placed first.
+    numbers). The key column is placed first. With ``checkpoint`` (the
+    default) the range-partitioned rows are checkpointed to the session's
+    checkpoint folder, which must be set; without it the offsets and rows
+    are computed from two evaluations of the same deterministic plan.
     """
     n = _num_partitions(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("__part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The position inside a partition: the generated id carries the
+    # partition index in its upper bits and the row position below them.
+    part = F.spark_partition_id()
+    positioned = ranged.select(
+        part.alias("__part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("__pos"),
+        *[F.col(c) for c in df.columns],
     )
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    # One reliable copy: partition ids, positions and counts then all come
+    # from the same range partitioning, even if tasks are retried.
+    if checkpoint:
+        positioned = positioned.checkpoint(eager=True)
+    counts = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(
         "__part",
         (F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__rows")).alias(
             "__offset"
         ),
     )
-    # The position inside a partition: the generated id carries the
-    # partition index in its upper bits and the row position below them.
-    numbered = ranged.withColumn(
-        "__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__part").cast("long"), 33)
-    )
-    out = numbered.join(F.broadcast(offsets), on="__part", how="inner").withColumn(
+    out = positioned.join(F.broadcast(offsets), on="__part", how="inner").withColumn(
         key_col, (F.col("__offset") + F.col("__pos") + F.lit(1)).cast("long")
     )
     return out.select(key_col, *df.columns)

@@ -25,6 +25,11 @@ class Inputs:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of or silver_rules.session_as_of(spark)
+        # Operators that checkpoint need the session's checkpoint folder;
+        # one under the source's warehouse is set only when none is given.
+        from starwright.sources.warehouse import Warehouse
+
+        Warehouse.for_source(spark, source_dir)
 
     def bronze(self, table: str) -> DataFrame:
         return read_bronze(self.spark, self.source_dir, table)

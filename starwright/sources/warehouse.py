@@ -39,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        ensure_checkpoint_dir(spark, _join(self.root, "_state", "checkpoints"))
         self.run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     # -- locations -------------------------------------------------------
@@ -76,8 +77,14 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
+        """True when a complete table is stored (its commit marker exists)."""
         return self._exists(_join(self.path(layer, table), "_SUCCESS"))
 
+    def has_folder(self, layer: str, table: str) -> bool:
+        """True when the table folder exists (tables written partition by
+        partition carry no commit marker at their root)."""
+        return self._exists(self.path(layer, table))
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 

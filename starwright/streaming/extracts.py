@@ -54,17 +54,19 @@ def file_counts(wh: Warehouse) -> DataFrame:
     """Per extract file: lines loaded into bronze and lines quarantined."""
     loaded = None
     for spec in FEEDS:
-        if not wh.exists(LAYER, spec.table):
+        if not wh.has_folder(LAYER, spec.table):
             continue
         part = wh.read(LAYER, spec.table).select("file_name")
         loaded = part if loaded is None else loaded.unionByName(part)
+    if not wh.has_folder(LAYER, FILES):
+        return wh.spark.createDataFrame([], "file_name string, rows_loaded bigint, rows_rejected bigint")
     files = wh.read(LAYER, FILES).select("file_name").distinct()
     out = files
     if loaded is not None:
         out = out.join(loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")), "file_name", "left")
     else:
         out = out.withColumn("rows_loaded", F.lit(None).cast("long"))
-    if wh.exists(LAYER, QUARANTINE):
+    if wh.has_folder(LAYER, QUARANTINE):
         rej = wh.read(LAYER, QUARANTINE).where(F.col("line_no") != 1).groupBy("file_name").agg(
             F.count(F.lit(1)).alias("rows_rejected")
         )

@@ -41,7 +41,7 @@ def test_dense_sequence_equals_global_numbering(spark):
 def test_surplus_occurrences_with_small_chunks(spark):
     df = spark.createDataFrame(_rand_rows(300), "a int, b string, c int")
     counts = df.groupBy(F.col("a").alias("a")).agg(F.count(F.lit(1)).alias("n"))
-    got = sorted(tuple(r) for r in dedup.expand_ordinals(counts, ["a"], "n", chunk=7).collect())
+    got = [tuple(r) for r in dedup.expand_ordinals(counts, ["a"], "n", chunk=7).collect()]
     expected = []
     for r in counts.collect():
         expected += [(r.a, i) for i in range(2, r.n + 1)]
