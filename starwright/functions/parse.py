@@ -30,6 +30,13 @@ def parse_int_text(c: str | Column) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("int"))
 
 
+def _iso_date(ymd: Column) -> Column:
+    """An 8-digit yyyyMMdd text as a date (NULL for impossible dates),
+    through the plain date cast rather than a pattern formatter."""
+    iso = F.concat_ws("-", F.substring(ymd, 1, 4), F.substring(ymd, 5, 2), F.substring(ymd, 7, 2))
+    return iso.try_cast("date")
+
+
 def parse_sales_date(c: str | Column) -> Column:
     """Read a sales date text.
 
@@ -39,16 +46,24 @@ def parse_sales_date(c: str | Column) -> Column:
     date in 1753 or later; every other text, blank or NULL, gives NULL.
     """
     t = F.trim(as_col(c))
+    u = F.translate(t, "-", "")
+    n = F.length(t)
+    digits = u.rlike("^[0-9]+$")
+    plain = digits & (F.length(u) == n)
+    dashed = (
+        digits
+        & (n == 10)
+        & (F.length(u) == 8)
+        & (F.substring(t, 5, 1) == F.lit("-"))
+        & (F.substring(t, 8, 1) == F.lit("-"))
+    )
     ymd = (
-        F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.translate(t, "-", ""))
-        .when(t.rlike("^[0-9]{8}$"), t)
-        .when(
-            t.rlike("^[0-9]{6}$"),
-            F.concat(F.when(F.substring(t, 1, 2) < F.lit("50"), F.lit("20")).otherwise(F.lit("19")), t),
-        )
-        .when(t.rlike("^[0-9]{4}$"), F.concat(t, F.lit("0101")))
+        F.when(dashed, u)
+        .when(plain & (n == 8), t)
+        .when(plain & (n == 6), F.concat(F.when(F.substring(t, 1, 2) < F.lit("50"), F.lit("20")).otherwise(F.lit("19")), t))
+        .when(plain & (n == 4), F.concat(t, F.lit("0101")))
     )
-    d = F.try_to_date(ymd, "yyyyMMdd")
+    d = _iso_date(ymd)
     return F.when(F.year(d) >= F.lit(1753), d)
 
 
@@ -63,4 +78,4 @@ def parse_extract_date(c: str | Column) -> Column:
     """A date field of an extract line: exactly yyyy-MM-dd naming a real
     calendar date. Invalid text gives NULL."""
     col = as_col(c)
-    return F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), col.try_cast("date"))

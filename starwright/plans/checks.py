@@ -207,15 +207,17 @@ def location_key_coverage(locations: DataFrame, customers: DataFrame) -> DataFra
 
 
 def _integrity(name: str, child: DataFrame, child_key, parent: DataFrame, parent_key, null_key=None) -> DataFrame:
-    keys = child.select(child_key.alias("__k"))
+    # Child keys are counted first (map-side combined), so a key carried by
+    # a large share of the child rows reaches the join as one row.
+    keys = child.groupBy(child_key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
     parents = parent.select(parent_key.alias("__p")).where(F.col("__p").isNotNull()).distinct()
     joined = keys.join(parents.withColumn("__found", F.lit(True)), F.col("__k") == F.col("__p"), "left")
     is_null = F.col("__k").isNull()
     return joined.agg(
         F.lit(name).alias("relationship"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(is_null).alias("null_keys"),
-        F.count_if(~is_null & F.col("__found").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(is_null, F.col("__n"))), F.lit(0)).cast("long").alias("null_keys"),
+        F.coalesce(F.sum(F.when(~is_null & F.col("__found").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("orphan_rows"),
     )
 
 
@@ -262,13 +264,15 @@ def fact_sales_fanout(sales: DataFrame, fact: DataFrame) -> DataFrame:
 def customers_without_sales(dim_customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Dimension customers with no fact line."""
     ids = dim_customers.groupBy("customer_id").agg(F.min("customer_number").alias("customer_number"))
-    sold = fact.where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct sold ids: a customer with many lines becomes one row per
+    # partition before the shuffle.
+    sold = fact.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return ids.join(sold, "customer_id", "left_anti")
 
 
 def products_never_sold(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
     """Current products no sales line refers to."""
-    sold = fact.where(F.col("product_key").isNotNull()).select("product_key")
+    sold = fact.where(F.col("product_key").isNotNull()).select("product_key").distinct()
     return dim_product.select("product_key", "product_number", "product_name").join(sold, "product_key", "left_anti")
 
 
