@@ -18,6 +18,7 @@ import datetime as dt
 import hashlib
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,18 @@ def store_gold_table(wh: Warehouse, table: str) -> int:
     return rows
 
 
+def _run_all(jobs: dict[str, callable], parallel: bool) -> dict[str, int]:
+    """Run independent table builds, as concurrent Spark jobs when
+    ``parallel`` (the scheduler interleaves their tasks), and return their
+    row counts. The first failure is raised after all builds finish, so the
+    tables that did succeed are recorded."""
+    if not parallel or len(jobs) < 2:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -149,38 +162,59 @@ def refresh(
     as_of: dt.date | None = None,
     warehouse: Warehouse | None = None,
     force: bool = False,
+    parallel: bool = True,
 ) -> list[tuple[str, str, int]]:
     """Bring the requested layers up to date; returns (layer, table, rows).
 
     Tables already finished under the current run key are skipped unless
-    ``force``; gold always reads the stored silver tables.
+    ``force``; gold always reads the stored silver tables. Independent
+    tables (the six silver tables, then the two dimensions) are built
+    concurrently.
     """
     as_of = as_of or silver.session_as_of(spark)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     key = run_key(spark, source_dir, as_of)
     done = {} if force else finished_tables(wh, key)
-    out = []
+    counts: dict[tuple[str, str], int] = {}
+
+    def silver_job(t: str):
+        def run() -> int:
+            rows = store_silver_table(spark, source_dir, wh, t, as_of)
+            record_finished(wh, key, "silver", t, rows)
+            return rows
+
+        return run
+
+    def gold_job(t: str):
+        def run() -> int:
+            rows = store_gold_table(wh, t)
+            record_finished(wh, key, "gold", t, rows)
+            return rows
+
+        return run
+
+    rebuilt = False
     if "silver" in layers:
+        todo = {t: silver_job(t) for t in BRONZE_TABLES if ("silver", t) not in done}
+        for t, rows in _run_all(todo, parallel).items():
+            counts[("silver", t)] = rows
+        rebuilt = bool(todo)
         for t in BRONZE_TABLES:
             if ("silver", t) in done:
-                rows = done[("silver", t)]
+                counts[("silver", t)] = done[("silver", t)]
                 wh.publish_if_missing("silver", t)
-            else:
-                rows = store_silver_table(spark, source_dir, wh, t, as_of)
-                record_finished(wh, key, "silver", t, rows)
-            out.append(("silver", t, rows))
     if "gold" in layers:
-        silver_rebuilt = any(("silver", t) not in done for t in BRONZE_TABLES) if "silver" in layers else False
+        dims = {t: gold_job(t) for t in ("dim_customers", "dim_product") if rebuilt or ("gold", t) not in done}
+        for t, rows in _run_all(dims, parallel).items():
+            counts[("gold", t)] = rows
+        if rebuilt or dims or ("gold", "fact_sales") not in done:
+            counts[("gold", "fact_sales")] = gold_job("fact_sales")()
         for t in GOLD_TABLES:
-            if ("gold", t) in done and not silver_rebuilt:
-                rows = done[("gold", t)]
+            if ("gold", t) not in counts:
+                counts[("gold", t)] = done[("gold", t)]
                 wh.publish_if_missing("gold", t)
-            else:
-                rows = store_gold_table(wh, t)
-                record_finished(wh, key, "gold", t, rows)
-                silver_rebuilt = True  # later gold tables read this one
-            out.append(("gold", t, rows))
-    return out
+    order = [("silver", t) for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_TABLES]
+    return [(layer, t, counts[(layer, t)]) for layer, t in order if (layer, t) in counts]
 
 
 def stored_warehouse(spark: SparkSession, source_dir: str, layers=("silver", "gold")) -> Warehouse:
@@ -249,3 +283,20 @@ def gold_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     frames = {f"silver.{t}": silver_columns(wh.read("silver", t)) for t in BRONZE_TABLES}
     frames.update({t: wh.read("gold", t) for t in GOLD_TABLES})
     return frames
+
+
+def latest_loads(wh: Warehouse) -> DataFrame:
+    """The most recent recorded load of every table: layer, table_name,
+    row_count, started_at and seconds."""
+    audit = wh.load_audit()
+    newest = audit.groupBy("layer", "table_name").agg(F.max("started_at").alias("started_at"))
+    return audit.join(newest, ["layer", "table_name", "started_at"]).select(
+        "layer", "table_name", "row_count", "started_at", "seconds"
+    ).dropDuplicates(["layer", "table_name"])
+
+
+def run_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the warehouse up to date and report the latest load of each
+    silver and gold table with its row count and duration."""
+    wh = stored_warehouse(spark, source_dir)
+    return latest_loads(wh).where(F.col("layer").isin("silver", "gold"))

@@ -484,3 +484,23 @@ def run_customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_sales_forecast(Inputs(spark, source_dir).flat_sales())
+
+
+def customer_segment_profile(fact: DataFrame, as_of: dt.date, k: int = 4) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each k-means
+    customer segment, so analysts can name the segments."""
+    features = rfm_features(fact, as_of)
+    segments = customer_segments_kmeans(fact, as_of, k)
+    joined = features.join(segments, "customer_id")
+    return joined.groupBy("segment").agg(
+        _count().alias("customer_count"),
+        F.avg("recency_days").alias("avg_recency_days"),
+        F.avg("frequency").alias("avg_frequency"),
+        F.avg("monetary").alias("avg_monetary"),
+        SUM_LONG("monetary").alias("total_sales"),
+    )
+
+
+def run_customer_segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    return customer_segment_profile(inp.gold("fact_sales"), inp.as_of)

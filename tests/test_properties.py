@@ -152,3 +152,20 @@ def test_top_customers_per_country_matches_brute_force(spark):
     flat = spark.createDataFrame(rows, "country string, customer_id int, sls_sales int")
     got = sorted((r.country or "", r.rank, r.customer_id) for r in reports.top_customers_per_country(flat).collect())
     assert got == [("", 1, 5), ("X", 1, 2), ("X", 2, 3), ("X", 3, 1), ("X", 4, 7), ("X", 5, 6), ("Y", 1, 4)]
+
+
+def test_segment_profile_covers_every_customer(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    fact = inp.gold("fact_sales")
+    profile = reports.customer_segment_profile(fact, inp.as_of).collect()
+    assert sum(r.customer_count for r in profile) == reports.rfm_features(fact, inp.as_of).count()
+    assert {r.segment for r in profile} <= {0, 1, 2, 3}
+
+
+def test_load_audit_matches_refresh_counts(spark):
+    from starwright.plans import refresh
+
+    src = data_dir("sf0.001")
+    counts = {(r.layer, r.table_name): r.row_count for r in refresh.refresh_warehouse(spark, src).collect()}
+    audit = {(r.layer, r.table_name): r.row_count for r in refresh.run_load_audit(spark, src).collect()}
+    assert {k: audit.get(k) for k in counts} == counts
