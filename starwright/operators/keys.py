@@ -61,3 +61,31 @@ def dense_sequence(
         key_col, (F.col("__offset") + F.col("__pos") + F.lit(1)).cast("long")
     )
     return out.select(key_col, *df.columns)
+
+
+def sequence_within_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    key_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows 1..n within each group (NULL group values form a group).
+
+    Rows get a global number over (group, order) from :func:`dense_sequence`,
+    which splits even a group holding a third of all rows over many range
+    partitions; a group's numbers are then relative to its first global
+    number, found with a partial aggregate and joined back on the group.
+    """
+    global_col = f"__g_{key_col}"
+    full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    numbered = dense_sequence(df, full_order, global_col, partitions)
+    firsts = numbered.groupBy(*[F.col(g).alias(f"__first_{g}") for g in group]).agg(F.min(global_col).alias("__first"))
+    cond = None
+    for g in group:
+        c = numbered[g].eqNullSafe(firsts[f"__first_{g}"])
+        cond = c if cond is None else cond & c
+    joined = numbered.join(firsts, cond, "inner")
+    return joined.select(
+        *df.columns, (F.col(global_col) - F.col("__first") + F.lit(1)).cast("int").alias(key_col)
+    )

@@ -10,28 +10,33 @@ from starwright.functions.dates import MIN_VALID_DATE
 from starwright.functions.parse import parse_int_text
 from starwright.functions.text import conform_key
 from starwright.operators.joins import dimension_join
+from starwright.operators.keys import sequence_within_groups
 from starwright.plans import silver
 from starwright.plans.inputs import Inputs
 
 
 def product_version_history(products: DataFrame) -> DataFrame:
     """Every cleaned product version with its order among versions of the
-    same product number and a current flag."""
-    w = Window.partitionBy("prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(),
+    same product number and a current flag.
+
+    Versions are numbered per product number without a per-key window, so
+    a product number with a very large history is numbered by many tasks.
+    """
+    order = [
+        F.col("valid_from").asc_nulls_first(),
         F.col("prd_id").asc_nulls_first(),
-        F.col("prd_end_dt").asc_nulls_last(),
+        F.col("valid_to").asc_nulls_last(),
         F.col("cat_id").asc_nulls_first(),
-    )
-    return products.select(
+    ]
+    rows = products.select(
         "prd_id",
         F.col("prd_key").alias("product_number"),
         "cat_id",
         F.col("prd_start_dt").alias("valid_from"),
         F.col("prd_end_dt").alias("valid_to"),
         F.col("prd_end_dt").isNull().alias("is_current"),
-        F.row_number().over(w).alias("version_no"),
     )
+    return sequence_within_groups(rows, ["product_number"], order, "version_no")
 
 
 def customer_history(customers: DataFrame) -> DataFrame:

@@ -169,3 +169,12 @@ def test_load_audit_matches_refresh_counts(spark):
     counts = {(r.layer, r.table_name): r.row_count for r in refresh.refresh_warehouse(spark, src).collect()}
     audit = {(r.layer, r.table_name): r.row_count for r in refresh.run_load_audit(spark, src).collect()}
     assert {k: audit.get(k) for k in counts} == counts
+
+
+def test_sequence_within_groups_matches_row_number(spark):
+    rows = [(g, i % 5, i) for i, g in enumerate([None, "a", "a", "b"] * 40 + ["hot"] * 200)]
+    df = spark.createDataFrame(rows, "g string, v int, i int")
+    order = [F.col("v").asc(), F.col("i").asc()]
+    got = keys.sequence_within_groups(df, ["g"], order, "n", partitions=7)
+    ref = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("i", "n").collect())) == sorted(map(tuple, ref.select("i", "n").collect()))
