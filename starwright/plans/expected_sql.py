@@ -32,19 +32,21 @@ def _key(c: str) -> str:
     return f"upper(rtrim({c}, ' '))"
 
 
-_SILVER_CUST_INFO = """
+_SILVER_CUST_INFO_FROM = """
 SELECT b.cst_id, b.cst_key,
        trim(b.cst_firstname, ' ') AS cst_firstname,
        trim(b.cst_lastname, ' ') AS cst_lastname,
        CASE upper(trim(b.cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'Unknown' END AS cst_marital_status,
        CASE upper(trim(b.cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END AS cst_gndr,
        b.cst_create_date
-FROM crm_cust_info b
-JOIN (SELECT cst_id, max(cst_create_date) AS mx FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY cst_id) m
+FROM __SRC__ b
+JOIN (SELECT cst_id, max(cst_create_date) AS mx FROM __SRC__ WHERE cst_id IS NOT NULL GROUP BY cst_id) m
   ON b.cst_id = m.cst_id AND b.cst_create_date = m.mx
 WHERE m.mx >= DATE '1753-01-01'
 """
 
+_SILVER_CUST_INFO = _SILVER_CUST_INFO_FROM.replace("__SRC__", "crm_cust_info")
+
 _SILVER_PRD_INFO = """
 SELECT prd_id,
        replace(substr(trim(prd_key, ' '), 1, 5), '-', '_') AS cat_id,
@@ -68,15 +70,17 @@ SELECT trim(sls_ord_num, ' ') AS sls_ord_num, sls_prd_key, sls_cust_id,
        {_sales_date('sls_due_dt')} AS sls_due_dt,
        greatest(coalesce({_int_text('sls_sales')}, 0), 0) AS sls_sales,
        greatest(coalesce({_int_text('sls_quantity')}, 0), 0) AS sls_quantity
-FROM crm_sales_details
+FROM __SRC__
 """
 
-_SILVER_SALES_DETAILS = f"""
+_SILVER_SALES_DETAILS_FROM = f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
        sls_sales, sls_quantity, CAST(sls_sales * sls_quantity AS INTEGER) AS sls_price
 FROM ({_CLEAN_SALES}) c
 """
 
+_SILVER_SALES_DETAILS = _SILVER_SALES_DETAILS_FROM.replace("__SRC__", "crm_sales_details")
+
 _SILVER_CUST_AZ12 = """
 SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid,
        CASE WHEN bdate >= DATE '1900-01-01' AND 2026 - year(bdate) >= 18 THEN bdate END AS bdate,
@@ -716,3 +720,70 @@ INGEST_SALES_DETAILS = _ingest(
 INGEST_CUST_AZ12 = _ingest("CUST_AZ12.csv", [("cid", "string"), ("bdate", "date"), ("gen", "string")])
 INGEST_LOC_A101 = _ingest("LOC_A101.csv", [("cid", "string"), ("cntry", "string")])
 INGEST_PX_CAT = _ingest("PX_CAT_G1V2.csv", [("id", "string"), ("cat", "string"), ("subcat", "string"), ("maintenance", "string")])
+
+
+# -- loads of extract drops -----------------------------------------------------------
+
+_INGESTS = [
+    ("crm_cust_info", INGEST_CUST_INFO),
+    ("crm_prd_info", INGEST_PRD_INFO),
+    ("crm_sales_details", INGEST_SALES_DETAILS),
+    ("erp_cust_az12", INGEST_CUST_AZ12),
+    ("erp_loc_a101", INGEST_LOC_A101),
+    ("erp_px_cat_g1v2", INGEST_PX_CAT),
+]
+
+_FEED_OF_FILE = (
+    "CASE "
+    + " ".join(
+        f"WHEN file_name LIKE '%/{f}' THEN '{t}'"
+        for t, f in [
+            ("crm_cust_info", "cust_info.csv"),
+            ("crm_prd_info", "prd_info.csv"),
+            ("crm_sales_details", "sales_details.csv"),
+            ("erp_cust_az12", "CUST_AZ12.csv"),
+            ("erp_loc_a101", "LOC_A101.csv"),
+            ("erp_px_cat_g1v2", "PX_CAT_G1V2.csv"),
+        ]
+    )
+    + " END"
+)
+
+_KEPT_LINES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, file_name, line_no FROM ({q}) k{i}" for i, (t, q) in enumerate(_INGESTS)
+)
+
+BRONZE_LOAD_COUNTS = f"""
+WITH kept AS ({_KEPT_LINES}),
+loaded AS (SELECT table_name, count(*) AS n FROM kept GROUP BY table_name),
+body AS (SELECT {_FEED_OF_FILE} AS table_name, count(*) AS n FROM extract_lines WHERE line_no <> 1 GROUP BY 1),
+feeds AS (SELECT * FROM (VALUES ('crm_cust_info'), ('crm_prd_info'), ('crm_sales_details'),
+                                ('erp_cust_az12'), ('erp_loc_a101'), ('erp_px_cat_g1v2')) v(table_name))
+SELECT f.table_name, CAST(coalesce(l.n, 0) AS BIGINT) AS rows_loaded,
+       CAST(coalesce(b.n, 0) - coalesce(l.n, 0) AS BIGINT) AS rows_rejected
+FROM feeds f LEFT JOIN loaded l USING (table_name) LEFT JOIN body b USING (table_name)
+"""
+
+EXTRACT_FILE_COUNTS = f"""
+WITH kept AS ({_KEPT_LINES}),
+loaded AS (SELECT file_name, count(*) AS n FROM kept GROUP BY file_name),
+body AS (SELECT file_name, count(*) FILTER (WHERE line_no <> 1) AS n FROM extract_lines GROUP BY file_name)
+SELECT b.file_name, CAST(coalesce(l.n, 0) AS BIGINT) AS rows_loaded, CAST(b.n - coalesce(l.n, 0) AS BIGINT) AS rows_rejected
+FROM body b LEFT JOIN loaded l USING (file_name)
+"""
+
+CUSTOMERS_UPSERT = _SILVER_CUST_INFO_FROM.replace(
+    "__SRC__", f"(SELECT * FROM crm_cust_info UNION ALL SELECT * EXCLUDE (file_name, line_no) FROM ({INGEST_CUST_INFO}) d)"
+)
+
+SALES_DROP_APPEND = _SILVER_SALES_DETAILS_FROM.replace(
+    "__SRC__", f"(SELECT * FROM crm_sales_details UNION ALL SELECT * EXCLUDE (file_name, line_no) FROM ({INGEST_SALES_DETAILS}) d)"
+)
+
+SALES_DAILY_TOTALS = f"""
+SELECT sls_order_dt AS order_date, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM ({_SILVER_SALES_DETAILS}) s WHERE sls_order_dt IS NOT NULL GROUP BY sls_order_dt
+"""
+
+DISTINCT_SALES_LINES = "SELECT DISTINCT * FROM crm_sales_details"

@@ -27,12 +27,21 @@ from starwright.sources.warehouse import Warehouse
 def merge_customers(current: DataFrame, drop_rows: DataFrame) -> DataFrame:
     """Silver customers after merging raw drop rows by ``cst_id``.
 
-    ``current`` is the stored (already cleaned) silver table; ``drop_rows``
-    are raw crm_cust_info rows. Equivalent to cleaning the union of all raw
-    rows: only the newest valid date of an id matters.
+    ``current`` is the stored (already cleaned) silver table with its
+    ``_source`` tags; ``drop_rows`` are raw crm_cust_info rows with their
+    ``file_name``. Rows a previous attempt took from the same files are
+    replaced, so a merge can be repeated. Equivalent to cleaning the union
+    of all raw rows: only the newest valid date of an id matters.
     """
-    cleaned = drop_rows.where(F.col("cst_id").isNotNull()).select(*silver.clean_customer_columns(drop_rows))
-    return silver.select_newest_customers(current.unionByName(cleaned))
+    src = refresh.SOURCE_COLUMN
+    if src not in current.columns:
+        current = current.withColumn(src, F.lit(refresh.BRONZE_LOAD))
+    files = drop_rows.select(F.col("file_name").alias("__f")).distinct()
+    kept = current.join(files, current[src] == files["__f"], "left_anti")
+    cleaned = drop_rows.where(F.col("cst_id").isNotNull()).select(
+        *silver.clean_customer_columns(drop_rows), F.col("file_name").alias(src)
+    )
+    return silver.select_newest_customers(kept.unionByName(cleaned))
 
 
 def _read_text(wh: Warehouse, path: str) -> str | None:
@@ -73,11 +82,11 @@ def upsert_customers(spark: SparkSession, source_dir: str, lines: DataFrame, wh:
     files = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
     todo = [f for f in files if f not in done]
     if todo:
-        new_rows = rows.where(F.col("file_name").isin(todo)).select(*spec.columns)
+        new_rows = rows.where(F.col("file_name").isin(todo)).select("file_name", *spec.columns)
         merged = merge_customers(wh.read("silver", "crm_cust_info"), new_rows)
         wh.replace(merged, "silver", "crm_cust_info")
         record_applied(wh, "crm_cust_info", todo)
-    return wh.read("silver", "crm_cust_info")
+    return refresh.silver_columns(wh.read("silver", "crm_cust_info"))
 
 
 def append_sales_drops(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starwright.sources import extracts
 from starwright.sources.bronze import read_csv_feed
 from starwright.sources.feeds import FEED_BY_TABLE, FEEDS
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Warehouse, run_concurrently
 
 QUARANTINE_TABLE = "extract_rejects"
 
@@ -44,19 +44,29 @@ def bronze_load(lines: DataFrame, wh: Warehouse) -> DataFrame:
     classified.write.mode("overwrite").partitionBy("target").parquet(staging)
     try:
         stored = spark.read.parquet(staging)
-        counts = {}
-        for spec in FEEDS:
+
+        def load(spec):
+            def run() -> int:
+                started = time.time()
+                rows = extracts.typed_rows(stored.where(F.col("target") == F.lit(spec.table)), spec)
+                n = wh.replace(rows.select(*spec.columns), "bronze", spec.table)
+                wh.record_load(spec.table, "bronze", n, started)
+                return n
+
+            return run
+
+        def quarantine() -> int:
             started = time.time()
-            rows = extracts.typed_rows(stored.where(F.col("target") == F.lit(spec.table)), spec)
-            n = wh.replace(rows.select(*spec.columns), "bronze", spec.table)
-            wh.record_load(spec.table, "bronze", n, started)
-            counts[spec.table] = n
-        started = time.time()
-        rejects = stored.where(F.col("target") == F.lit(QUARANTINE_TABLE)).select(
-            "file_name", "line_no", "line", "table_name", "reason"
-        )
-        n = wh.replace(rejects, "bronze", QUARANTINE_TABLE)
-        wh.record_load(QUARANTINE_TABLE, "bronze", n, started)
+            rejects = stored.where(F.col("target") == F.lit(QUARANTINE_TABLE)).select(
+                "file_name", "line_no", "line", "table_name", "reason"
+            )
+            n = wh.replace(rejects, "bronze", QUARANTINE_TABLE)
+            wh.record_load(QUARANTINE_TABLE, "bronze", n, started)
+            return n
+
+        jobs = {spec.table: load(spec) for spec in FEEDS}
+        jobs[QUARANTINE_TABLE] = quarantine
+        counts = run_concurrently(jobs)
         refused = {
             r.table_name: r.n
             for r in wh.read("bronze", QUARANTINE_TABLE).where(F.col("table_name").isNotNull())

@@ -18,7 +18,6 @@ import datetime as dt
 import hashlib
 import os
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from starwright.plans import gold, silver
 from starwright.sources.bronze import read_bronze
 from starwright.sources.feeds import BRONZE_TABLES
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Warehouse, run_concurrently
 
 SILVER_BUILDERS = {
     "crm_cust_info": lambda df, as_of: silver.silver_cust_info(df),
@@ -45,10 +44,16 @@ LOAD_PARTITIONED = {"crm_sales_details"}
 LOAD_COLUMN = "_load"
 BRONZE_LOAD = "bronze"
 
+# Silver tables whose rows carry the load they came from as a hidden column,
+# so merging a drop file again replaces that file's rows instead of adding
+# them twice.
+SOURCE_TAGGED = {"crm_cust_info"}
+SOURCE_COLUMN = "_source"
+
 
 def silver_columns(df: DataFrame) -> DataFrame:
-    """A stored silver table without its load partition column."""
-    return df.drop(LOAD_COLUMN)
+    """A stored silver table without its hidden bookkeeping columns."""
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 # -- fingerprints and ledger ---------------------------------------------------
@@ -107,6 +112,8 @@ def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, tabl
     """Build one silver table from its bronze table and replace it."""
     started = time.time()
     df = SILVER_BUILDERS[table](read_bronze(spark, source_dir, table), as_of)
+    if table in SOURCE_TAGGED:
+        df = df.withColumn(SOURCE_COLUMN, F.lit(BRONZE_LOAD))
     if table in LOAD_PARTITIONED:
         # Rows carry the load they came from, so later drops can be
         # appended (and re-applied) one partition at a time.
@@ -143,18 +150,6 @@ def store_gold_table(wh: Warehouse, table: str) -> int:
     return rows
 
 
-def _run_all(jobs: dict[str, callable], parallel: bool) -> dict[str, int]:
-    """Run independent table builds, as concurrent Spark jobs when
-    ``parallel`` (the scheduler interleaves their tasks), and return their
-    row counts. The first failure is raised after all builds finish, so the
-    tables that did succeed are recorded."""
-    if not parallel or len(jobs) < 2:
-        return {name: job() for name, job in jobs.items()}
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {name: pool.submit(job) for name, job in jobs.items()}
-    return {name: f.result() for name, f in futures.items()}
-
-
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -196,7 +191,7 @@ def refresh(
     rebuilt = False
     if "silver" in layers:
         todo = {t: silver_job(t) for t in BRONZE_TABLES if ("silver", t) not in done}
-        for t, rows in _run_all(todo, parallel).items():
+        for t, rows in run_concurrently(todo, parallel).items():
             counts[("silver", t)] = rows
         rebuilt = bool(todo)
         for t in BRONZE_TABLES:
@@ -205,7 +200,7 @@ def refresh(
                 wh.publish_if_missing("silver", t)
     if "gold" in layers:
         dims = {t: gold_job(t) for t in ("dim_customers", "dim_product") if rebuilt or ("gold", t) not in done}
-        for t, rows in _run_all(dims, parallel).items():
+        for t, rows in run_concurrently(dims, parallel).items():
             counts[("gold", t)] = rows
         if rebuilt or dims or ("gold", "fact_sales") not in done:
             counts[("gold", "fact_sales")] = gold_job("fact_sales")()

@@ -18,6 +18,7 @@ import json
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -239,3 +240,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
+
+
+def run_concurrently(jobs: dict, parallel: bool = True) -> dict:
+    """Run independent table writes as concurrent Spark jobs (the scheduler
+    interleaves their tasks) and return their results by name. Every job
+    finishes before the first failure is raised, so finished tables stay
+    recorded."""
+    if not parallel or len(jobs) < 2:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: f.result() for name, f in futures.items()}

@@ -4,7 +4,9 @@ on the tables with nulls, repeats and repeated keys."""
 import pytest
 from compare import data_dir, diff
 
-from starwright.plans import checks, history, ingest, refresh, reports
+from starwright.plans import checks, history, incremental, ingest, refresh, reports
+from starwright.streaming import extracts as extract_streams
+from starwright.streaming import sales as sales_streams
 from starwright.plans import expected_sql as X
 
 CASES = {
@@ -73,6 +75,13 @@ CASES = {
     "ingest_cust_az12_extract": (ingest.ingest_cust_az12, X.INGEST_CUST_AZ12),
     "ingest_loc_a101_extract": (ingest.ingest_loc_a101, X.INGEST_LOC_A101),
     "ingest_px_cat_extract": (ingest.ingest_px_cat_g1v2, X.INGEST_PX_CAT),
+    "bronze_load": (ingest.run_bronze_load, X.BRONZE_LOAD_COUNTS),
+    "extract_stream_ingest": (extract_streams.run_extract_stream_ingest, X.EXTRACT_FILE_COUNTS),
+    "customers_upsert": (incremental.run_customers_upsert, X.CUSTOMERS_UPSERT),
+    "sales_drop_append": (incremental.run_sales_drop_append, X.SALES_DROP_APPEND),
+    "sales_stream_to_silver": (sales_streams.run_sales_stream_to_silver, X.SILVER_SALES_DETAILS),
+    "sales_stream_daily_totals": (sales_streams.run_sales_stream_daily_totals, X.SALES_DAILY_TOTALS),
+    "sales_stream_dedup": (sales_streams.run_sales_stream_dedup, X.DISTINCT_SALES_LINES),
 }
 
 

@@ -1,6 +1,8 @@
 """Stored tables: safe replacement, restartable refresh, incremental loads
 and streaming restarts."""
 
+import datetime as dt
+
 import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
@@ -141,3 +143,25 @@ def test_csv_feeds_land_in_bronze(spark, tmp_path):
     row = wh.read("bronze", "crm_cust_info").first()
     assert (row.cst_key, row.cst_firstname, row.cst_lastname) == (" CK1", '"Ann"', None)
     assert wh.load_audit().count() == 6
+
+
+def test_customer_merge_can_be_repeated(spark):
+    # Made-up customer rows: one update with a newer date, one new id.
+    from starwright.plans import silver
+
+    spec = FEEDS[0]
+    bronze = spark.createDataFrame(
+        [(1, "K1", "Ann", "Old", "S", "F", dt.date(2024, 1, 1))], spec.schema
+    )
+    current = silver.silver_cust_info(bronze).withColumn("_source", F.lit("bronze"))
+    drops = spark.createDataFrame(
+        [
+            ("drop_1/source_crm/cust_info.csv", 1, "K1", "Ann", "New", "M", "F", dt.date(2025, 1, 1)),
+            ("drop_1/source_crm/cust_info.csv", 2, "K2", "Bo", "Ray", "S", "M", dt.date(2025, 1, 2)),
+        ],
+        "file_name string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields),
+    )
+    once = incremental.merge_customers(current, drops)
+    twice = incremental.merge_customers(once, drops)
+    assert _sorted_rows(once) == _sorted_rows(twice)
+    assert sorted((r.cst_id, r.cst_lastname) for r in once.collect()) == [(1, "New"), (2, "Ray")]
