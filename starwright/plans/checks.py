@@ -287,116 +287,142 @@ def _silver_all(inp: Inputs) -> dict[str, DataFrame]:
 
 
 def run_customer_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus occurrences of CRM customer ids: (cst_id, ordinal 2..n); run over the tables in ``source_dir``."""
     return customer_id_duplicates(Inputs(spark, source_dir).bronze("crm_cust_info"))
 
 
 def run_location_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus occurrences of conformed ERP location numbers; run over the tables in ``source_dir``."""
     return location_key_duplicates(Inputs(spark, source_dir).bronze("erp_loc_a101"))
 
 
 def run_customer_latest_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exactly one newest raw record per customer id (NULL dates last); run over the tables in ``source_dir``."""
     return customer_latest_preview(Inputs(spark, source_dir).bronze("crm_cust_info"))
 
 
 def run_latest_create_date_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest record date per customer id (NULL ids form one group); run over the tables in ``source_dir``."""
     return latest_create_date_per_customer(Inputs(spark, source_dir).bronze("crm_cust_info"))
 
 
 def run_invalid_create_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer rows whose record date is NULL or before 1753; run over the tables in ``source_dir``."""
     return invalid_create_dates(Inputs(spark, source_dir).bronze("crm_cust_info"))
 
 
 def run_untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values with stray leading spaces in the checked columns; run over the tables in ``source_dir``."""
     return untrimmed_values(_bronze_all(Inputs(spark, source_dir)))
 
 
 def run_column_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value domains of the coded columns with row counts; run over the tables in ``source_dir``."""
     return column_domains(_bronze_all(Inputs(spark, source_dir)))
 
 
 def run_data_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts, exact repeats and NULL first columns per bronze table; run over the tables in ``source_dir``."""
     return data_quality_scorecard(_bronze_all(Inputs(spark, source_dir)))
 
 
 def run_product_date_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose validity dates the silver repair changes; run over the tables in ``source_dir``."""
     return product_date_repairs(Inputs(spark, source_dir).bronze("crm_prd_info"))
 
 
 def run_sales_date_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-blank sales date texts that the cleaning rule turns into NULL; run over the tables in ``source_dir``."""
     return sales_date_rejects(Inputs(spark, source_dir).bronze("crm_sales_details"))
 
 
 def run_sales_measure_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose sales, quantity or price the silver rules change; run over the tables in ``source_dir``."""
     return sales_measure_repairs(Inputs(spark, source_dir).bronze("crm_sales_details"))
 
 
 def run_birth_date_screening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Birth dates the plausibility screen removes; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return birth_date_screening(inp.bronze("erp_cust_az12"), inp.as_of)
 
 
 def run_duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines delivered more than once, with their copy count; run over the tables in ``source_dir``."""
     return duplicate_sales_lines(Inputs(spark, source_dir).bronze("crm_sales_details"))
 
 
 def run_country_domain_after_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned country values with their row counts; run over the tables in ``source_dir``."""
     return country_domain_after_cleaning(Inputs(spark, source_dir).silver("erp_loc_a101"))
 
 
 def run_gender_conflict_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (CRM gender, ERP gender, resolved gender) combinations; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return gender_conflict_matrix(inp.silver("crm_cust_info"), inp.silver("erp_cust_az12"), inp.silver("erp_loc_a101"))
 
 
 def run_customer_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer numbers occurring on several enriched rows; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return customer_fanout(inp.silver("crm_cust_info"), inp.silver("erp_cust_az12"), inp.silver("erp_loc_a101"))
 
 
 def run_product_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current product ids occurring on several rows after the category join; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return product_fanout(inp.silver("crm_prd_info"), inp.silver("erp_px_cat_g1v2"))
 
 
 def run_orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose customer id is unreadable or matches no customer; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return orphan_sales_customers(inp.bronze("crm_sales_details"), inp.silver("crm_cust_info"))
 
 
 def run_orphan_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dash-stripped location numbers that match no cleaned customer number (SQL NOT IN: a NULL customer number suppresses every row); run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return orphan_location_keys(inp.bronze("erp_loc_a101"), inp.silver("crm_cust_info"))
 
 
 def run_category_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category ids used by products versus those the category list has; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return category_key_coverage(inp.silver("crm_prd_info"), inp.silver("erp_px_cat_g1v2"))
 
 
 def run_location_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned location numbers versus cleaned CRM customer numbers; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return location_key_coverage(inp.silver("erp_loc_a101"), inp.silver("crm_cust_info"))
 
 
 def run_referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows without a parent for the five source relationships; run over the tables in ``source_dir``."""
     return referential_integrity_report(_silver_all(Inputs(spark, source_dir)))
 
 
 def run_retired_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of product numbers that exist only as closed versions; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return retired_product_sales(inp.silver("crm_sales_details"), inp.silver("crm_prd_info"))
 
 
 def run_fact_sales_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose line count differs between silver sales and the fact; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return fact_sales_fanout(inp.gold("silver.crm_sales_details"), inp.gold("fact_sales"))
 
 
 def run_customers_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension customers with no fact line; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return customers_without_sales(inp.gold("dim_customers"), inp.gold("fact_sales"))
 
 
 def run_products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products no sales line refers to; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return products_never_sold(inp.gold("dim_product"), inp.gold("fact_sales"))

@@ -106,13 +106,16 @@ def fact_sales_as_of(sales: DataFrame, products: DataFrame, dim_customers: DataF
 # -- entry points (spark, source_dir) --------------------------------------------
 
 def run_product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned product version with its order among versions of the same product number and a current flag; run over the tables in ``source_dir``."""
     return product_version_history(Inputs(spark, source_dir).silver("crm_prd_info"))
 
 
 def run_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of CRM customers: every validly dated version, valid until the day before the id's next later record date; run over the tables in ``source_dir``."""
     return customer_history(Inputs(spark, source_dir).bronze("crm_cust_info"))
 
 
 def run_fact_sales_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines linked to the product version valid on their order date; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return fact_sales_as_of(inp.gold("silver.crm_sales_details"), inp.gold("silver.crm_prd_info"), inp.gold("dim_customers"))

@@ -330,101 +330,125 @@ def _silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: lines, mean and max days to ship, late lines; run over the tables in ``source_dir``."""
     return shipping_lead_times(_silver_sales(spark, source_dir))
 
 
 def run_late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines shipped after their due date ('late') or before their order date ('before_order'); a line with both issues gives two rows; run over the tables in ``source_dir``."""
     return late_shipments(_silver_sales(spark, source_dir))
 
 
 def run_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines rolled up to orders; run over the tables in ``source_dir``."""
     return order_totals(_silver_sales(spark, source_dir))
 
 
 def run_sampled_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible Bernoulli sample: each line kept with ``fraction``; run over the tables in ``source_dir``."""
     return sampled_sales_lines(_silver_sales(spark, source_dir))
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, lines, sales and quantity; run over the tables in ``source_dir``."""
     return sales_by_month(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_running_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with a year-to-date running total (one small window partition per calendar year); run over the tables in ``source_dir``."""
     return running_monthly_sales(sales_by_month(Inputs(spark, source_dir).gold("fact_sales")))
 
 
 def run_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct buying customers per month; run over the tables in ``source_dir``."""
     return monthly_active_customers(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct buying customers per month; run over the tables in ``source_dir``."""
     return approx_distinct_customers_by_month(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, lines, spend, quantity, first and last order; run over the tables in ``source_dir``."""
     return customer_order_summary(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quintile scores 1..5 for recency (most recent highest), frequency and monetary value; ties broken by customer id; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return rfm_segments(inp.gold("fact_sales"), inp.as_of)
 
 
 def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per first-purchase month and months since; run over the tables in ``source_dir``."""
     return cohort_retention(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps in days between a customer's consecutive distinct order dates; run over the tables in ``source_dir``."""
     return purchase_gaps(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers holding at least ``min_share`` of the lines with a customer; run over the tables in ``source_dir``."""
     return approx_heavy_customers(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin per sold current product; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return product_margin(inp.gold("fact_sales"), inp.gold("dim_product"))
 
 
 def run_top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` current products with the highest total sales; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return top_products_by_revenue(inp.gold("fact_sales"), inp.gold("dim_product"))
 
 
 def run_product_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unordered pairs of products found together in at least ``min_orders`` orders, with each product's own order count; run over the tables in ``source_dir``."""
     return product_pairs_bought_together(Inputs(spark, source_dir).gold("fact_sales"))
 
 
 def run_customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, customers and sales by the customer's age at the order; run over the tables in ``source_dir``."""
     return customer_age_band_sales(Inputs(spark, source_dir).flat_sales())
 
 
 def run_demographic_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, customers and sales by gender and marital status; run over the tables in ``source_dir``."""
     return demographic_sales(Inputs(spark, source_dir).flat_sales())
 
 
 def run_sales_by_country_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aggregated gold table: sales by month, country and category; run over the tables in ``source_dir``."""
     return sales_by_country_category_month(Inputs(spark, source_dir).flat_sales())
 
 
 def run_sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, sales and quantity per product line over all time; run over the tables in ``source_dir``."""
     return sales_by_product_line(Inputs(spark, source_dir).flat_sales())
 
 
 def run_top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` customers with the highest sales in each country; run over the tables in ``source_dir``."""
     return top_customers_per_country(Inputs(spark, source_dir).flat_sales())
 
 
 def run_category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per category against the previous year; run over the tables in ``source_dir``."""
     return category_yoy_growth(Inputs(spark, source_dir).flat_sales())
 
 
 def run_approx_distinct_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct products bought per country; run over the tables in ``source_dir``."""
     return approx_distinct_products_per_country(Inputs(spark, source_dir).flat_sales())
 
 
 def run_approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact line counts and approximate median and 90th percentile line value per category (rank error at most 1/accuracy of the count); run over the tables in ``source_dir``."""
     return approx_sales_quantiles_by_category(Inputs(spark, source_dir).flat_sales())
 
 
@@ -478,11 +502,13 @@ def monthly_sales_forecast(flat: DataFrame, horizon_months: int = 3) -> DataFram
 
 
 def run_customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four customer segments by k-means over standardised recency, frequency and monetary value; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return customer_segments_kmeans(inp.gold("fact_sales"), inp.as_of)
 
 
 def run_monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast monthly sales per product category for the months after the last month with sales: a least-squares trend per category fitted on its monthly totals (months without sales count as 0 once the category has started selling). Columns: category, month, forecast_sales, history_months; run over the tables in ``source_dir``."""
     return monthly_sales_forecast(Inputs(spark, source_dir).flat_sales())
 
 
@@ -502,5 +528,6 @@ def customer_segment_profile(fact: DataFrame, as_of: dt.date, k: int = 4) -> Dat
 
 
 def run_customer_segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each k-means customer segment, so analysts can name the segments; run over the tables in ``source_dir``."""
     inp = Inputs(spark, source_dir)
     return customer_segment_profile(inp.gold("fact_sales"), inp.as_of)

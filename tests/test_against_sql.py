@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the smallest scale and
+"""Each query against its DuckDB expected SQL, on the smallest scale and
 on the tables with nulls, repeats and repeated keys."""
 
 import pytest
@@ -87,7 +87,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_expected_sql(spark, name, scale):
     fn, sql = CASES[name]
     source = data_dir(scale)
     result = diff(fn(spark, source), source, sql)
