@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.plans import gold, silver
-from starwright.sources.bronze import read_bronze
+from starwright.sources.bronze import read_bronze, spread
 from starwright.sources.feeds import BRONZE_TABLES
 from starwright.sources.warehouse import Warehouse, run_concurrently
 
 SILVER_BUILDERS = {
     "crm_cust_info": lambda df, as_of: silver.silver_cust_info(df),
     "crm_prd_info": lambda df, as_of: silver.silver_prd_info(df),
-    "crm_sales_details": lambda df, as_of: silver.silver_sales_details(df),
+    "crm_sales_details": lambda df, as_of: silver.silver_sales_details(spread(df)),
     "erp_cust_az12": lambda df, as_of: silver.silver_cust_az12(df, as_of),
     "erp_loc_a101": lambda df, as_of: silver.silver_loc_a101(df),
     "erp_px_cat_g1v2": lambda df, as_of: silver.silver_px_cat_g1v2(df),

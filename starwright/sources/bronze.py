@@ -9,31 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.sources.feeds import BRONZE_TABLES, feed
 
 
-# Feeds whose cleaning is CPU-heavy enough to spread over all cores when the
-# files arrive in fewer splits than the session can run at once.
-SPREAD_FEEDS = {"crm_sales_details"}
-
-
 def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one bronze table stored as ``{source_dir}/{table}.parquet``.
 
     Columns are selected in the feed's declared order and cast to its types,
     so a reader never depends on the physical column order of the files.
-    The large sales feed is spread over the session's parallelism when its
-    files give fewer input splits (one big row group); on a cluster reading
-    many files this never adds a shuffle.
     """
     spec = feed(table)
     df = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
-    df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-    if table in SPREAD_FEEDS:
-        df = spread(df)
-    return df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the session's parallelism if the input has
-    fewer partitions than that (planning only; no job is run to decide)."""
+    fewer partitions than that (planning only; no job is run to decide).
+
+    Used before CPU-heavy row parsing: a feed delivered as one large row
+    group would otherwise be parsed by a single task. On a cluster reading
+    many files the input already has enough splits and nothing is added.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
