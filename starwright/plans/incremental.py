@@ -84,6 +84,7 @@ def upsert_customers(spark: SparkSession, source_dir: str, lines: DataFrame, wh:
     if todo:
         new_rows = rows.where(F.col("file_name").isin(todo)).select("file_name", *spec.columns)
         merged = merge_customers(wh.read("silver", "crm_cust_info"), new_rows)
+        refresh.mark_modified(wh, "crm_cust_info")
         wh.replace(merged, "silver", "crm_cust_info")
         record_applied(wh, "crm_cust_info", todo)
     return refresh.silver_columns(wh.read("silver", "crm_cust_info"))
@@ -102,6 +103,7 @@ def append_sales_drops(spark: SparkSession, source_dir: str, lines: DataFrame, w
     if todo:
         new_rows = rows.where(F.col("file_name").isin(todo))
         cleaned = new_rows.select(*silver.clean_sales_columns(), F.col("file_name").alias(refresh.LOAD_COLUMN))
+        refresh.mark_modified(wh, "crm_sales_details")
         wh.replace_partitions(cleaned, "silver", "crm_sales_details", refresh.LOAD_COLUMN)
     return refresh.silver_columns(wh.read("silver", "crm_sales_details"))
 

@@ -97,11 +97,25 @@ def finished_tables(wh: Warehouse, key: str) -> dict[tuple[str, str], int]:
     done = {}
     for name in wh.list_names(_ledger_folder(wh, key)):
         layer, table, rows = name.rsplit(".", 2) if name.count(".") >= 2 else (None, None, None)
-        if layer and wh.exists(layer, table):
-            done[(layer, table)] = int(rows)
+        if not layer or not wh.exists(layer, table):
+            continue
+        if layer == "silver" and was_modified(wh, table):
+            continue
+        done[(layer, table)] = int(rows)
     return done
 
 
+def mark_modified(wh: Warehouse, table: str) -> None:
+    """Record that an incremental load changed a silver table, so the next
+    refresh rebuilds it (and gold) from bronze instead of reusing it."""
+    wh.write_text(wh.state_path("modified", table), wh.run_id)
+
+
+def was_modified(wh: Warehouse, table: str) -> bool:
+    p, fs = wh._fs(wh.state_path("modified", table))
+    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
+
+
 def record_finished(wh: Warehouse, key: str, layer: str, table: str, rows: int) -> None:
     wh.write_text(f"{_ledger_folder(wh, key)}/{layer}.{table}.{int(rows)}", "")
 
@@ -121,8 +135,10 @@ def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, tabl
     else:
         rows = wh.replace(df, "silver", table)
     # A rebuild from bronze starts a new generation of the table: drop files
-    # applied to the previous generation must be applied again.
+    # applied to the previous generation must be applied again, and the
+    # table again equals its bronze-derived build.
     wh.write_text(wh.state_path("generation", table), wh.run_id)
+    wh.write_text(wh.state_path("modified", table), "")
     wh.record_load(table, "silver", rows, started)
     return rows
 
