@@ -345,8 +345,17 @@ def run_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sampled_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A reproducible Bernoulli sample: each line kept with ``fraction``; run over the tables in ``source_dir``."""
-    return sampled_sales_lines(_silver_sales(spark, source_dir))
+    """A reproducible one-percent Bernoulli sample of silver sales lines;
+    run over the tables in ``source_dir``.
+
+    The raw lines are sampled in the order and splits of the stored files
+    and cleaned afterwards (cleaning is row by row), so the sample depends
+    only on the input files and the seed, not on the session's parallelism.
+    """
+    from starwright.plans.silver import silver_sales_details
+
+    raw = Inputs(spark, source_dir).bronze("crm_sales_details")
+    return silver_sales_details(raw.sample(withReplacement=False, fraction=0.01, seed=42))
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -178,3 +178,15 @@ def test_sequence_within_groups_matches_row_number(spark):
     got = keys.sequence_within_groups(df, ["g"], order, "n", partitions=7)
     ref = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.select("i", "n").collect())) == sorted(map(tuple, ref.select("i", "n").collect()))
+
+
+def test_sampled_sales_lines_job(spark):
+    src = data_dir("sf0.01")
+    a = reports.run_sampled_sales_lines(spark, src)
+    b = reports.run_sampled_sales_lines(spark, src)
+    rows_a = sorted(map(tuple, a.collect()), key=str)
+    assert rows_a == sorted(map(tuple, b.collect()), key=str)
+    silver_rows = Inputs(spark, src).silver("crm_sales_details")
+    n = silver_rows.count()
+    assert abs(len(rows_a) - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
+    assert a.exceptAll(silver_rows).count() == 0
