@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,8 @@ def append_sales_drops(spark: SparkSession, source_dir: str, lines: DataFrame, w
     if not wh.exists("silver", "crm_sales_details"):
         refresh.store_silver_table(spark, source_dir, wh, "crm_sales_details", silver.session_as_of(spark))
     spec = feed("crm_sales_details")
-    stored = wh.read("silver", "crm_sales_details")
-    present = {r[0] for r in stored.select(refresh.LOAD_COLUMN).distinct().collect()}
+    # Load partitions present in the table (folder names escape '/' etc.).
+    present = {unquote(n.split("=", 1)[1]) for n in wh.list_names(wh.path("silver", "crm_sales_details")) if "=" in n}
     rows = extracts.parse_feed(lines, spec)
     files = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
     todo = [f for f in files if f not in present]

@@ -131,7 +131,9 @@ def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, tabl
     if table in LOAD_PARTITIONED:
         # Rows carry the load they came from, so later drops can be
         # appended (and re-applied) one partition at a time.
-        rows = wh.replace(df.withColumn(LOAD_COLUMN, F.lit(BRONZE_LOAD)), "silver", table, partition_by=LOAD_COLUMN)
+        rows = wh.replace(
+            df.withColumn(LOAD_COLUMN, F.lit(BRONZE_LOAD)), "silver", table, partition_by=LOAD_COLUMN, partition_value=BRONZE_LOAD
+        )
     else:
         rows = wh.replace(df, "silver", table)
     # A rebuild from bronze starts a new generation of the table: drop files

@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.starwright.warehouse.dir"
 
+# Hidden partition column of every stored table and its value for rows of
+# a full load. Readers never see it.
+HIDDEN_PARTITION = "_load"
+CURRENT = "current"
+
+# Version of the storage layout, part of every warehouse root.
+LAYOUT_VERSION = 2
+
 # (session, layer, table, location) registered by this process.
 _REGISTERED: set[tuple[int, str, str, str]] = set()
 
@@ -65,7 +73,7 @@ class Warehouse:
         streaming checkpoints.
         """
         src = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-        tag = hashlib.sha1(src.encode()).hexdigest()[:10]
+        tag = hashlib.sha1(f"{src}|layout{LAYOUT_VERSION}".encode()).hexdigest()[:10]
         name = os.path.basename(src.rstrip("/")) or "source"
         return cls(spark, _join(cls.base_dir(spark), f"{name}-{tag}"), register=register)
 
@@ -78,8 +86,9 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
-        """True when a complete table is stored (its commit marker exists)."""
-        return self._exists(_join(self.path(layer, table), "_SUCCESS"))
+        """True when a table has been stored completely at least once."""
+        live = self.path(layer, table)
+        return self._exists(_join(live, "_SUCCESS")) or any("=" in n for n in self.list_names(live))
 
     def has_folder(self, layer: str, table: str) -> bool:
         """True when the table folder exists (tables written partition by
@@ -87,45 +96,65 @@ class Warehouse:
         return self._exists(self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """A stored table without its hidden load partition column."""
+        return self.read_raw(layer, table).drop(HIDDEN_PARTITION)
+
+    def read_raw(self, layer: str, table: str) -> DataFrame:
+        """A stored table including its hidden load partition column."""
         return self.spark.read.parquet(self.path(layer, table))
 
     # -- writing -----------------------------------------------------------
     def replace(
-        self, df: DataFrame, layer: str, table: str, safe: bool = True, partition_by: str | None = None
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: str | None = None,
+        partition_value: str = CURRENT,
     ) -> int:
         """Replace all rows and the schema of ``layer.table`` with ``df``;
         returns the number of rows written.
 
-        With ``safe`` and an existing table the rows go to a staging folder
-        first; the live table is overwritten only from the complete staging
-        copy, and the staging folder (created by this call) is removed
-        afterwards. A first load writes the live folder directly: the file
-        commit protocol publishes its files only when the job succeeds.
+        Rows are stored under one partition of a hidden load column
+        (``partition_by`` when ``df`` already carries it with the single
+        value ``partition_value``, else ``_load=current``) and written with
+        dynamic partition overwrite: tasks write to a staging area and the
+        old partition is swapped for the new one only when the whole job
+        has succeeded. So a failed load leaves the previous rows readable,
+        with a single write of the data. If the table holds other load
+        partitions (appended drops) they are removed too: the rows are then
+        staged in a folder of this run and copied over the whole table.
         """
         live = self.path(layer, table)
+        column = partition_by or HIDDEN_PARTITION
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-
-        def writer(frame: DataFrame):
-            w = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            return w.partitionBy(partition_by) if partition_by else w
-
-        if safe and self.exists(layer, table):
+        if partition_by is None:
+            counted = counted.withColumn(HIDDEN_PARTITION, F.lit(CURRENT))
+        others = [n for n in self.list_names(live) if "=" in n and n != f"{column}={partition_value}"]
+        if not others:
+            (
+                counted.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(column)
+                .parquet(live)
+            )
+        else:
             staging = _join(self.root, "_staging", f"{layer}.{table}.{self.run_id}")
-            writer(counted).parquet(staging)
+            counted.write.mode("overwrite").partitionBy(column).parquet(staging)
             try:
-                writer(self.spark.read.parquet(staging)).parquet(live)
+                (
+                    self.spark.read.parquet(staging)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "static")
+                    .partitionBy(column)
+                    .parquet(live)
+                )
             finally:
                 self._delete_own(staging)
-        else:
-            writer(counted).parquet(live)
         self.publish(layer, table)
         return int(obs.get["rows"])
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
-        self.publish(layer, table)
-
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> None:
         """Overwrite only the partitions of ``partition_col`` present in
         ``df`` (an idempotent append keyed by the partition value)."""
@@ -138,37 +167,31 @@ class Warehouse:
         self.publish(layer, table)
 
     def publish(self, layer: str, table: str) -> None:
-        """Make ``layer.table`` readable by name in the session catalog."""
+        """Make ``layer.table`` readable by name in the session catalog.
+
+        The name is a view over the table's folder that leaves out the
+        hidden bookkeeping columns (names starting with '_'), so readers
+        always see the current files and the table's own columns.
+        """
         if not self.register:
             return
         location = self.path(layer, table)
-        name = f"`{layer}`.`{table}`"
-        memo = (id(self.spark), layer, table, location)
+        visible = [c for c in self.spark.read.parquet(location).columns if not c.startswith("_")]
+        columns = ", ".join(f"`{c}`" for c in visible)
         try:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            if self.spark.catalog.tableExists(f"{layer}.{table}"):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            else:
-                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-            self.spark.catalog.refreshTable(f"{layer}.{table}")
-            _REGISTERED.add(memo)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT {columns} FROM parquet.`{location}`"
+            )
+            _REGISTERED.add((id(self.spark), layer, table, location))
         except Exception:
-            # A catalog without database support still gets a session view.
-            self.spark.read.parquet(location).createOrReplaceTempView(f"{layer}_{table}")
+            # A catalog without persistent views still gets a session view.
+            self.spark.read.parquet(location).select(*visible).createOrReplaceTempView(f"{layer}_{table}")
 
     def publish_if_missing(self, layer: str, table: str) -> None:
-        """Register ``layer.table`` unless the catalog already has it here."""
-        if not self.register:
-            return
-        if (id(self.spark), layer, table, self.path(layer, table)) in _REGISTERED:
+        """Register ``layer.table`` unless this process already did."""
+        if not self.register or (id(self.spark), layer, table, self.path(layer, table)) in _REGISTERED:
             return
-        try:
-            if self.spark.catalog.tableExists(f"{layer}.{table}"):
-                rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").where("col_name = 'Location'").collect()
-                if rows and rows[0].data_type.rstrip("/").endswith(self.path(layer, table).split("://")[-1].rstrip("/")):
-                    return
-        except Exception:
-            pass
         self.publish(layer, table)
 
     # -- audit -------------------------------------------------------------
