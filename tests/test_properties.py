@@ -190,3 +190,15 @@ def test_sampled_sales_lines_job(spark):
     n = silver_rows.count()
     assert abs(len(rows_a) - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
     assert a.exceptAll(silver_rows).count() == 0
+
+
+def test_monthly_forecast_covers_the_next_months(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    flat = inp.flat_sales()
+    out = reports.monthly_sales_forecast(flat, horizon_months=3).collect()
+    last = flat.where(F.col("sls_order_dt").isNotNull()).select(F.max(F.trunc("sls_order_dt", "month"))).first()[0]
+    categories = {r[0] for r in flat.where(F.col("sls_order_dt").isNotNull()).select("category").distinct().collect()}
+    assert {r.category for r in out} == categories
+    months = sorted({r.month for r in out})
+    assert len(months) == 3 and months[0] > last
+    assert all(r.forecast_sales >= 0 for r in out)

@@ -1,4 +1,4 @@
-"""Column rules on hand-picked cases, odd values included."""
+"""Column rules on hand-picked cases, odd values included (all values are made up for the test)."""
 
 import datetime as dt
 
