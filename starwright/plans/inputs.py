@@ -40,17 +40,23 @@ class Inputs:
         return SILVER_BUILDERS[table](self.bronze(table), self.as_of)
 
     @cached_property
-    def _gold(self) -> dict[str, DataFrame]:
-        from starwright.plans.refresh import gold_frames
+    def _warehouse(self):
+        from starwright.plans.refresh import stored_warehouse
 
-        return gold_frames(self.spark, self.source_dir)
+        return stored_warehouse(self.spark, self.source_dir)
 
     def gold(self, table: str) -> DataFrame:
-        return self._gold[table]
+        """A published gold table, or ``silver.<bronze name>`` for a stored
+        silver table (hidden columns left out); read on first use."""
+        from starwright.plans.refresh import silver_columns
+
+        if table.startswith("silver."):
+            return silver_columns(self._warehouse.read("silver", table.split(".", 1)[1]))
+        return self._warehouse.read("gold", table)
 
     def flat_sales(self) -> DataFrame:
         """Fact lines with their customer and product attributes, joined
         from the stored silver sales and published dimensions."""
         from starwright.plans.gold import flat_sales
 
-        return flat_sales(self._gold["silver.crm_sales_details"], self.gold("dim_product"), self.gold("dim_customers"))
+        return flat_sales(self.gold("silver.crm_sales_details"), self.gold("dim_product"), self.gold("dim_customers"))
