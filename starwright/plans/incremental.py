@@ -45,19 +45,8 @@ def merge_customers(current: DataFrame, drop_rows: DataFrame) -> DataFrame:
     return silver.select_newest_customers(kept.unionByName(cleaned))
 
 
-def _read_text(wh: Warehouse, path: str) -> str | None:
-    p, fs = wh._fs(path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
-
-
 def _ledger_folder(wh: Warehouse, table: str) -> str:
-    generation = _read_text(wh, wh.state_path("generation", table)) or "initial"
+    generation = wh.latest_event("generation", table) or "initial"
     return wh.state_path("applied", table, generation)
 
 
@@ -65,7 +54,7 @@ def applied_files(wh: Warehouse, ledger: str) -> set[str]:
     """Drop files already applied to the current generation of a table
     (one marker file each)."""
     folder = _ledger_folder(wh, ledger)
-    return {_read_text(wh, f"{folder}/{n}") for n in wh.list_names(folder)} - {None}
+    return {wh.read_text(f"{folder}/{n}") for n in wh.list_names(folder)} - {None}
 
 
 def record_applied(wh: Warehouse, ledger: str, files: list[str]) -> None:

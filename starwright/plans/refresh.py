@@ -108,12 +108,14 @@ def finished_tables(wh: Warehouse, key: str) -> dict[tuple[str, str], int]:
 def mark_modified(wh: Warehouse, table: str) -> None:
     """Record that an incremental load changed a silver table, so the next
     refresh rebuilds it (and gold) from bronze instead of reusing it."""
-    wh.write_text(wh.state_path("modified", table), wh.run_id)
+    wh.add_event("modified", table)
 
 
 def was_modified(wh: Warehouse, table: str) -> bool:
-    p, fs = wh._fs(wh.state_path("modified", table))
-    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
+    """True when an incremental load changed the table after its last
+    rebuild from bronze."""
+    modified = wh.latest_event("modified", table)
+    return modified is not None and modified > (wh.latest_event("generation", table) or "")
 
 
 def record_finished(wh: Warehouse, key: str, layer: str, table: str, rows: int) -> None:
@@ -139,8 +141,7 @@ def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, tabl
     # A rebuild from bronze starts a new generation of the table: drop files
     # applied to the previous generation must be applied again, and the
     # table again equals its bronze-derived build.
-    wh.write_text(wh.state_path("generation", table), wh.run_id)
-    wh.write_text(wh.state_path("modified", table), "")
+    wh.add_event("generation", table)
     wh.record_load(table, "silver", rows, started)
     return rows
 

@@ -228,20 +228,45 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def write_text(self, path: str, text: str) -> None:
-        """Create (or replace) a small text file."""
+        """Create a small text file; an existing file is left as it is
+        (state files are only ever added, never rewritten)."""
         p, fs = self._fs(path)
-        out = fs.create(p, True)
+        if fs.exists(p):
+            return
+        out = fs.create(p, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
+    def read_text(self, path: str) -> str | None:
+        """Contents of a small text file, None if it does not exist."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def add_event(self, kind: str, table: str) -> None:
+        """Record that ``kind`` happened to ``table`` now (a new marker
+        file per event; the newest one tells the current state)."""
+        self.write_text(self.state_path(kind, table, f"{time.time_ns():020d}-{self.run_id}"), self.run_id)
+
+    def latest_event(self, kind: str, table: str) -> str | None:
+        """Name of the newest ``kind`` marker of ``table`` (sortable by time)."""
+        names = self.list_names(self.state_path(kind, table))
+        return max(names) if names else None
+
     def list_names(self, folder: str) -> list[str]:
-        """Names of the files directly inside ``folder`` (empty if missing)."""
+        """Names of the entries directly inside ``folder`` (empty if
+        missing), without hidden checksum files."""
         p, fs = self._fs(folder)
         if not fs.exists(p):
             return []
-        return [st.getPath().getName() for st in fs.listStatus(p)]
+        return [n for n in (st.getPath().getName() for st in fs.listStatus(p)) if not n.startswith(".")]
 
     def _delete_own(self, path: str) -> None:
         """Remove a folder this object created during the current run."""
