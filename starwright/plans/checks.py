@@ -206,7 +206,7 @@ def location_key_coverage(locations: DataFrame, customers: DataFrame) -> DataFra
     return quality.key_coverage(locations.select("cid"), customers.select("cst_key"), "customer_key")
 
 
-def _integrity(name: str, child: DataFrame, child_key, parent: DataFrame, parent_key, null_key=None) -> DataFrame:
+def _integrity(name: str, child: DataFrame, child_key, parent: DataFrame, parent_key) -> DataFrame:
     # Child keys are counted first (map-side combined), so a key carried by
     # a large share of the child rows reaches the join as one row.
     keys = child.groupBy(child_key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))

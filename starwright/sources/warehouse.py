@@ -152,7 +152,7 @@ class Warehouse:
                 )
             finally:
                 self._delete_own(staging)
-        self.publish(layer, table)
+        self.publish(layer, table, df.columns)
         return int(obs.get["rows"])
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> None:
@@ -164,9 +164,9 @@ class Warehouse:
             .partitionBy(partition_col)
             .parquet(self.path(layer, table))
         )
-        self.publish(layer, table)
+        self.publish(layer, table, df.columns)
 
-    def publish(self, layer: str, table: str) -> None:
+    def publish(self, layer: str, table: str, columns: list[str] | None = None) -> None:
         """Make ``layer.table`` readable by name in the session catalog.
 
         The name is a view over the table's folder that leaves out the
@@ -176,7 +176,7 @@ class Warehouse:
         if not self.register:
             return
         location = self.path(layer, table)
-        visible = [c for c in self.spark.read.parquet(location).columns if not c.startswith("_")]
+        visible = [c for c in (columns or self.spark.read.parquet(location).columns) if not c.startswith("_")]
         columns = ", ".join(f"`{c}`" for c in visible)
         try:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
@@ -286,10 +286,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
-
-
 def run_concurrently(jobs: dict, parallel: bool = True) -> dict:
     """Run independent table writes as concurrent Spark jobs (the scheduler
     interleaves their tasks) and return their results by name. Every job
