@@ -202,3 +202,25 @@ def test_monthly_forecast_covers_the_next_months(spark):
     months = sorted({r.month for r in out})
     assert len(months) == 3 and months[0] > last
     assert all(r.forecast_sales >= 0 for r in out)
+
+
+def test_monthly_forecast_held_out_accuracy(spark):
+    flat = Inputs(spark, data_dir("sf0.01")).flat_sales().where(F.col("sls_order_dt").isNotNull())
+    last = flat.select(F.max(F.trunc("sls_order_dt", "month"))).first()[0]
+    cutoff = F.add_months(F.lit(last), -2)
+    history = flat.where(F.trunc("sls_order_dt", "month") < cutoff)
+    held_out = flat.where(F.trunc("sls_order_dt", "month") >= cutoff)
+    forecast = {(r.category, r.month): r.forecast_sales for r in reports.monthly_sales_forecast(history, 3).collect()}
+    actual = {
+        (r.category, r.month): r.total
+        for r in held_out.groupBy("category", F.trunc("sls_order_dt", "month").alias("month"))
+        .agg(F.sum("sls_sales").alias("total"))
+        .collect()
+    }
+    monthly = history.groupBy("category", F.trunc("sls_order_dt", "month").alias("month")).agg(F.sum("sls_sales").alias("s"))
+    mean = {r.category: r.m for r in monthly.groupBy("category").agg(F.avg("s").alias("m")).collect()}
+    keys = [k for k in actual if k in forecast]
+    assert len(keys) >= len(mean)
+    err_model = sum(abs(forecast[k] - actual[k]) for k in keys) / len(keys)
+    err_mean = sum(abs(mean[k[0]] - actual[k]) for k in keys) / len(keys)
+    assert err_model <= 1.5 * err_mean
