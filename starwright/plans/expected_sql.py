@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse queries return.
+"""Expected results as SQL (DuckDB dialect) for the warehouse queries.
 
 Each constant is a self-contained query over the bronze tables registered
 as views under their own names (``crm_cust_info``, ``crm_sales_details``,
