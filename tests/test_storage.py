@@ -2,6 +2,9 @@
 and streaming restarts."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 import pytest
 from compare import data_dir
@@ -165,3 +168,56 @@ def test_customer_merge_can_be_repeated(spark):
     twice = incremental.merge_customers(once, drops)
     assert _sorted_rows(once) == _sorted_rows(twice)
     assert sorted((r.cst_id, r.cst_lastname) for r in once.collect()) == [(1, "New"), (2, "Ray")]
+
+
+def test_streams_resume_across_arrivals(spark, tmp_path):
+    src = data_dir("sf0.001")
+    raw = Inputs(spark, src).bronze("crm_sales_details")
+    inbox = str(tmp_path / "inbox")
+    parts = raw.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
+    # Repeat some lines of the first part in the last one, far apart.
+    parts[3] = parts[3].unionByName(parts[0].limit(25))
+    sinks = {k: str(tmp_path / k) for k in ("silver", "totals", "distinct")}
+    checkpoints = {k: str(tmp_path / f"ckpt_{k}") for k in sinks}
+
+    def run_all():
+        stream = sales_streams.sales_stream(spark, inbox, files_per_batch=1)
+        sales_streams.append_to_files(
+            sales_streams.clean_sales_stream(stream), sinks["silver"], checkpoints["silver"]
+        ).awaitTermination()
+        sales_streams.replace_each_batch(
+            sales_streams.daily_sales_totals(sales_streams.clean_sales_stream(stream)), sinks["totals"], checkpoints["totals"]
+        ).awaitTermination()
+        sales_streams.append_to_files(
+            sales_streams.distinct_raw_lines(stream), sinks["distinct"], checkpoints["distinct"]
+        ).awaitTermination()
+
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{inbox}/part{i}")
+    # Files must sit directly in the watched folder.
+    def flatten():
+        for f in glob.glob(f"{inbox}/part*/*.parquet"):
+            shutil.move(f, f"{inbox}/{os.path.basename(os.path.dirname(f))}-{os.path.basename(f)}")
+
+    flatten()
+    run_all()
+    for i, part in enumerate(parts[2:], start=2):
+        part.coalesce(1).write.parquet(f"{inbox}/part{i}")
+    flatten()
+    run_all()
+    run_all()
+
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    from starwright.plans import silver
+
+    expected_silver = silver.silver_sales_details(everything)
+    assert _sorted_rows(spark.read.parquet(sinks["silver"])) == _sorted_rows(expected_silver)
+    expected_totals = (
+        expected_silver.where(F.col("sls_order_dt").isNotNull())
+        .groupBy(F.col("sls_order_dt").alias("order_date"))
+        .agg(F.count("*").alias("line_count"), F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"))
+    )
+    assert _sorted_rows(spark.read.parquet(sinks["totals"]).select("order_date", "line_count", "total_sales", "total_quantity")) == _sorted_rows(
+        expected_totals
+    )
+    assert _sorted_rows(spark.read.parquet(sinks["distinct"])) == _sorted_rows(everything.distinct())
