@@ -224,3 +224,25 @@ def test_monthly_forecast_held_out_accuracy(spark):
     err_model = sum(abs(forecast[k] - actual[k]) for k in keys) / len(keys)
     err_mean = sum(abs(mean[k[0]] - actual[k]) for k in keys) / len(keys)
     assert err_model <= 1.5 * err_mean
+
+
+def test_customer_segments_are_stable_on_real_data(spark):
+    from starwright.operators.segment import standardise
+
+    inp = Inputs(spark, data_dir("sf0.01"))
+    fact = inp.gold("fact_sales")
+    features = ["recency_days", "frequency", "monetary"]
+    points = {r.customer_id: (r.recency_days, r.frequency, r.monetary) for r in standardise(reports.rfm_features(fact, inp.as_of), features).collect()}
+    segs = {r.customer_id: r.segment for r in reports.customer_segments_kmeans(fact, inp.as_of).collect()}
+    assert segs.keys() == points.keys() and set(segs.values()) <= {0, 1, 2, 3}
+    members = {}
+    for c, s in segs.items():
+        members.setdefault(s, []).append(points[c])
+    centres = {s: tuple(sum(p[i] for p in m) / len(m) for i in range(3)) for s, m in members.items()}
+
+    def dist(p, c):
+        return sum((a - b) ** 2 for a, b in zip(p, c)) ** 0.5
+
+    for c, s in segs.items():
+        own = dist(points[c], centres[s])
+        assert all(own <= dist(points[c], other) + 1e-6 for other in centres.values())
