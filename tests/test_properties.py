@@ -246,3 +246,22 @@ def test_customer_segments_are_stable_on_real_data(spark):
     for c, s in segs.items():
         own = dist(points[c], centres[s])
         assert all(own <= dist(points[c], other) + 1e-6 for other in centres.values())
+
+
+def test_customer_latest_preview_picks_a_newest_row(spark):
+    from starwright.plans import checks
+
+    raw = Inputs(spark, data_dir("odd")).bronze("crm_cust_info")
+    rows = [tuple(r) for r in raw.collect()]
+    picked = [tuple(r) for r in checks.customer_latest_preview(raw).collect()]
+    ids = [r[0] for r in picked]
+    assert sorted(ids) == sorted({r[0] for r in rows if r[0] is not None})
+    by_id = {}
+    for r in rows:
+        if r[0] is not None:
+            by_id.setdefault(r[0], []).append(r)
+    for p in picked:
+        candidates = by_id[p[0]]
+        dated = [r[6] for r in candidates if r[6] is not None]
+        newest = max(dated) if dated else None
+        assert p in candidates and p[6] == newest
