@@ -82,10 +82,10 @@ def load_csv_feeds(spark: SparkSession, source_root: str, wh: Warehouse) -> Data
     """Land the six CSV extracts under ``source_root`` (``source_crm/...``
     and ``source_erp/...``) in typed bronze tables, CRM feeds first.
 
-    Each feed is read with its declared schema and written through a
-    staging copy, which also validates every line (a malformed line fails
-    the load before the live table is touched). Returns table_name,
-    rows_loaded and seconds per feed.
+    Each feed is read with its declared schema and written by a replace
+    that commits only when the whole job succeeds, which also validates
+    every line (a malformed line fails the load before the live table is
+    touched). Returns table_name, rows_loaded and seconds per feed.
     """
     rows = []
     for spec in FEEDS:

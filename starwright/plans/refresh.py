@@ -3,9 +3,10 @@
 A refresh is restartable. Every finished table is recorded in a ledger under
 a run key that fingerprints the input files (paths, sizes, modification
 times) and the as-of date; rerunning with the same key redoes only the
-tables that have no ledger entry (or whose folder is missing), and a table
-is only ever replaced through a staging copy, so a failure leaves earlier
-published tables readable.
+tables that have no ledger entry (or whose folder is missing, or which an
+incremental load changed since), and a table is only ever replaced by a
+write that commits as a whole, so a failure leaves earlier published
+tables readable.
 
 The ``(spark, source_dir)`` functions at the bottom are the entry points a
 scheduler calls; ``source_dir`` holds the bronze tables as

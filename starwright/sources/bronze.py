@@ -45,7 +45,7 @@ def read_csv_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     The header line is skipped, fields are split on every comma and bound by
     position to the declared schema. Quote characters are ordinary text,
     spaces are kept, an empty field is NULL and any malformed line fails the
-    read (validate through a staging write; a plain count parses nothing).
+    read (validate through the write; a plain count parses nothing).
     """
     spec = feed(table)
     return (

@@ -2,12 +2,14 @@
 
 A :class:`Warehouse` is a root folder on a shared file system with one
 sub-folder per layer (``bronze``, ``silver``, ``gold``) and one Parquet table
-per folder below it. Stored tables are also registered in the session
-catalog as ``<layer>.<table>`` so they are readable by name.
-
-Replacing a table goes through a staging folder: the new rows are written and
-read back first, so bad input fails the job before the live table is touched,
-and a failed load leaves the previous contents readable.
+per folder below it. Each table keeps its rows under a hidden ``_load``
+partition. Stored tables are published in the session catalog as views
+``<layer>.<table>`` that leave the hidden columns out.
+
+Replacing a table is one dynamic-partition overwrite: tasks write to Spark's
+staging area and the partition is swapped in only when the whole job has
+succeeded, so bad input fails the job before the live rows are touched and
+a failed load leaves the previous contents readable.
 """
 
 from __future__ import annotations
