@@ -221,3 +221,25 @@ def test_streams_resume_across_arrivals(spark, tmp_path):
         expected_totals
     )
     assert _sorted_rows(spark.read.parquet(sinks["distinct"])) == _sorted_rows(everything.distinct())
+
+
+def test_malformed_csv_keeps_previous_bronze_table(spark, tmp_path):
+    # Made-up extract files; the second drop has text in an int column.
+    root = tmp_path / "extracts"
+    good = {
+        "source_crm/cust_info.csv": "h\n1,CK1,Ann,Lee,S,F,2024-01-02\n",
+        "source_crm/prd_info.csv": "h\n10,AA-BB-P-1,Frame,5,R,2020-01-01,\n",
+        "source_crm/sales_details.csv": "h\nSO1,P-1,1,20240105,20240107,20240110,10,3,30\n",
+        "source_erp/CUST_AZ12.csv": "h\nNASCK1,1980-05-05,Male\n",
+        "source_erp/LOC_A101.csv": "h\nCK-1,US\n",
+        "source_erp/PX_CAT_G1V2.csv": "h\nAA_BB,Parts,Frames,Yes\n",
+    }
+    for rel, text in good.items():
+        (root / rel).parent.mkdir(parents=True, exist_ok=True)
+        (root / rel).write_text(text)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    ingest.load_csv_feeds(spark, str(root), wh)
+    (root / "source_crm/cust_info.csv").write_text("h\nx,CK2,Bo,Ray,S,M,2024-01-03\n")
+    with pytest.raises(Exception):
+        ingest.load_csv_feeds(spark, str(root), wh)
+    assert [r.cst_key for r in wh.read("bronze", "crm_cust_info").collect()] == ["CK1"]
