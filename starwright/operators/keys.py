@@ -37,7 +37,12 @@ def dense_sequence(
     are computed from two evaluations of the same deterministic plan.
     """
     n = _num_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A last sort key that tells identical rows apart, so even a group of
+    # copies holding a large share of the rows is split over several range
+    # partitions (identical rows may swap numbers anyway).
+    tagged = df.withColumn("__tie", F.monotonically_increasing_id())
+    order = [*order, F.col("__tie").asc()]
+    ranged = tagged.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # The position inside a partition: the generated id carries the
     # partition index in its upper bits and the row position below them.
     part = F.spark_partition_id()
@@ -47,7 +52,8 @@ def dense_sequence(
         *[F.col(c) for c in df.columns],
     )
     # One reliable copy: partition ids, positions and counts then all come
-    # from the same range partitioning, even if tasks are retried.
+    # from the same range partitioning, even if tasks are retried or the
+    # tie-breaking ids were computed anew.
     if checkpoint:
         positioned = positioned.checkpoint(eager=True)
     counts = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))

@@ -265,3 +265,18 @@ def test_customer_latest_preview_picks_a_newest_row(spark):
         dated = [r[6] for r in candidates if r[6] is not None]
         newest = max(dated) if dated else None
         assert p in candidates and p[6] == newest
+
+
+def test_numbering_splits_a_group_of_copies(spark):
+    # A third of the rows are copies of one row.
+    rows = [(1, "same")] * 300 + [(i, f"v{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    order = [F.col("a").asc(), F.col("b").asc()]
+    got = keys.dense_sequence(df, order, "k", partitions=6)
+    assert sorted(r.k for r in got.collect()) == list(range(1, 901))
+    ref = df.withColumn("k", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.select("k", "a", "b").collect())) == sorted(map(tuple, ref.select("k", "a", "b").collect()))
+    copies = spark.createDataFrame([(7, "x")] * 200 + [(8, "y")] * 10, "k int, v string")
+    dim = spark.createDataFrame([(7, "seven"), (8, "eight")], "k int, label string")
+    salted = joins.dimension_join(copies, dim, F.col("k"), F.col("k"), ["label"], broadcast=False, hot_share=0.1, salts=4)
+    assert sorted((r.k, r.label) for r in salted.collect()) == sorted([(7, "seven")] * 200 + [(8, "eight")] * 10)
