@@ -68,14 +68,16 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word: a polynomial over its bytes."""
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A 64-bit hash for each word, or for its first ``longest`` bytes: a
+        polynomial over the bytes."""
+        ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
         values = _BYTE_VALUE[self.data]
         values *= _powers_of(_BASE, len(values))
         sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values, out=sums[1:])
         back = _powers_of(_BASE_INVERSE, len(values) + 1)
-        return mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        return mix((sums[ends] - sums[self.starts]) * back[self.starts])
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
