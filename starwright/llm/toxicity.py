@@ -30,6 +30,8 @@ FIT_TASKS = 8
 WORD_SLOTS = 1 << 20
 FAMILY_SLOTS = 1 << 18
 FAMILY_BYTES = 4
+SLOTS_PER_ROW = 1 << 16
+COUNTS = ["part", "counts"]
 
 # Weight of the prior in words, and what each token costs, so that the
 # expected score in clean text is negative.
@@ -75,16 +77,25 @@ def _slots(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens per class and hash slot of one task, as one row."""
-    words, families = np.zeros((2, WORD_SLOTS), np.int32), np.zeros((2, FAMILY_SLOTS), np.int32)
+    """Tokens of one task per hash slot and class, one row per range of slots;
+    the families' slots follow those of the words."""
+    counts = np.zeros((WORD_SLOTS + FAMILY_SLOTS, 2), np.int32)
     for batch in batches:
         toxic = np.array(batch.column("toxic").to_pylist(), dtype=np.int64)
         for first, bounds, word, family in _slots(batch.column("text")):
             label = np.repeat(toxic[first : first + len(bounds) - 1], np.diff(bounds))
-            for k in (0, 1):
-                words[k] += np.bincount(word[label == k], minlength=WORD_SLOTS).astype(np.int32)
-                families[k] += np.bincount(family[label == k], minlength=FAMILY_SLOTS).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([families.tobytes()])], names=["words", "families"])
+            np.add.at(counts, (word, label), 1)
+            np.add.at(counts, (family + WORD_SLOTS, label), 1)
+    parts = counts.reshape(-1, SLOTS_PER_ROW * 2)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=COUNTS
+    )
+
+
+def _added(rows: pa.Table) -> pa.Table:
+    """One range's counts over all tasks."""
+    total = sum(np.frombuffer(v.as_py(), np.int32) for v in rows.column(1))
+    return pa.table([rows.column(0).slice(0, 1), pa.array([total.tobytes()], pa.binary())], names=COUNTS)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -155,24 +166,25 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
     ``toxic`` 0 or 1).
 
     At most ``FIT_ROWS`` labelled texts of each class take part, those with
-    the smallest hash of their id. What reaches the driver is the token counts
-    of ``FIT_TASKS`` tasks and one row of segment scores per sampled text.
+    the smallest hash of their id. What reaches the driver is one table of
+    token counts of fixed size and one row of segment scores per sampled text.
     """
     chosen = [
         labels.where(F.col("toxic") == k).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS)
         for k in (0, 1)
     ]
     sample = stored(texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").repartition(FIT_TASKS, "doc_id"))
-    rows = sample.coalesce(FIT_TASKS).mapInArrow(_token_counts, "words binary, families binary").collect()
-    words, families = np.zeros((2, WORD_SLOTS)), np.zeros((2, FAMILY_SLOTS))
-    for row in rows:
-        words += np.frombuffer(row[0], np.int32).reshape(2, -1)
-        families += np.frombuffer(row[1], np.int32).reshape(2, -1)
+    schema = "part int, counts binary"
+    counted = sample.coalesce(FIT_TASKS).mapInArrow(_token_counts, schema).groupBy("part").applyInArrow(_added, schema)
+    counts = np.zeros((2, WORD_SLOTS + FAMILY_SLOTS), np.float32)
+    for part, values in counted.collect():
+        counts[:, part * SLOTS_PER_ROW : (part + 1) * SLOTS_PER_ROW] = np.frombuffer(values, np.int32).reshape(-1, 2).T
+    words, families = counts[:, :WORD_SLOTS], counts[:, WORD_SLOTS:]
 
     # Counts of both classes as if they had the same number of tokens.
-    tokens = np.maximum(families.sum(axis=1, keepdims=True), 1)
-    words, families = words * (tokens.mean() / tokens), families * (tokens.mean() / tokens)
-    model = ToxicityModel(words.astype(np.float32), (families + PRIOR * 2).astype(np.float32))
+    tokens = np.maximum(families.sum(axis=1, keepdims=True, dtype=np.float64), 1)
+    balance = (tokens.mean() / tokens).astype(np.float32)
+    model = ToxicityModel(words * balance, families * balance + np.float32(2 * PRIOR))
 
     graded = sample.select("doc_id", "text").mapInArrow(_scored(model), SCORED).select("doc_id", "best")
     lengths = sample.select("doc_id", "toxic", F.greatest(F.size(F.split("text", r"\s+")), F.lit(1)).alias("n"))
