@@ -124,10 +124,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
-    seeded = _seeded(docs, id_col, text_col, source_col)
+    # The rows travel as one value, so that no column name of theirs clashes.
+    rows = docs.select(F.struct("*").alias("row"))
+    seeded = _seeded(rows, f"row.{id_col}", f"row.{text_col}", f"row.{source_col}")
     rates = _rates(stored(seeded.select("mix_source", "mix_size", "mix_bin")))
     copied = _with_copies(seeded, rates).where("copies > 0")
-    return copied.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return copied.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def run_mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
