@@ -14,7 +14,8 @@ from starwright.functions._col import as_col
 # White space that may surround a number in the sales measures and customer ids.
 WHITE_SPACE = "[ \\t\\n\\r\\f\\x0B]"
 
-_INT_TEXT = f"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*$"
+# \z is the very end; $ would also match before a final line break.
+_INT_TEXT = rf"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*\z"
 
 
 def is_strict_int_text(c: str | Column) -> Column:
@@ -48,7 +49,7 @@ def parse_sales_date(c: str | Column) -> Column:
     t = F.trim(as_col(c))
     u = F.translate(t, "-", "")
     n = F.length(t)
-    digits = u.rlike("^[0-9]+$")
+    digits = u.rlike(r"^[0-9]+\z")
     plain = digits & (F.length(u) == n)
     dashed = (
         digits
@@ -71,11 +72,11 @@ def parse_extract_int(c: str | Column) -> Column:
     """An int field of an extract line: optional '-' and digits within int
     range, nothing else (no spaces, no '+'). Invalid text gives NULL."""
     col = as_col(c)
-    return F.when(col.rlike("^-?[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^-?[0-9]+\z"), col.try_cast("int"))
 
 
 def parse_extract_date(c: str | Column) -> Column:
     """A date field of an extract line: exactly yyyy-MM-dd naming a real
     calendar date. Invalid text gives NULL."""
     col = as_col(c)
-    return F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), col.try_cast("date"))
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast("date"))

@@ -23,6 +23,7 @@ def _collect() -> dict:
         "fact_sales": refresh.publish_fact_sales,
         "flat_sales": refresh.publish_flat_sales,
         "bronze_load": ingest.run_bronze_load,
+        "csv_to_gold": ingest.csv_to_gold,
         "extract_rejects": ingest.run_extract_rejects,
         "ingest_cust_info_extract": ingest.ingest_cust_info,
         "ingest_prd_info_extract": ingest.ingest_prd_info,

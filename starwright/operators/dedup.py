@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,15 +23,13 @@ def latest_with_ties(df: DataFrame, key: str, ts: str, min_ts=None) -> DataFrame
 
     Rows with a NULL key are dropped; a key whose newest value is NULL, or
     earlier than ``min_ts`` when given, disappears. Ties all stay, exact
-    repeats included. The newest value per key is computed with a partial
-    aggregate and joined back on the key, so hot keys are split by adaptive
-    skew handling rather than buffered whole in one window.
+    repeats included. The rank limit also holds before the shuffle, so of a
+    hot key each task sends only the rows on its own newest date.
     """
-    rows = df.where(F.col(key).isNotNull())
-    newest = rows.groupBy(key).agg(F.max(ts).alias("__newest"))
-    if min_ts is not None:
-        newest = newest.where(F.col("__newest") >= F.lit(min_ts))
-    return rows.join(newest, on=key, how="inner").where(F.col(ts) == F.col("__newest")).drop("__newest")
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    newest = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    kept = rows.withColumn("__rank", F.rank().over(newest)).where(F.col("__rank") <= 1).drop("__rank")
+    return kept if min_ts is None else kept.where(F.col(ts) >= F.lit(min_ts))
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str] | None = None) -> DataFrame:

@@ -118,12 +118,13 @@ def _salted_join(
     f: DataFrame, d: DataFrame, how: str, hot_share: float, salts: int, condition: Column | None = None
 ) -> DataFrame:
     hot = F.broadcast(hot_keys(f, "__fkey", hot_share))
+    # NULL keys match nothing, so they are simply spread.
     # The salt hashes the row with its position in the input, so copies of
     # one row are spread too. Spark treats the position as nondeterministic
     # and reruns dependent stages as a whole if a map task must be retried.
     row_hash = F.xxhash64(*[F.col(c) for c in f.columns], F.monotonically_increasing_id())
     fs = f.join(hot, f["__fkey"] == hot["__hot"], "left").withColumn(
-        "__salt", F.when(F.col("__hot").isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+        "__salt", F.when(F.col("__hot").isNotNull() | F.col("__fkey").isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
     ).drop("__hot")
     ds = d.join(hot, d["__dkey"] == hot["__hot"], "left").withColumn(
         "__salt",

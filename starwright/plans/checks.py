@@ -192,7 +192,7 @@ def orphan_location_keys(locations: DataFrame, customers: DataFrame) -> DataFram
     """Dash-stripped location numbers that match no cleaned customer number
     (SQL NOT IN: a NULL customer number suppresses every row)."""
     v = F.replace(F.col("cid"), F.lit("-"), F.lit(""))
-    child = locations.select(v.alias("cid_clean"))
+    child = locations.select(v.alias("cid_clean")).where(F.col("cid_clean").isNotNull())
     return not_in(child, conform_key("cid_clean"), customers, conform_key("cst_key"))
 
 

@@ -39,6 +39,33 @@ def product_version_history(products: DataFrame) -> DataFrame:
     return sequence_within_groups(rows, ["product_number"], order, "version_no")
 
 
+def product_cost_history(products: DataFrame) -> DataFrame:
+    """Cost changes between consecutive versions of a product number.
+
+    Repeated rows of one version count once; a missing cost counts as the 0
+    that cleaning gives it. The first version of a product has no row.
+    """
+    versions = products.where(F.col("prd_key") != "").select(
+        F.col("prd_key").alias("product_number"),
+        "prd_id",
+        F.col("prd_start_dt").alias("valid_from"),
+        F.col("prd_end_dt").alias("valid_to"),
+        F.col("prd_cost").alias("product_cost"),
+    )
+    order = [F.col("valid_from").asc_nulls_first(), F.col("prd_id").asc_nulls_first(), F.col("valid_to").asc_nulls_last(), F.col("product_cost").asc()]
+    before = F.lag("product_cost").over(Window.partitionBy("product_number").orderBy(*order))
+    changed = versions.distinct().withColumn("previous_cost", before).where("product_cost != previous_cost")
+    change = F.col("product_cost") - F.col("previous_cost")
+    return changed.withColumn("cost_change", change).withColumn(
+        "change_ratio", F.when(F.col("previous_cost") != 0, change / F.col("previous_cost"))
+    )
+
+
+def run_product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost changes of all products; run over the tables in ``source_dir``."""
+    return product_cost_history(Inputs(spark, source_dir).silver("crm_prd_info"))
+
+
 def customer_history(customers: DataFrame) -> DataFrame:
     """Type-2 history of CRM customers: every validly dated version, valid
     until the day before the id's next later record date.

@@ -1,19 +1,19 @@
 """Incremental loads of new extract drops into silver tables.
 
-* Customers are merged by ``cst_id``: the stored silver rows and the cleaned
-  rows of unapplied drop files are combined and, per id, the rows on the
-  newest valid date win. Applied files are recorded in a ledger, so
-  re-applying a drop changes nothing.
-* Sales lines are appended: each drop file's cleaned lines are written as
-  their own partition of the silver sales table (dynamic partition
-  overwrite), so re-applying a file or restarting after a stop rewrites
-  that partition instead of doubling it.
+The merged tables live in the layer ``merged``, beside the silver tables that
+a refresh builds from bronze alone, so neither undoes the other. Each merged
+table has a companion that lists the drop files it holds; both switch in one
+commit, so a file is applied exactly once however often a load is repeated or
+stopped. When the bronze table changes, merging starts again from it.
+
+* Customers are merged by ``cst_id``: per id, the rows on the newest valid
+  date win.
+* Sales lines are appended.
 """
 
 from __future__ import annotations
 
-import hashlib
-from urllib.parse import unquote
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,83 +25,61 @@ from starwright.sources.feeds import feed
 from starwright.sources.warehouse import Warehouse
 
 
+LAYER = "merged"
+
+
 def merge_customers(current: DataFrame, drop_rows: DataFrame) -> DataFrame:
     """Silver customers after merging raw drop rows by ``cst_id``.
 
-    ``current`` is the stored (already cleaned) silver table with its
-    ``_source`` tags; ``drop_rows`` are raw crm_cust_info rows with their
-    ``file_name``. Rows a previous attempt took from the same files are
-    replaced, so a merge can be repeated. Equivalent to cleaning the union
-    of all raw rows: only the newest valid date of an id matters.
+    ``current`` holds cleaned rows. Equivalent to cleaning the union of all
+    raw rows: only the newest valid date of an id matters.
     """
-    src = refresh.SOURCE_COLUMN
-    if src not in current.columns:
-        current = current.withColumn(src, F.lit(refresh.BRONZE_LOAD))
-    files = drop_rows.select(F.col("file_name").alias("__f")).distinct()
-    kept = current.join(files, current[src] == files["__f"], "left_anti")
-    cleaned = drop_rows.where(F.col("cst_id").isNotNull()).select(
-        *silver.clean_customer_columns(drop_rows), F.col("file_name").alias(src)
-    )
-    return silver.select_newest_customers(kept.unionByName(cleaned))
-
-
-def _ledger_folder(wh: Warehouse, table: str) -> str:
-    generation = wh.latest_event("generation", table) or "initial"
-    return wh.state_path("applied", table, generation)
-
+    known = drop_rows.where(F.col("cst_id").isNotNull())
+    return silver.select_newest_customers(current.unionByName(known.select(*silver.clean_customer_columns(known))))
+
+
+def _apply_drops(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse, table: str, apply) -> DataFrame:
+    """Bring a merged table up to date with its bronze table and all files of
+    ``lines``. ``apply`` gets the rows of the new files and returns the change."""
+    bronze = refresh.BronzeFiles(wh, source_dir)
+    key, files = refresh.silver_key(bronze, table, silver.session_as_of(spark)), f"{table}_files"
+    if wh.key(LAYER, table) != key:
+        base = refresh.SILVER_BUILDERS[table](bronze.read(table), silver.session_as_of(spark))
+        none = spark.createDataFrame([], "file_name string")
+        wh.commit(wh.write(base, LAYER, table, key) | wh.write(none, LAYER, files, key))
+    rows = extracts.parse_feed(lines, feed(table))
+    new = rows.join(wh.read(LAYER, files), "file_name", "left_anti")
+    if not new.isEmpty():
+        started = time.time()
+        change = apply(new, key) | wh.added(new.select("file_name").distinct(), LAYER, files)
+        wh.commit(change)
+        wh.record_load(table, LAYER, change[f"{LAYER}.{table}"]["rows"], started)
+    return wh.read(LAYER, table)
 
-def applied_files(wh: Warehouse, ledger: str) -> set[str]:
-    """Drop files already applied to the current generation of a table
-    (one marker file each)."""
-    folder = _ledger_folder(wh, ledger)
-    return {wh.read_text(f"{folder}/{n}") for n in wh.list_names(folder)} - {None}
 
+def upsert_customers(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Merge the customer rows of unapplied drop files into the merged table."""
 
-def record_applied(wh: Warehouse, ledger: str, files: list[str]) -> None:
-    for f in files:
-        wh.write_text(f"{_ledger_folder(wh, ledger)}/{hashlib.sha1(f.encode()).hexdigest()}", f)
-
+    def apply(new: DataFrame, key: str) -> dict[str, dict]:
+        merged = merge_customers(wh.read(LAYER, "crm_cust_info"), new.select(*feed("crm_cust_info").columns))
+        return wh.write(merged, LAYER, "crm_cust_info", key)
 
-def upsert_customers(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse) -> DataFrame:
-    """Merge the customer rows of unapplied drop files into stored silver."""
-    if not wh.exists("silver", "crm_cust_info"):
-        refresh.store_silver_table(spark, source_dir, wh, "crm_cust_info", silver.session_as_of(spark))
-    spec = feed("crm_cust_info")
-    done = applied_files(wh, "crm_cust_info")
-    rows = extracts.parse_feed(lines, spec)
-    files = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
-    todo = [f for f in files if f not in done]
-    if todo:
-        new_rows = rows.where(F.col("file_name").isin(todo)).select("file_name", *spec.columns)
-        merged = merge_customers(wh.read("silver", "crm_cust_info"), new_rows)
-        refresh.mark_modified(wh, "crm_cust_info")
-        wh.replace(merged, "silver", "crm_cust_info")
-        record_applied(wh, "crm_cust_info", todo)
-    return refresh.silver_columns(wh.read("silver", "crm_cust_info"))
+    return _apply_drops(spark, source_dir, lines, wh, "crm_cust_info", apply)
 
 
 def append_sales_drops(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Append cleaned sales lines of every drop file not yet in the table."""
-    if not wh.exists("silver", "crm_sales_details"):
-        refresh.store_silver_table(spark, source_dir, wh, "crm_sales_details", silver.session_as_of(spark))
-    spec = feed("crm_sales_details")
-    # Load partitions present in the table (folder names escape '/' etc.).
-    present = {unquote(n.split("=", 1)[1]) for n in wh.list_names(wh.path("silver", "crm_sales_details")) if "=" in n}
-    rows = extracts.parse_feed(lines, spec)
-    files = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
-    todo = [f for f in files if f not in present]
-    if todo:
-        new_rows = rows.where(F.col("file_name").isin(todo))
-        cleaned = new_rows.select(*silver.clean_sales_columns(), F.col("file_name").alias(refresh.LOAD_COLUMN))
-        refresh.mark_modified(wh, "crm_sales_details")
-        wh.replace_partitions(cleaned, "silver", "crm_sales_details", refresh.LOAD_COLUMN)
-    return refresh.silver_columns(wh.read("silver", "crm_sales_details"))
+
+    def apply(new: DataFrame, key: str) -> dict[str, dict]:
+        return wh.added(new.select(*silver.clean_sales_columns()), LAYER, "crm_sales_details")
+
+    return _apply_drops(spark, source_dir, lines, wh, "crm_sales_details", apply)
 
 
 # -- entry points (spark, source_dir) --------------------------------------------
 
 def run_customers_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge customer updates of all extract drops into silver customers."""
+    """Merge customer updates of all extract drops into the silver customers."""
     wh = Warehouse.for_source(spark, source_dir)
     return upsert_customers(spark, source_dir, read_extract_lines(spark, source_dir), wh)
 

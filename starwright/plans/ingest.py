@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.plans import refresh
 from starwright.sources import extracts
 from starwright.sources.bronze import read_csv_feed
 from starwright.sources.feeds import FEED_BY_TABLE, FEEDS
@@ -32,49 +34,37 @@ def bronze_load(lines: DataFrame, wh: Warehouse) -> DataFrame:
 
     The lines are classified in one pass and stored once in a staging
     table partitioned by target table, so the six typed tables and the
-    quarantine read only their own partition. Returns table_name,
-    rows_loaded and rows_rejected for all six tables.
+    quarantine read only their own partition. All seven switch to their new
+    contents together. Returns table_name, rows_loaded and rows_rejected for
+    all six tables.
     """
     spark = lines.sparkSession
+    started = time.time()
     classified = extracts.classify_lines(lines).withColumn(
         "target", F.coalesce(F.when(F.col("reason").isNull(), F.col("table_name")), F.lit(QUARANTINE_TABLE))
     )
-    staging_table = f"classified_{wh.run_id}"
-    staging = wh.path("_staging", staging_table)
-    classified.write.mode("overwrite").partitionBy("target").parquet(staging)
+    staging = wh.path("_staging", f"classified_{wh.run_id}")
+    classified.write.partitionBy("target").parquet(staging)
     try:
-        stored = spark.read.parquet(staging)
-
-        def load(spec):
-            def run() -> int:
-                started = time.time()
-                rows = extracts.typed_rows(stored.where(F.col("target") == F.lit(spec.table)), spec)
-                n = wh.replace(rows.select(*spec.columns), "bronze", spec.table)
-                wh.record_load(spec.table, "bronze", n, started)
-                return n
-
-            return run
-
-        def quarantine() -> int:
-            started = time.time()
-            rejects = stored.where(F.col("target") == F.lit(QUARANTINE_TABLE)).select(
-                "file_name", "line_no", "line", "table_name", "reason"
-            )
-            n = wh.replace(rejects, "bronze", QUARANTINE_TABLE)
-            wh.record_load(QUARANTINE_TABLE, "bronze", n, started)
-            return n
-
-        jobs = {spec.table: load(spec) for spec in FEEDS}
-        jobs[QUARANTINE_TABLE] = quarantine
-        counts = run_concurrently(jobs)
-        refused = {
-            r.table_name: r.n
-            for r in wh.read("bronze", QUARANTINE_TABLE).where(F.col("table_name").isNotNull())
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        # The schema is given, as a load without lines leaves no file.
+        stored = spark.read.schema(classified.schema).parquet(staging)
+        frames = {
+            spec.table: extracts.typed_rows(stored.where(F.col("target") == spec.table), spec).select(*spec.columns)
+            for spec in FEEDS
         }
+        frames[QUARANTINE_TABLE] = stored.where(F.col("target") == QUARANTINE_TABLE).select(
+            "file_name", "line_no", "line", "table_name", "reason"
+        )
+        written = run_concurrently({t: partial(wh.write, df, "bronze", t, wh.run_id) for t, df in frames.items()})
     finally:
         wh._delete_own(staging)
-    rows = [(t, counts[t], refused.get(t, 0)) for t in FEED_BY_TABLE]
+    changes = {name: entry for change in written.values() for name, entry in change.items()}
+    wh.commit(changes)
+    for name, entry in changes.items():
+        wh.record_load(name.split(".")[1], "bronze", entry["rows"], started)
+    known = wh.read("bronze", QUARANTINE_TABLE).where(F.col("table_name").isNotNull())
+    refused = {r["table_name"]: r["count"] for r in known.groupBy("table_name").count().collect()}
+    rows = [(t, changes[f"bronze.{t}"]["rows"], refused.get(t, 0)) for t in FEED_BY_TABLE]
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
@@ -82,21 +72,32 @@ def load_csv_feeds(spark: SparkSession, source_root: str, wh: Warehouse) -> Data
     """Land the six CSV extracts under ``source_root`` (``source_crm/...``
     and ``source_erp/...``) in typed bronze tables, CRM feeds first.
 
-    Each feed is read with its declared schema and written by a replace
-    that commits only when the whole job succeeds, which also validates
-    every line (a malformed line fails the load before the live table is
-    touched). Returns table_name, rows_loaded and seconds per feed.
+    Each feed is read with its declared schema, which validates every line; a
+    malformed line fails the load before any table switches to its new
+    contents. Returns table_name, rows_loaded and seconds per feed.
     """
-    rows = []
+    rows, changes = [], {}
     for spec in FEEDS:
         started = time.time()
         df = read_csv_feed(spark, f"{source_root.rstrip('/')}/{spec.relative_path}", spec.table)
-        n = wh.replace(df, "bronze", spec.table)
-        wh.record_load(spec.table, "bronze", n, started)
-        rows.append((spec.table, n, round(time.time() - started, 3)))
+        change = wh.write(df, "bronze", spec.table, wh.run_id)
+        changes |= change
+        rows.append((spec.table, change[f"bronze.{spec.table}"]["rows"], round(time.time() - started, 3)))
+    wh.commit(changes)
+    for table, n, seconds in rows:
+        wh.record_load(table, "bronze", n, time.time() - seconds)
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, seconds double")
 
 
+def csv_to_gold(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load the six CSV extracts of a folder and build the whole warehouse
+    from them, up to the published star schema; returns its row counts."""
+    wh = Warehouse.for_source(spark, source_root)
+    load_csv_feeds(spark, source_root, wh)
+    counts = refresh.refresh(spark, source_root, warehouse=wh, bronze=refresh.BronzeTables(wh))
+    return refresh.star_counts(spark, counts)
+
+
 # -- entry points (spark, source_dir) ---------------------------------------------
 
 def _ingest_job(table: str):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +23,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self._stored: dict[str, DataFrame] = {}
         self.as_of = as_of or silver_rules.session_as_of(spark)
         # Operators that checkpoint need the session's checkpoint folder;
         # one under the source's warehouse is set only when none is given.
@@ -39,24 +39,16 @@ class Inputs:
 
         return SILVER_BUILDERS[table](self.bronze(table), self.as_of)
 
-    @cached_property
-    def _warehouse(self):
-        from starwright.plans.refresh import stored_warehouse
-
-        return stored_warehouse(self.spark, self.source_dir)
-
     def gold(self, table: str) -> DataFrame:
         """A published gold table, or ``silver.<bronze name>`` for a stored
-        silver table (hidden columns left out); read on first use."""
-        from starwright.plans.refresh import silver_columns
+        silver table; only what it needs is refreshed, on first use."""
+        name = table if "." in table else f"gold.{table}"
+        if name not in self._stored:
+            from starwright.plans.refresh import stored_warehouse
 
-        if table.startswith("silver."):
-            return silver_columns(self._warehouse.read("silver", table.split(".", 1)[1]))
-        return self._warehouse.read("gold", table)
+            self._stored[name] = stored_warehouse(self.spark, self.source_dir, [name]).read(*name.split("."))
+        return self._stored[name]
 
     def flat_sales(self) -> DataFrame:
-        """Fact lines with their customer and product attributes, joined
-        from the stored silver sales and published dimensions."""
-        from starwright.plans.gold import flat_sales
-
-        return flat_sales(self.gold("silver.crm_sales_details"), self.gold("dim_product"), self.gold("dim_customers"))
+        """Fact lines with their customer and product attributes."""
+        return self.gold("flat_sales")

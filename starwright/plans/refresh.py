@@ -1,12 +1,10 @@
 """Refresh jobs: bronze tables to stored silver tables to published gold.
 
-A refresh is restartable. Every finished table is recorded in a ledger under
-a run key that fingerprints the input files (paths, sizes, modification
-times) and the as-of date; rerunning with the same key redoes only the
-tables that have no ledger entry (or whose folder is missing, or which an
-incremental load changed since), and a table is only ever replaced by a
-write that commits as a whole, so a failure leaves earlier published
-tables readable.
+A refresh is restartable. Every stored table remembers the key it was built
+from: for silver the listing of its bronze files (and the as-of date where the
+rules use it), for gold the keys of its inputs. A run rebuilds exactly the
+tables whose key has changed, and a table switches to its new contents only
+when they are complete, so a failure leaves earlier tables readable.
 
 The ``(spark, source_dir)`` functions at the bottom are the entry points a
 scheduler calls; ``source_dir`` holds the bronze tables as
@@ -19,223 +17,161 @@ import datetime as dt
 import hashlib
 import os
 import time
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.plans import gold, silver
-from starwright.sources.bronze import read_bronze, spread
+from starwright.sources.bronze import read_bronze
 from starwright.sources.feeds import BRONZE_TABLES
 from starwright.sources.warehouse import Warehouse, run_concurrently
 
 SILVER_BUILDERS = {
     "crm_cust_info": lambda df, as_of: silver.silver_cust_info(df),
     "crm_prd_info": lambda df, as_of: silver.silver_prd_info(df),
-    "crm_sales_details": lambda df, as_of: silver.silver_sales_details(spread(df)),
+    "crm_sales_details": lambda df, as_of: silver.silver_sales_details(df),
     "erp_cust_az12": lambda df, as_of: silver.silver_cust_az12(df, as_of),
     "erp_loc_a101": lambda df, as_of: silver.silver_loc_a101(df),
     "erp_px_cat_g1v2": lambda df, as_of: silver.silver_px_cat_g1v2(df),
 }
 
-GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
-
-# Silver tables stored partitioned by the load their rows came from: the
-# bronze refresh or one extract drop file.
-LOAD_PARTITIONED = {"crm_sales_details"}
-LOAD_COLUMN = "_load"
-BRONZE_LOAD = "bronze"
-
-# Silver tables whose rows carry the load they came from as a hidden column,
-# so merging a drop file again replaces that file's rows instead of adding
-# them twice.
-SOURCE_TAGGED = {"crm_cust_info"}
-SOURCE_COLUMN = "_source"
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    """A stored silver table without its hidden bookkeeping columns."""
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
-# -- fingerprints and ledger ---------------------------------------------------
-
-def source_fingerprint(spark: SparkSession, source_dir: str, tables=BRONZE_TABLES) -> str:
-    """Hash of the input files' paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(source_dir, f"{t}.parquet"))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            h.update(f"{t}:missing".encode())
-            continue
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()
+# Gold tables and the stored tables that each is computed from.
+GOLD_INPUTS = {
+    "dim_customers": ["silver.crm_cust_info", "silver.erp_cust_az12", "silver.erp_loc_a101"],
+    "dim_product": ["silver.crm_prd_info", "silver.erp_px_cat_g1v2"],
+    "fact_sales": ["silver.crm_sales_details", "gold.dim_product", "gold.dim_customers"],
+    "flat_sales": ["silver.crm_sales_details", "gold.dim_product", "gold.dim_customers"],
+    "sales_by_country_category_month": ["gold.flat_sales"],
+}
+STAR_TABLES = ("dim_customers", "dim_product", "fact_sales")
 
+# Silver tables whose rules depend on the as-of date.
+DATED = {"erp_cust_az12"}
 
-def run_key(spark: SparkSession, source_dir: str, as_of: dt.date) -> str:
-    return f"{source_fingerprint(spark, source_dir)}:{as_of.isoformat()}"
 
+class BronzeFiles:
+    """Bronze tables stored as ``<table>.parquet`` in a folder."""
 
-def _ledger_folder(wh: Warehouse, key: str) -> str:
-    return wh.state_path("ledger", hashlib.sha1(key.encode()).hexdigest())
+    def __init__(self, wh: Warehouse, source_dir: str):
+        self.wh, self.source_dir = wh, source_dir
 
+    def read(self, table: str) -> DataFrame:
+        return read_bronze(self.wh.spark, self.source_dir, table)
 
-def finished_tables(wh: Warehouse, key: str) -> dict[tuple[str, str], int]:
-    """(layer, table) -> row count of tables finished under ``key``.
+    def key(self, table: str) -> str:
+        return hashlib.sha1(self.wh.listing(os.path.join(self.source_dir, f"{table}.parquet")).encode()).hexdigest()
 
-    The ledger holds one empty marker file per finished table, named
-    ``<layer>.<table>.<rows>``; creating a file is atomic, so a table is
-    either recorded or not.
-    """
-    done = {}
-    for name in wh.list_names(_ledger_folder(wh, key)):
-        layer, table, rows = name.rsplit(".", 2) if name.count(".") >= 2 else (None, None, None)
-        if not layer or not wh.exists(layer, table):
-            continue
-        if layer == "silver" and was_modified(wh, table):
-            continue
-        done[(layer, table)] = int(rows)
-    return done
 
+class BronzeTables:
+    """Bronze tables that a load stored in the warehouse itself."""
 
-def mark_modified(wh: Warehouse, table: str) -> None:
-    """Record that an incremental load changed a silver table, so the next
-    refresh rebuilds it (and gold) from bronze instead of reusing it."""
-    wh.add_event("modified", table)
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
 
+    def read(self, table: str) -> DataFrame:
+        return self.wh.read("bronze", table)
 
-def was_modified(wh: Warehouse, table: str) -> bool:
-    """True when an incremental load changed the table after its last
-    rebuild from bronze."""
-    modified = wh.latest_event("modified", table)
-    return modified is not None and modified > (wh.latest_event("generation", table) or "")
+    def key(self, table: str) -> str:
+        return ",".join(self.wh.tables()[f"bronze.{table}"]["folders"])
 
 
-def record_finished(wh: Warehouse, key: str, layer: str, table: str, rows: int) -> None:
-    wh.write_text(f"{_ledger_folder(wh, key)}/{layer}.{table}.{int(rows)}", "")
+# -- table builds --------------------------------------------------------------
 
+def silver_key(bronze: BronzeFiles | BronzeTables, table: str, as_of: dt.date) -> str:
+    return f"{bronze.key(table)}:{as_of.isoformat()}" if table in DATED else bronze.key(table)
 
-# -- table builds --------------------------------------------------------------
 
-def store_silver_table(spark: SparkSession, source_dir: str, wh: Warehouse, table: str, as_of: dt.date) -> int:
+def store_silver_table(wh: Warehouse, bronze: BronzeFiles | BronzeTables, table: str, as_of: dt.date) -> int:
     """Build one silver table from its bronze table and replace it."""
     started = time.time()
-    df = SILVER_BUILDERS[table](read_bronze(spark, source_dir, table), as_of)
-    if table in SOURCE_TAGGED:
-        df = df.withColumn(SOURCE_COLUMN, F.lit(BRONZE_LOAD))
-    if table in LOAD_PARTITIONED:
-        # Rows carry the load they came from, so later drops can be
-        # appended (and re-applied) one partition at a time.
-        rows = wh.replace(
-            df.withColumn(LOAD_COLUMN, F.lit(BRONZE_LOAD)), "silver", table, partition_by=LOAD_COLUMN, partition_value=BRONZE_LOAD
-        )
-    else:
-        rows = wh.replace(df, "silver", table)
-    # A rebuild from bronze starts a new generation of the table: drop files
-    # applied to the previous generation must be applied again, and the
-    # table again equals its bronze-derived build.
-    wh.add_event("generation", table)
+    key = silver_key(bronze, table, as_of)
+    rows = wh.replace(SILVER_BUILDERS[table](bronze.read(table), as_of), "silver", table, key)
     wh.record_load(table, "silver", rows, started)
     return rows
 
 
 def build_gold_frame(wh: Warehouse, table: str) -> DataFrame:
-    """A gold table computed from the stored silver (and gold) tables."""
-    def s(t: str) -> DataFrame:
-        return silver_columns(wh.read("silver", t))
+    """A gold table computed from the stored tables it depends on."""
+    inputs = [wh.read(*name.split(".")) for name in GOLD_INPUTS[table]]
+    if table == "sales_by_country_category_month":
+        from starwright.plans.reports import sales_by_country_category_month
 
-    if table == "dim_customers":
-        return gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"))
-    if table == "dim_product":
-        return gold.dim_product(s("crm_prd_info"), s("erp_px_cat_g1v2"))
-    if table == "fact_sales":
-        return gold.fact_sales(s("crm_sales_details"), wh.read("gold", "dim_product"), wh.read("gold", "dim_customers"))
-    if table == "flat_sales":
-        return gold.flat_sales(s("crm_sales_details"), wh.read("gold", "dim_product"), wh.read("gold", "dim_customers"))
-    raise KeyError(table)
+        return sales_by_country_category_month(*inputs)
+    return getattr(gold, table)(*inputs)
+
+
+def gold_key(wh: Warehouse, table: str) -> str:
+    stored = wh.tables()
+    return hashlib.sha1("|".join(stored[name]["key"] for name in GOLD_INPUTS[table]).encode()).hexdigest()
 
 
 def store_gold_table(wh: Warehouse, table: str) -> int:
     started = time.time()
-    rows = wh.replace(build_gold_frame(wh, table), "gold", table)
+    rows = wh.replace(build_gold_frame(wh, table), "gold", table, gold_key(wh, table))
     wh.record_load(table, "gold", rows, started)
     return rows
 
 
+def needed_for(tables: Iterable[str]) -> list[str]:
+    """The given tables (``<layer>.<table>``) and all that they are built from."""
+    needed: dict[str, None] = {}
+
+    def add(name: str) -> None:
+        layer, table = name.split(".")
+        for source in GOLD_INPUTS[table] if layer == "gold" else []:
+            add(source)
+        needed[name] = None
+
+    for name in tables:
+        add(name)
+    return list(needed)
+
+
+EVERYTHING = [f"silver.{t}" for t in BRONZE_TABLES] + [f"gold.{t}" for t in GOLD_INPUTS]
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
-    layers=("silver", "gold"),
+    tables: Iterable[str] = EVERYTHING,
     as_of: dt.date | None = None,
     warehouse: Warehouse | None = None,
-    force: bool = False,
+    bronze: BronzeFiles | BronzeTables | None = None,
     parallel: bool = True,
-) -> list[tuple[str, str, int]]:
-    """Bring the requested layers up to date; returns (layer, table, rows).
+) -> dict[str, int]:
+    """Bring ``tables`` and what they are built from up to date.
 
-    Tables already finished under the current run key are skipped unless
-    ``force``; gold always reads the stored silver tables. Independent
-    tables (the six silver tables, then the two dimensions) are built
-    concurrently.
+    Tables built from the same inputs before are kept. Independent tables are
+    built concurrently. Returns the row count of every table by name, and
+    points the catalog's names at this warehouse.
     """
     as_of = as_of or silver.session_as_of(spark)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    key = run_key(spark, source_dir, as_of)
-    done = {} if force else finished_tables(wh, key)
-    counts: dict[tuple[str, str], int] = {}
-
-    def silver_job(t: str):
-        def run() -> int:
-            rows = store_silver_table(spark, source_dir, wh, t, as_of)
-            record_finished(wh, key, "silver", t, rows)
-            return rows
-
-        return run
-
-    def gold_job(t: str):
-        def run() -> int:
-            rows = store_gold_table(wh, t)
-            record_finished(wh, key, "gold", t, rows)
-            return rows
-
-        return run
-
-    rebuilt = False
-    if "silver" in layers:
-        todo = {t: silver_job(t) for t in BRONZE_TABLES if ("silver", t) not in done}
-        for t, rows in run_concurrently(todo, parallel).items():
-            counts[("silver", t)] = rows
-        rebuilt = bool(todo)
-        for t in BRONZE_TABLES:
-            if ("silver", t) in done:
-                counts[("silver", t)] = done[("silver", t)]
-                wh.publish_if_missing("silver", t)
-    if "gold" in layers:
-        dims = {t: gold_job(t) for t in ("dim_customers", "dim_product") if rebuilt or ("gold", t) not in done}
-        for t, rows in run_concurrently(dims, parallel).items():
-            counts[("gold", t)] = rows
-        if rebuilt or dims or ("gold", "fact_sales") not in done:
-            counts[("gold", "fact_sales")] = gold_job("fact_sales")()
-        for t in GOLD_TABLES:
-            if ("gold", t) not in counts:
-                counts[("gold", t)] = done[("gold", t)]
-                wh.publish_if_missing("gold", t)
-    order = [("silver", t) for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_TABLES]
-    return [(layer, t, counts[(layer, t)]) for layer, t in order if (layer, t) in counts]
-
-
-def stored_warehouse(spark: SparkSession, source_dir: str, layers=("silver", "gold")) -> Warehouse:
-    """The warehouse of ``source_dir`` with the given layers up to date."""
+    bronze = bronze or BronzeFiles(wh, source_dir)
+    needed = needed_for(tables)
+
+    stored = wh.tables()
+    silver_jobs = {
+        name: partial(store_silver_table, wh, bronze, name.split(".")[1], as_of)
+        for name in needed
+        if name.startswith("silver.") and stored.get(name, {}).get("key") != silver_key(bronze, name.split(".")[1], as_of)
+    }
+    run_concurrently(silver_jobs, parallel)
+    for group in (("dim_customers", "dim_product"), ("fact_sales", "flat_sales"), ("sales_by_country_category_month",)):
+        stale = [t for t in group if f"gold.{t}" in needed and wh.key("gold", t) != gold_key(wh, t)]
+        run_concurrently({t: partial(store_gold_table, wh, t) for t in stale}, parallel)
+    stored = wh.tables()
+    for name in needed:
+        wh.publish(*name.split("."))
+    return {name: stored[name]["rows"] for name in needed}
+
+
+def stored_warehouse(spark: SparkSession, source_dir: str, tables: Iterable[str] = EVERYTHING) -> Warehouse:
+    """The warehouse of ``source_dir`` with the given tables up to date."""
     wh = Warehouse.for_source(spark, source_dir)
-    refresh(spark, source_dir, layers=layers, warehouse=wh)
+    refresh(spark, source_dir, tables, warehouse=wh)
     return wh
 
 
@@ -243,21 +179,28 @@ def stored_warehouse(spark: SparkSession, source_dir: str, layers=("silver", "go
 
 def refresh_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all six silver tables; one row per table with its row count."""
-    rows = [(t, n) for layer, t, n in refresh(spark, source_dir, layers=("silver",))]
+    counts = refresh(spark, source_dir, [f"silver.{t}" for t in BRONZE_TABLES])
+    rows = [(name.split(".")[1], n) for name, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh silver and publish the gold star schema; nine rows of counts."""
-    rows = refresh(spark, source_dir, layers=("silver", "gold"))
+def star_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    names = [f"silver.{t}" for t in BRONZE_TABLES] + [f"gold.{t}" for t in STAR_TABLES]
+    rows = [(*name.split("."), counts[name]) for name in names]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver and publish gold, the flat and the monthly sales tables
+    included; nine rows of counts for silver and the star schema."""
+    return star_counts(spark, refresh(spark, source_dir))
+
+
 def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         wh = Warehouse.for_source(spark, source_dir)
-        store_silver_table(spark, source_dir, wh, table, silver.session_as_of(spark))
-        return silver_columns(wh.read("silver", table))
+        store_silver_table(wh, BronzeFiles(wh, source_dir), table, silver.session_as_of(spark))
+        return wh.read("silver", table)
 
     job.__name__ = f"refresh_silver_{table}"
     job.__doc__ = f"Rebuild silver {table} from bronze, replace the stored table and return it."
@@ -272,32 +215,19 @@ refresh_silver_loc_a101 = _silver_job("erp_loc_a101")
 refresh_silver_px_cat_g1v2 = _silver_job("erp_px_cat_g1v2")
 
 
-def _gold_job(table: str, layers_before=("silver",), dims_first: bool = False):
+def _gold_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        wh = stored_warehouse(spark, source_dir, layers=("silver", "gold") if dims_first else layers_before)
-        store_gold_table(wh, table)
-        return wh.read("gold", table)
+        return stored_warehouse(spark, source_dir, [f"gold.{table}"]).read("gold", table)
 
     job.__name__ = f"publish_{table}"
-    job.__doc__ = f"Build gold {table} from the stored silver tables, publish it and return it."
+    job.__doc__ = f"Bring gold {table} up to date with its inputs, publish it and return it."
     return job
 
 
 publish_dim_customers = _gold_job("dim_customers")
 publish_dim_product = _gold_job("dim_product")
-publish_fact_sales = _gold_job("fact_sales", dims_first=True)
-publish_flat_sales = _gold_job("flat_sales", dims_first=True)
-
-
-def gold_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Stored silver and gold tables of ``source_dir``, refreshed if stale.
-
-    Keys are ``silver.<bronze name>`` and the three gold table names.
-    """
-    wh = stored_warehouse(spark, source_dir)
-    frames = {f"silver.{t}": silver_columns(wh.read("silver", t)) for t in BRONZE_TABLES}
-    frames.update({t: wh.read("gold", t) for t in GOLD_TABLES})
-    return frames
+publish_fact_sales = _gold_job("fact_sales")
+publish_flat_sales = _gold_job("flat_sales")
 
 
 def latest_loads(wh: Warehouse) -> DataFrame:

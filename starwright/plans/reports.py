@@ -348,14 +348,14 @@ def run_sampled_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of silver sales lines;
     run over the tables in ``source_dir``.
 
-    The raw lines are sampled in the order and splits of the stored files
-    and cleaned afterwards (cleaning is row by row), so the sample depends
-    only on the input files and the seed, not on the session's parallelism.
+    A line is drawn by a hash of its file's name, its place in the file and
+    the seed, so the sample doesn't depend on how the files are split.
     """
     from starwright.plans.silver import silver_sales_details
 
-    raw = Inputs(spark, source_dir).bronze("crm_sales_details")
-    return silver_sales_details(raw.sample(withReplacement=False, fraction=0.01, seed=42))
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(42)]
+    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/crm_sales_details.parquet")
+    return silver_sales_details(raw.where(F.pmod(F.xxhash64(*place), F.lit(100)) == 0))
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,7 +473,30 @@ def customer_segments_kmeans(fact: DataFrame, as_of: dt.date, k: int = 4) -> Dat
     return kmeans(points, features, k=k).select("customer_id", F.col("segment").cast("int").alias("segment"))
 
 
-def monthly_sales_forecast(flat: DataFrame, horizon_months: int = 3) -> DataFrame:
+def sales_by_customer_segment(fact: DataFrame, as_of: dt.date, k: int = 4) -> DataFrame:
+    """Sales totals per customer segment and month. A customer has one
+    segment for all months, that of :func:`customer_segments_kmeans`."""
+    segments = customer_segments_kmeans(fact, as_of, k)
+    rows = fact.where(F.col("customer_id").isNotNull() & F.col("sls_order_dt").isNotNull())
+    # First to one row per customer and month, so no segment is a hot key.
+    monthly = rows.groupBy("customer_id", month_start("sls_order_dt").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), SUM_LONG("sls_sales").alias("sales"), SUM_LONG("sls_quantity").alias("quantity")
+    )
+    return monthly.join(segments, "customer_id").groupBy("segment", "month").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("lines").alias("line_count"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+    )
+
+
+def run_sales_by_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per customer segment and month; run over the tables in ``source_dir``."""
+    inp = Inputs(spark, source_dir)
+    return sales_by_customer_segment(inp.gold("fact_sales"), inp.as_of)
+
+
+def monthly_sales_forecast(flat: DataFrame, horizon_months: int = 3, as_of: dt.date | None = None) -> DataFrame:
     """Forecast monthly sales per product category for the months after the
     last month with sales: a least-squares trend per category fitted on its
     monthly totals (months without sales count as 0 once the category has
@@ -481,6 +504,8 @@ def monthly_sales_forecast(flat: DataFrame, horizon_months: int = 3) -> DataFram
     from starwright.operators.forecast import linear_trend_forecast
 
     f = flat.where(F.col("sls_order_dt").isNotNull())
+    if as_of is not None:  # a mistyped future date must not move the forecast
+        f = f.where(F.col("sls_order_dt") <= F.lit(as_of))
     monthly = f.groupBy("category", month_start("sls_order_dt").alias("month")).agg(SUM_LONG("sls_sales").alias("sales"))
     bounds = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
     if bounds["first"] is None:
@@ -518,7 +543,8 @@ def run_customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast monthly sales per product category for the months after the last month with sales: a least-squares trend per category fitted on its monthly totals (months without sales count as 0 once the category has started selling). Columns: category, month, forecast_sales, history_months; run over the tables in ``source_dir``."""
-    return monthly_sales_forecast(Inputs(spark, source_dir).flat_sales())
+    inp = Inputs(spark, source_dir)
+    return monthly_sales_forecast(inp.flat_sales(), as_of=inp.as_of)
 
 
 def customer_segment_profile(fact: DataFrame, as_of: dt.date, k: int = 4) -> DataFrame:

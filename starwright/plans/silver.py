@@ -8,6 +8,7 @@ that keep their bronze row counts.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,16 @@ from starwright.functions.parse import parse_int_text, parse_sales_date
 from starwright.functions.text import strip_spaces
 from starwright.operators.dedup import latest_with_ties
 
-# The as-of date the registered jobs use for age screening and recency
-# unless the session sets ``spark.starwright.as_of`` (yyyy-MM-dd).
-DEFAULT_AS_OF = dt.date(2026, 1, 1)
-
+# Where the as-of date for age screening and recency is set (yyyy-MM-dd).
 AS_OF_CONF = "spark.starwright.as_of"
+AS_OF_VARIABLE = "STARWRIGHT_AS_OF"
 
 
 def session_as_of(spark) -> dt.date:
-    """The run's as-of date: the session setting, else :data:`DEFAULT_AS_OF`."""
-    value = spark.conf.get(AS_OF_CONF, None)
-    return dt.date.fromisoformat(value) if value else DEFAULT_AS_OF
+    """The run's as-of date: the session setting, else the environment
+    variable, else today."""
+    value = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+    return dt.date.fromisoformat(value) if value else dt.date.today()
 
 
 def clean_customer_columns(df: DataFrame) -> list:
@@ -112,7 +112,7 @@ def silver_sales_details(bronze: DataFrame) -> DataFrame:
     return bronze.select(*clean_sales_columns())
 
 
-def silver_cust_az12(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def silver_cust_az12(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     """ERP demographics: 'NAS' prefix removed, implausible birth dates
     screened out, gender normalised."""
     cid = F.col("cid")
@@ -137,7 +137,7 @@ def silver_px_cat_g1v2(bronze: DataFrame) -> DataFrame:
     return bronze.select(*[strip_spaces(c).alias(c) for c in ("id", "cat", "subcat", "maintenance")])
 
 
-def build_silver(bronze: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def build_silver(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
     """All six silver frames from the six bronze frames, by bronze name."""
     return {
         "crm_cust_info": silver_cust_info(bronze["crm_cust_info"]),

@@ -20,20 +20,6 @@ def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's parallelism if the input has
-    fewer partitions than that (planning only; no job is run to decide).
-
-    Used before CPU-heavy row parsing: a feed delivered as one large row
-    group would otherwise be parsed by a single task. On a cluster reading
-    many files the input already has enough splits and nothing is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_bronze_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All six bronze tables of ``source_dir`` by table name."""
     return {t: read_bronze(spark, source_dir, t) for t in BRONZE_TABLES}

@@ -1,15 +1,17 @@
 """Warehouse storage: where layers live and how tables are replaced safely.
 
 A :class:`Warehouse` is a root folder on a shared file system with one
-sub-folder per layer (``bronze``, ``silver``, ``gold``) and one Parquet table
-per folder below it. Each table keeps its rows under a hidden ``_load``
-partition. Stored tables are published in the session catalog as views
-``<layer>.<table>`` that leave the hidden columns out.
-
-Replacing a table is one dynamic-partition overwrite: tasks write to Spark's
-staging area and the partition is swapped in only when the whole job has
-succeeded, so bad input fails the job before the live rows are touched and
-a failed load leaves the previous contents readable.
+sub-folder per layer (``bronze``, ``silver``, ``gold``) and one folder per
+table below it. Every load writes a new Parquet folder there and never touches
+an earlier one. A table's current contents are what the newest commit names:
+commits are small numbered files, each listing for every table its folders,
+schema, row count and the key of the inputs it was built from. So a failed
+load changes nothing, several tables can switch at once, an empty table keeps
+its schema, and a result that is still being read stays readable when its job
+runs again. Folders that no recent commit names can be removed by the
+storage's retention rules.
+
+Stored tables are published in the session catalog as views ``<layer>.<table>``.
 """
 
 from __future__ import annotations
@@ -18,25 +20,26 @@ import datetime as dt
 import hashlib
 import json
 import os
+import re
+import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.starwright.warehouse.dir"
 
-# Hidden partition column of every stored table and its value for rows of
-# a full load. Readers never see it.
-HIDDEN_PARTITION = "_load"
-CURRENT = "current"
-
 # Version of the storage layout, part of every warehouse root.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
+
+_COMMITTING = threading.Lock()
 
-# (session, layer, table, location) registered by this process.
-_REGISTERED: set[tuple[int, str, str, str]] = set()
+# Where each published name pointed last: (session, name) -> folders.
+_PUBLISHED: dict[tuple[int, str], tuple[str, ...]] = {}
 
 
 def _join(root: str, *parts: str) -> str:
@@ -86,115 +89,104 @@ class Warehouse:
         """Folder for job state: ledgers, audits and streaming checkpoints."""
         return _join(self.root, "_state", *parts)
 
-    # -- reading -----------------------------------------------------------
+    # -- current contents ------------------------------------------------------
+    def tables(self) -> dict[str, dict]:
+        """The newest commit: ``<layer>.<table>`` -> folders, schema, rows, key."""
+        return self._newest_commit()[1]
+
+    def _newest_commit(self) -> tuple[int, dict[str, dict]]:
+        numbers = sorted((int(n.split(".")[0]) for n in self.list_names(self.state_path("commits"))), reverse=True)
+        for number in numbers:
+            # Another writer may just be filling the newest file.
+            for _ in range(20):
+                text = self.read_text(self.state_path("commits", f"{number:012d}.json"))
+                if text and text.endswith("\n"):
+                    return numbers[0], json.loads(text)
+                time.sleep(0.1)
+        return 0, {}
+
+    def commit(self, changes: dict[str, dict]) -> None:
+        """Switch the tables in ``changes`` to their new contents, all at once.
+
+        Creating the next numbered file decides between writers. Threads of
+        one process take turns, as local file systems don't.
+        """
+        with _COMMITTING:
+            while True:
+                number, tables = self._newest_commit()
+                path = self.state_path("commits", f"{number + 1:012d}.json")
+                if self.write_text(path, json.dumps(tables | changes) + "\n"):
+                    break
+        for name in changes:
+            self.publish(*name.split(".", 1))
+
+    def key(self, layer: str, table: str) -> str | None:
+        """What the stored table was built from; None if it isn't stored."""
+        return self.tables().get(f"{layer}.{table}", {}).get("key")
+
     def exists(self, layer: str, table: str) -> bool:
         """True when a table has been stored completely at least once."""
-        live = self.path(layer, table)
-        return self._exists(_join(live, "_SUCCESS")) or any("=" in n for n in self.list_names(live))
-
-    def has_folder(self, layer: str, table: str) -> bool:
-        """True when the table folder exists (tables written partition by
-        partition carry no commit marker at their root)."""
-        return self._exists(self.path(layer, table))
+        return f"{layer}.{table}" in self.tables()
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """A stored table without its hidden load partition column."""
-        return self.read_raw(layer, table).drop(HIDDEN_PARTITION)
-
-    def read_raw(self, layer: str, table: str) -> DataFrame:
-        """A stored table including its hidden load partition column."""
-        return self.spark.read.parquet(self.path(layer, table))
+        """The current rows of a stored table."""
+        entry = self.tables()[f"{layer}.{table}"]
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        return self.spark.read.schema(schema).parquet(*[_join(self.root, f) for f in entry["folders"]])
 
     # -- writing -----------------------------------------------------------
-    def replace(
-        self,
-        df: DataFrame,
-        layer: str,
-        table: str,
-        partition_by: str | None = None,
-        partition_value: str = CURRENT,
-    ) -> int:
-        """Replace all rows and the schema of ``layer.table`` with ``df``;
-        returns the number of rows written.
-
-        Rows are stored under one partition of a hidden load column
-        (``partition_by`` when ``df`` already carries it with the single
-        value ``partition_value``, else ``_load=current``) and written with
-        dynamic partition overwrite: tasks write to a staging area and the
-        old partition is swapped for the new one only when the whole job
-        has succeeded. So a failed load leaves the previous rows readable,
-        with a single write of the data. If the table holds other load
-        partitions (appended drops) they are removed too: the rows are then
-        staged in a folder of this run and copied over the whole table.
-        """
-        live = self.path(layer, table)
-        column = partition_by or HIDDEN_PARTITION
+    def write(self, df: DataFrame, layer: str, table: str, key: str = "") -> dict[str, dict]:
+        """Write ``df`` as the next contents of a table without switching to
+        them; returns the change for :meth:`commit`."""
+        folder = _join(layer, table, f"{self.run_id}-{uuid.uuid4().hex[:8]}")
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition_by is None:
-            counted = counted.withColumn(HIDDEN_PARTITION, F.lit(CURRENT))
-        others = [n for n in self.list_names(live) if "=" in n and n != f"{column}={partition_value}"]
-        if not others:
-            (
-                counted.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .parquet(live)
-            )
-        else:
-            staging = _join(self.root, "_staging", f"{layer}.{table}.{self.run_id}")
-            counted.write.mode("overwrite").partitionBy(column).parquet(staging)
-            try:
-                (
-                    self.spark.read.parquet(staging)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "static")
-                    .partitionBy(column)
-                    .parquet(live)
-                )
-            finally:
-                self._delete_own(staging)
-        self.publish(layer, table, df.columns)
-        return int(obs.get["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(self.root, folder))
+        entry = {"folders": [folder], "schema": df.schema.json(), "rows": int(obs.get["rows"]), "key": key}
+        return {f"{layer}.{table}": entry}
+
+    def added(self, df: DataFrame, layer: str, table: str) -> dict[str, dict]:
+        """Write ``df`` as more rows of a stored table; returns the change."""
+        (name, more), now = next(iter(self.write(df, layer, table).items())), self.tables()[f"{layer}.{table}"]
+        return {name: now | {"folders": now["folders"] + more["folders"], "rows": now["rows"] + more["rows"]}}
+
+    def replace(self, df: DataFrame, layer: str, table: str, key: str = "") -> int:
+        """Replace all rows and the schema of ``layer.table`` with ``df``;
+        returns the number of rows written."""
+        change = self.write(df, layer, table, key)
+        self.commit(change)
+        return change[f"{layer}.{table}"]["rows"]
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> None:
         """Overwrite only the partitions of ``partition_col`` present in
-        ``df`` (an idempotent append keyed by the partition value)."""
+        ``df`` (an idempotent append keyed by the partition value, for
+        streams; such tables are read with :meth:`read_partitions`)."""
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(self.path(layer, table))
         )
-        self.publish(layer, table, df.columns)
 
-    def publish(self, layer: str, table: str, columns: list[str] | None = None) -> None:
-        """Make ``layer.table`` readable by name in the session catalog.
-
-        The name is a view over the table's folder that leaves out the
-        hidden bookkeeping columns (names starting with '_'), so readers
-        always see the current files and the table's own columns.
-        """
-        if not self.register:
-            return
-        location = self.path(layer, table)
-        visible = [c for c in (columns or self.spark.read.parquet(location).columns) if not c.startswith("_")]
-        columns = ", ".join(f"`{c}`" for c in visible)
-        try:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT {columns} FROM parquet.`{location}`"
-            )
-            _REGISTERED.add((id(self.spark), layer, table, location))
-        except Exception:
-            # A catalog without persistent views still gets a session view.
-            self.spark.read.parquet(location).select(*visible).createOrReplaceTempView(f"{layer}_{table}")
-
-    def publish_if_missing(self, layer: str, table: str) -> None:
-        """Register ``layer.table`` unless this process already did."""
-        if not self.register or (id(self.spark), layer, table, self.path(layer, table)) in _REGISTERED:
+    def read_partitions(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
+        """A table written partition by partition; ``schema`` leaves the
+        partition column out. Empty if nothing was written yet."""
+        if not self._exists(self.path(layer, table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(layer, table))
+
+    def publish(self, layer: str, table: str) -> None:
+        """Make ``layer.table`` readable by name in the session catalog, as a
+        view over its current contents. Fails if the catalog refuses."""
+        entry = self.tables()[f"{layer}.{table}"]
+        folders = tuple(_join(self.root, f) for f in entry["folders"])
+        name = f"{layer}.{table}"
+        if not self.register or _PUBLISHED.get((id(self.spark), name)) == folders:
             return
-        self.publish(layer, table)
+        columns = ", ".join(f"`{f['name']}`" for f in json.loads(entry["schema"])["fields"])
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{f}`" for f in folders)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {rows}")
+        _PUBLISHED[id(self.spark), name] = folders
 
     # -- audit -------------------------------------------------------------
     def record_load(self, table: str, layer: str, row_count: int, started: float) -> None:
@@ -229,17 +221,23 @@ class Warehouse:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small text file; an existing file is left as it is
-        (state files are only ever added, never rewritten)."""
+    def write_text(self, path: str, text: str) -> bool:
+        """Create a small text file; False if it exists, which leaves it as
+        it is (state files are only ever added, never rewritten)."""
         p, fs = self._fs(path)
         if fs.exists(p):
-            return
-        out = fs.create(p, False)
+            return False
+        try:
+            out = fs.create(p, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in str(error.java_exception.getClass().getName()):
+                return False
+            raise
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        return True
 
     def read_text(self, path: str) -> str | None:
         """Contents of a small text file, None if it does not exist."""
@@ -252,23 +250,21 @@ class Warehouse:
         finally:
             stream.close()
 
-    def add_event(self, kind: str, table: str) -> None:
-        """Record that ``kind`` happened to ``table`` now (a new marker
-        file per event; the newest one tells the current state)."""
-        self.write_text(self.state_path(kind, table, f"{time.time_ns():020d}-{self.run_id}"), self.run_id)
-
-    def latest_event(self, kind: str, table: str) -> str | None:
-        """Name of the newest ``kind`` marker of ``table`` (sortable by time)."""
-        names = self.list_names(self.state_path(kind, table))
-        return max(names) if names else None
+    def listing(self, folder: str) -> str:
+        """Path, size and modification time of every entry directly inside
+        ``folder``, or of ``folder`` itself if it is a file, as one text that
+        the file system's side puts together (empty if missing)."""
+        p, fs = self._fs(folder)
+        if not fs.exists(p):
+            return ""
+        entries = self.spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p))
+        return re.sub(r"access_time=\d+;", "", entries)
 
     def list_names(self, folder: str) -> list[str]:
         """Names of the entries directly inside ``folder`` (empty if
         missing), without hidden checksum files."""
-        p, fs = self._fs(folder)
-        if not fs.exists(p):
-            return []
-        return [n for n in (st.getPath().getName() for st in fs.listStatus(p)) if not n.startswith(".")]
+        paths = re.findall(r"\{path=(.*?); isDirectory=", self.listing(folder))
+        return [n for n in (p.rstrip("/").rsplit("/", 1)[-1] for p in paths) if not n.startswith(".")]
 
     def _delete_own(self, path: str) -> None:
         """Remove a folder this object created during the current run."""

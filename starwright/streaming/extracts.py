@@ -52,31 +52,17 @@ def ingest_stream(lines: DataFrame, wh: Warehouse, checkpoint: str, available_no
 
 def file_counts(wh: Warehouse) -> DataFrame:
     """Per extract file: lines loaded into bronze and lines quarantined."""
-    loaded = None
-    for spec in FEEDS:
-        if not wh.has_folder(LAYER, spec.table):
-            continue
-        part = wh.read(LAYER, spec.table).select("file_name")
-        loaded = part if loaded is None else loaded.unionByName(part)
-    if not wh.has_folder(LAYER, FILES):
-        return wh.spark.createDataFrame([], "file_name string, rows_loaded bigint, rows_rejected bigint")
-    files = wh.read(LAYER, FILES).select("file_name").distinct()
-    out = files
-    if loaded is not None:
-        out = out.join(loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")), "file_name", "left")
-    else:
-        out = out.withColumn("rows_loaded", F.lit(None).cast("long"))
-    if wh.has_folder(LAYER, QUARANTINE):
-        rej = wh.read(LAYER, QUARANTINE).where(F.col("line_no") != 1).groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("rows_rejected")
-        )
-        out = out.join(rej, "file_name", "left")
-    else:
-        out = out.withColumn("rows_rejected", F.lit(None).cast("long"))
-    return out.select(
-        "file_name",
-        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
+    # Of a feed that no file has brought yet there are no rows.
+    name = "file_name string"
+    loaded = wh.read_partitions(LAYER, FEEDS[0].table, name)
+    for spec in FEEDS[1:]:
+        loaded = loaded.unionByName(wh.read_partitions(LAYER, spec.table, name), allowMissingColumns=True)
+    refused = wh.read_partitions(LAYER, QUARANTINE, "file_name string, line_no long").where(F.col("line_no") != 1)
+    files = wh.read_partitions(LAYER, FILES, name).select("file_name").distinct()
+    return (
+        files.join(loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")), "file_name", "left")
+        .join(refused.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_rejected")), "file_name", "left")
+        .select("file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_loaded", "rows_rejected")])
     )
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+# The expected SQL states ages and recency as of this day.
+os.environ["STARWRIGHT_AS_OF"] = "2026-01-01"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -8,10 +8,11 @@ from compare import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starwright.functions import parse
 from starwright.operators import dedup, joins, keys, ranking
 from starwright.operators.forecast import linear_trend_forecast
 from starwright.operators.segment import kmeans
-from starwright.plans import ingest, reports
+from starwright.plans import checks, history, ingest, reports
 from starwright.plans.inputs import Inputs
 from starwright.sources import extracts
 
@@ -280,3 +281,68 @@ def test_numbering_splits_a_group_of_copies(spark):
     dim = spark.createDataFrame([(7, "seven"), (8, "eight")], "k int, label string")
     salted = joins.dimension_join(copies, dim, F.col("k"), F.col("k"), ["label"], broadcast=False, hot_share=0.1, salts=4)
     assert sorted((r.k, r.label) for r in salted.collect()) == sorted([(7, "seven")] * 200 + [(8, "eight")] * 10)
+
+
+def test_product_cost_history(spark):
+    # Made-up versions: a repeat, an unchanged cost and a start from 0.
+    rows = [
+        (1, "P", "2020-01-01", "2020-12-31", 0),
+        (2, "P", "2021-01-01", "2021-12-31", 5),
+        (2, "P", "2021-01-01", "2021-12-31", 5),
+        (3, "P", "2022-01-01", None, 5),
+        (4, "P", "2023-01-01", None, 4),
+        (5, "Q", "2020-01-01", None, 9),
+        (6, None, "2020-01-01", None, 1),
+        (7, "", "2021-01-01", None, 2),
+    ]
+    products = spark.createDataFrame(rows, "prd_id int, prd_key string, start string, end string, prd_cost int").selectExpr(
+        "prd_id", "prd_key", "date(start) prd_start_dt", "date(end) prd_end_dt", "prd_cost"
+    )
+    got = history.product_cost_history(products).orderBy("prd_id").collect()
+    assert [(r.product_number, r.prd_id, r.previous_cost, r.cost_change, r.change_ratio) for r in got] == [
+        ("P", 2, 0, 5, None),
+        ("P", 4, 5, -1, -0.2),
+    ]
+
+
+def test_segment_sales_add_up(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    fact = inp.gold("fact_sales").where("customer_id IS NOT NULL AND sls_order_dt IS NOT NULL")
+    total = lambda df: {
+        r[0]: tuple(r[1:]) for r in df.groupBy("month").agg(F.sum("line_count"), F.sum("total_sales"), F.sum("customer_count")).collect()
+    }
+    months = fact.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
+        F.count("*").alias("line_count"), F.sum("sls_sales").alias("total_sales"), F.countDistinct("customer_id").alias("customer_count")
+    )
+    assert total(reports.sales_by_customer_segment(fact, inp.as_of)) == total(months)
+
+
+def test_numbers_and_dates_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12\n", "2024-01-02\n", "2024011\n")], "n string, d string, s string")
+    got = df.select(parse.parse_extract_int("n"), parse.parse_extract_date("d"), parse.parse_sales_date("s")).first()
+    assert tuple(got) == (None, None, None)
+
+
+def test_orphan_locations_without_customers_leave_nulls_out(spark):
+    locations = spark.createDataFrame([("CK-1",), (None,)], "cid string")
+    none = spark.createDataFrame([], "cst_key string")
+    assert [r[0] for r in checks.orphan_location_keys(locations, none).collect()] == ["CK1"]
+
+
+def test_a_future_order_does_not_move_the_forecast(spark):
+    flat = [("A", dt.date(2025, m, 1), 10) for m in range(1, 13)] + [("A", dt.date(2099, 1, 1), 1)]
+    df = spark.createDataFrame(flat, "category string, sls_order_dt date, sls_sales int")
+    got = reports.monthly_sales_forecast(df, as_of=dt.date(2026, 1, 1)).orderBy("month").collect()
+    assert [(str(r.month), round(r.forecast_sales)) for r in got] == [("2026-01-01", 10), ("2026-02-01", 10), ("2026-03-01", 10)]
+
+
+def test_kmeans_runs_until_it_is_stable(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.random(), rng.random(), rng.random()) for i in range(3000)]
+    names = ["x", "y", "z"]
+    got = kmeans(spark.createDataFrame(rows, "id int, x double, y double, z double").persist(), names, fit_iterations=2).collect()
+    members = {k: [[r[n] for n in names] for r in got if r.segment == k] for k in range(4)}
+    centres = {k: [sum(v) / len(v) for v in zip(*points)] for k, points in members.items()}
+    distance = lambda p, c: sum((a - b) ** 2 for a, b in zip(p, c))
+    for k, points in members.items():
+        assert all(distance(p, centres[k]) <= min(distance(p, c) for c in centres.values()) + 1e-6 for p in points)

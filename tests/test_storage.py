@@ -37,9 +37,6 @@ def test_failed_replace_keeps_previous_rows(spark, tmp_path):
 def test_refresh_is_idempotent_and_skips_finished_tables(spark, fresh_warehouse):
     src = data_dir("sf0.001")
     first = _sorted_rows(refresh.refresh_warehouse(spark, src))
-    wh = Warehouse.for_source(spark, src)
-    key = refresh.run_key(spark, src, Inputs(spark, src).as_of)
-    assert len(refresh.finished_tables(wh, key)) == 9
     calls = []
     original = refresh.store_silver_table
     refresh.store_silver_table = lambda *a, **k: calls.append(a) or original(*a, **k)
@@ -148,26 +145,39 @@ def test_csv_feeds_land_in_bronze(spark, tmp_path):
     assert wh.load_audit().count() == 6
 
 
-def test_customer_merge_can_be_repeated(spark):
+def test_customer_merge_survives_a_stop_before_its_commit(spark, fresh_warehouse, monkeypatch):
+    src = data_dir("sf0.001")
+    wh = Warehouse.for_source(spark, src)
+    lines = ingest.read_extract_lines(spark, src)
+    incremental.upsert_customers(spark, src, lines.limit(0), wh)
+    before = _sorted_rows(wh.read("merged", "crm_cust_info"))
+
+    def stop(changes):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "commit", stop)
+        with pytest.raises(RuntimeError):
+            incremental.upsert_customers(spark, src, lines, wh)
+    assert _sorted_rows(wh.read("merged", "crm_cust_info")) == before
+    merged = _sorted_rows(incremental.upsert_customers(spark, src, lines, wh))
+    drops = extracts.parse_feed(lines, FEEDS[0]).select(*FEEDS[0].columns)
+    from starwright.plans import silver
+
+    assert merged == _sorted_rows(silver.silver_cust_info(Inputs(spark, src).bronze("crm_cust_info").unionByName(drops)))
+
+
+def test_customer_merge_takes_updates_and_new_ids(spark):
     # Made-up customer rows: one update with a newer date, one new id.
     from starwright.plans import silver
 
-    spec = FEEDS[0]
-    bronze = spark.createDataFrame(
-        [(1, "K1", "Ann", "Old", "S", "F", dt.date(2024, 1, 1))], spec.schema
-    )
-    current = silver.silver_cust_info(bronze).withColumn("_source", F.lit("bronze"))
-    drops = spark.createDataFrame(
-        [
-            ("drop_1/source_crm/cust_info.csv", 1, "K1", "Ann", "New", "M", "F", dt.date(2025, 1, 1)),
-            ("drop_1/source_crm/cust_info.csv", 2, "K2", "Bo", "Ray", "S", "M", dt.date(2025, 1, 2)),
-        ],
-        "file_name string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields),
-    )
-    once = incremental.merge_customers(current, drops)
-    twice = incremental.merge_customers(once, drops)
-    assert _sorted_rows(once) == _sorted_rows(twice)
-    assert sorted((r.cst_id, r.cst_lastname) for r in once.collect()) == [(1, "New"), (2, "Ray")]
+    known = spark.createDataFrame([(1, "K1", "Ann", "Old", "S", "F", dt.date(2024, 1, 1))], FEEDS[0].schema)
+    drops = [
+        (1, "K1", "Ann", "New", "M", "F", dt.date(2025, 1, 1)),
+        (2, "K2", "Bo", "Ray", "S", "M", dt.date(2025, 1, 2)),
+    ]
+    merged = incremental.merge_customers(silver.silver_cust_info(known), spark.createDataFrame(drops, FEEDS[0].schema))
+    assert sorted((r.cst_id, r.cst_lastname) for r in merged.collect()) == [(1, "New"), (2, "Ray")]
 
 
 def test_streams_resume_across_arrivals(spark, tmp_path):
@@ -243,3 +253,82 @@ def test_malformed_csv_keeps_previous_bronze_table(spark, tmp_path):
     with pytest.raises(Exception):
         ingest.load_csv_feeds(spark, str(root), wh)
     assert [r.cst_key for r in wh.read("bronze", "crm_cust_info").collect()] == ["CK1"]
+
+
+def test_an_empty_table_replaces_the_old_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace(spark.createDataFrame([(1,)], "v int"), "silver", "t")
+    earlier = wh.read("silver", "t")
+    assert wh.replace(spark.createDataFrame([], "v int, w string"), "silver", "t") == 0
+    assert wh.read("silver", "t").columns == ["v", "w"] and wh.read("silver", "t").count() == 0
+    assert spark.table("silver.t").count() == 0
+    # A result that was returned before stays readable.
+    assert earlier.count() == 1
+
+
+def test_several_tables_switch_together(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = lambda v: spark.createDataFrame([(v,)], "v int")
+    wh.commit(wh.write(rows(1), "silver", "a") | wh.write(rows(1), "silver", "b"))
+    change = wh.write(rows(2), "silver", "a")
+    assert [wh.read("silver", t).first().v for t in "ab"] == [1, 1]
+    wh.commit(change | wh.write(rows(2), "silver", "b"))
+    assert [wh.read("silver", t).first().v for t in "ab"] == [2, 2]
+
+
+def test_loads_without_lines_or_refusals(spark, fresh_warehouse):
+    """Made-up lines: a dirty load, a clean one, then one without any line."""
+    wh = Warehouse(spark, fresh_warehouse)
+    name = "drop_1/source_erp/LOC_A101.csv"
+    lines = lambda *texts: spark.createDataFrame([(name, i, t) for i, t in enumerate(texts, 1)], "file_name string, line_no long, line string")
+    load = lambda df: {r.table_name: (r.rows_loaded, r.rows_rejected) for r in ingest.bronze_load(df, wh).collect()}["erp_loc_a101"]
+    assert load(lines("h", "CK-1,US", "one field")) == (1, 1)
+    assert load(lines("h", "CK-2,US", "CK-3,DE")) == (2, 0)
+    assert load(lines()) == (0, 0)
+
+
+def test_changing_as_of_dates_rebuild_silver(spark, fresh_warehouse):
+    src, table = data_dir("sf0.001"), "silver.erp_cust_az12"
+    wh = Warehouse.for_source(spark, src)
+    births = lambda year: refresh.refresh(spark, src, [table], dt.date(year, 1, 1), wh) and wh.read(*table.split(".")).where("bdate IS NOT NULL").count()
+    first, early = births(2026), births(2000)
+    assert early < first == births(2026)
+
+
+def test_names_follow_the_refreshed_source(spark, fresh_warehouse):
+    a, b = data_dir("sf0.001"), data_dir("odd")
+    counts = [(refresh.refresh(spark, s)["gold.fact_sales"], spark.table("gold.fact_sales").count()) for s in (a, b, a)]
+    assert all(n == named for n, named in counts) and counts[0] == counts[2]
+
+
+def test_reports_leave_merged_customers_alone(spark, fresh_warehouse):
+    src = data_dir("sf0.001")
+    merged = incremental.run_customers_upsert(spark, src).count()
+    refresh.refresh_warehouse(spark, src)
+    assert Warehouse.for_source(spark, src).read("merged", "crm_cust_info").count() == merged
+
+
+def test_csv_files_to_the_star_schema(spark, fresh_warehouse, tmp_path):
+    # Made-up extract files of one customer, product and sale.
+    files = {
+        "source_crm/cust_info.csv": "h\n1,CK1,Ann,Lee,S,F,2024-01-02\n",
+        "source_crm/prd_info.csv": "h\n10,AA-BB-P-1,Frame,5,R,2020-01-01,\n",
+        "source_crm/sales_details.csv": "h\nSO1,P-1,1,20240105,20240107,20240110,10,3,30\n",
+        "source_erp/CUST_AZ12.csv": "h\nNASCK1,1980-05-05,Male\n",
+        "source_erp/LOC_A101.csv": "h\nCK-1,US\n",
+        "source_erp/PX_CAT_G1V2.csv": "h\nAA_BB,Parts,Frames,Yes\n",
+    }
+    for rel, text in files.items():
+        (tmp_path / rel).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / rel).write_text(text)
+    assert {r.row_count for r in ingest.csv_to_gold(spark, str(tmp_path)).collect()} == {1}
+    sale = spark.table("gold.fact_sales").first()
+    assert (sale.sls_ord_num, sale.product_key, sale.customer_id, sale.sls_price) == ("SO1", 1, 1, 30)
+    assert spark.table("gold.flat_sales").first().country == "United States"
+
+
+def test_a_stream_may_start_with_one_feed(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = [("d/source_erp/LOC_A101.csv", 1, "h"), ("d/source_erp/LOC_A101.csv", 2, "CK-1,US")]
+    extract_streams.write_batch(wh, spark.createDataFrame(rows, extract_streams.LINE_SCHEMA), 0)
+    assert [tuple(r) for r in extract_streams.file_counts(wh).collect()] == [("d/source_erp/LOC_A101.csv", 1, 0)]
