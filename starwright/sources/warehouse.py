@@ -38,6 +38,9 @@ LAYOUT_VERSION = 3
 
 _COMMITTING = threading.Lock()
 
+# The newest commit that this process has seen of each warehouse.
+_SEEN: dict[str, tuple[int, dict[str, dict]]] = {}
+
 # Where each published name pointed last: (session, name) -> folders.
 _PUBLISHED: dict[tuple[int, str], tuple[str, ...]] = {}
 
@@ -95,15 +98,29 @@ class Warehouse:
         return self._newest_commit()[1]
 
     def _newest_commit(self) -> tuple[int, dict[str, dict]]:
-        numbers = sorted((int(n.split(".")[0]) for n in self.list_names(self.state_path("commits"))), reverse=True)
-        for number in numbers:
+        """Number and contents of the newest commit. Commits never change, so
+        only those after the last one this process saw are looked for."""
+        number, tables = _SEEN.get(self.root, (0, {}))
+        newest = number
+        if not newest or not self._exists(self._commit_path(newest)):
+            number, tables = 0, {}
+            newest = max((int(n.split(".")[0]) for n in self.list_names(self.state_path("commits"))), default=0)
+        while self._exists(self._commit_path(newest + 1)):
+            newest += 1
+        for at in range(newest, number, -1):
             # Another writer may just be filling the newest file.
             for _ in range(20):
-                text = self.read_text(self.state_path("commits", f"{number:012d}.json"))
+                text = self.read_text(self._commit_path(at))
                 if text and text.endswith("\n"):
-                    return numbers[0], json.loads(text)
+                    tables = json.loads(text)
+                    if at == newest:
+                        _SEEN[self.root] = newest, tables
+                    return newest, tables
                 time.sleep(0.1)
-        return 0, {}
+        return newest, tables
+
+    def _commit_path(self, number: int) -> str:
+        return self.state_path("commits", f"{number:012d}.json")
 
     def commit(self, changes: dict[str, dict]) -> None:
         """Switch the tables in ``changes`` to their new contents, all at once.
@@ -114,8 +131,7 @@ class Warehouse:
         with _COMMITTING:
             while True:
                 number, tables = self._newest_commit()
-                path = self.state_path("commits", f"{number + 1:012d}.json")
-                if self.write_text(path, json.dumps(tables | changes) + "\n"):
+                if self.write_text(self._commit_path(number + 1), json.dumps(tables | changes) + "\n"):
                     break
         for name in changes:
             self.publish(*name.split(".", 1))
