@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Rows that Python workers get at once, at most. Texts can be long.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 2_000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of an input folder."""
+    """The Parquet table ``name`` of an input folder.
+
+    Jobs start here, so this also lowers the session's Arrow batches to
+    ``BATCH_ROWS`` if they are larger or unlimited.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
