@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starwright.plans import checks, history, incremental, ingest, refresh, reports
+from starwright.plans import checks, history, incremental, ingest, refresh, reports, surrogates
 from starwright.streaming import extracts as extract_streams
 from starwright.streaming import sales as sales_streams
 
@@ -31,6 +31,7 @@ def _collect() -> dict:
         "ingest_cust_az12_extract": ingest.ingest_cust_az12,
         "ingest_loc_a101_extract": ingest.ingest_loc_a101,
         "ingest_px_cat_extract": ingest.ingest_px_cat_g1v2,
+        "lasting_surrogate_keys": surrogates.run_lasting_surrogate_keys,
         "customers_upsert": incremental.run_customers_upsert,
         "sales_drop_append": incremental.run_sales_drop_append,
         "sales_stream_to_silver": sales_streams.run_sales_stream_to_silver,

@@ -10,7 +10,7 @@ import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
-from starwright.plans import incremental, ingest, refresh
+from starwright.plans import incremental, ingest, refresh, surrogates
 from starwright.plans.inputs import Inputs
 from starwright.sources import extracts
 from starwright.sources.feeds import FEEDS
@@ -332,3 +332,33 @@ def test_a_stream_may_start_with_one_feed(spark, tmp_path):
     rows = [("d/source_erp/LOC_A101.csv", 1, "h"), ("d/source_erp/LOC_A101.csv", 2, "CK-1,US")]
     extract_streams.write_batch(wh, spark.createDataFrame(rows, extract_streams.LINE_SCHEMA), 0)
     assert [tuple(r) for r in extract_streams.file_counts(wh).collect()] == [("d/source_erp/LOC_A101.csv", 1, 0)]
+
+
+def test_surrogate_keys_last(spark, tmp_path):
+    # Made-up ids by first delivery; a later run brings one new and one earlier id.
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    ids = lambda *rows: spark.createDataFrame(rows, "entity string, source_id int, delivery string")
+    keys = lambda df: {(r.entity, r.source_id): r.surrogate_key for r in surrogates.assign_keys(wh, df).collect()}
+    first = [("customer", 9, ""), ("customer", 3, "drop_2"), ("customer", 5, "drop_1"), ("product", 7, "")]
+    expected = {("customer", 9): 1, ("customer", 5): 2, ("customer", 3): 3, ("product", 7): 1}
+    assert keys(ids(*first)) == expected == keys(ids(*first))
+    assert keys(ids(*first, ("customer", 1, "drop_3"), ("product", 2, "drop_0"))) == expected | {("customer", 1): 4, ("product", 2): 2}
+
+
+def test_surrogate_keys_of_all_deliveries(spark, fresh_warehouse):
+    src = data_dir("odd")
+    got = sorted(map(tuple, surrogates.run_lasting_surrogate_keys(spark, src).collect()))
+    assert got == sorted(map(tuple, surrogates.run_lasting_surrogate_keys(spark, src).collect()))
+    lines, seen = ingest.read_extract_lines(spark, src), {}
+    for entity, table, column in (("customer", "crm_cust_info", "cst_id"), ("product", "crm_prd_info", "prd_id")):
+        spec = [f for f in FEEDS if f.table == table][0]
+        rows = [("", r) for r in Inputs(spark, src).bronze(table).collect()]
+        rows += [(r.file_name, r) for r in extracts.parse_feed(lines, spec).collect()]
+        for delivery, r in rows:
+            if r[column] is not None and (entity == "product" or (r.cst_create_date and r.cst_create_date >= dt.date(1753, 1, 1))):
+                seen[entity, r[column]] = min(delivery, seen.get((entity, r[column]), delivery))
+    expected = []
+    for entity in ("customer", "product"):
+        order = sorted((d, i) for (e, i), d in seen.items() if e == entity)
+        expected += [(entity, i, k) for k, (_, i) in enumerate(order, 1)]
+    assert got == sorted(expected)
