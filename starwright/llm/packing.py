@@ -127,16 +127,16 @@ def plan_sequences(histogram: dict[int, int], window: int = WINDOW, rounds: int
         # One table prices the best configuration around every length; all
         # that come close to the dearest are used in part, in whole sequences.
         around = prices + value[window - lengths[some]]
-        for first in np.argsort(-around, kind="stable"):
-            if around[first] < NEARLY * value[window]:
-                break
-            if not left[some[first]]:
+        indexes, sizes, next_in = some.tolist(), lengths[some].tolist(), choice.tolist()
+        near = np.flatnonzero(around >= NEARLY * value[window])
+        for first in near[np.argsort(-around[near], kind="stable")].tolist():
+            if not left[indexes[first]]:
                 continue
-            pattern, room = {int(some[first]): 1}, window - int(lengths[some[first]])
-            while choice[room] >= 0:
-                k = int(some[choice[room]])
-                pattern[k] = pattern.get(k, 0) + 1
-                room -= int(lengths[k])
+            pattern, room = {indexes[first]: 1}, window - sizes[first]
+            while next_in[room] >= 0:
+                k = next_in[room]
+                pattern[indexes[k]] = pattern.get(indexes[k], 0) + 1
+                room -= sizes[k]
             most = min(int(left[k]) // n for k, n in pattern.items())
             times = -(-most // 4)
             if times:
