@@ -8,9 +8,11 @@ three quarters of the union. The join runs in three steps:
    that share a key go to the cell of the smallest id among them. A pair at
    the similarity limit shares no key with a probability of
    ``(1 - 0.75 ** 2) ** 32``, under 1e-11, and closer pairs far less often.
-   A cell that would outgrow a task is cut into parts that all hold its
-   smallest text; a text's part follows from another min-hash, so that close
-   texts stay together.
+   A cell that would outgrow a task is first compared with its smallest text
+   alone, in as many parts as it needs. Only texts that this leaves without a
+   link ask further: for each of their keys, blocks of them meet blocks of all
+   texts with that key. So a large group of near copies is spread over tasks
+   of bounded size and no pair is missed.
 3. Each cell builds inverted lists from shingle to text and answers
    T-occurrence queries with DivideSkip: the longest lists are set aside, the
    short ones are heap-merged, and what occurs often enough in them is looked
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.components import connected_components
@@ -40,8 +42,8 @@ from starwright.llm.words import mix, shingle_sets
 BANDS = 32
 ROWS = 2
 
-# Shingles that one part of a cell may hold together (8 bytes each).
-CELL_SHINGLES = 2_000_000
+# Shingles of the texts that one task compares at once (8 bytes each).
+CELL_SHINGLES = 500_000
 
 _RANDOM = np.random.default_rng(7)
 _FLIP = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -145,9 +147,14 @@ class InvertedLists:
         return result
 
 
-def linked_groups(sets: list[np.ndarray]) -> list[int]:
+def alike(common: int, size: int, other: int) -> bool:
+    """Whether two sets with so many common shingles are at the limit."""
+    return 100 * common >= 75 * (size + other - common)
+
+
+def linked_groups(sets: list[np.ndarray], asking: list[bool]) -> list[int]:
     """For each set the first set of its group, where groups are the
-    components of all pairs at the similarity limit."""
+    components of all pairs at the similarity limit that hold an asking set."""
     group = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -156,13 +163,13 @@ def linked_groups(sets: list[np.ndarray]) -> list[int]:
             i = group[i]
         return i
 
-    index = InvertedLists(sets)
-    for i in range(len(sets)):
+    index, all_ask = InvertedLists(sets), all(asking)
+    for i in np.flatnonzero(asking).tolist():
         # Links of texts in the first group are found by the other texts.
-        if i and find(i) == 0:
+        if i and all_ask and find(i) == 0:
             continue
         for other, common in index.search(i, required_overlap(len(sets[i]))).items():
-            if 100 * common >= 75 * (len(sets[i]) + len(sets[other]) - common):
+            if alike(common, len(sets[i]), len(sets[other])):
                 a, b = sorted((find(i), find(other)))
                 group[b] = a
     return [find(i) for i in range(len(sets))]
@@ -170,26 +177,96 @@ def linked_groups(sets: list[np.ndarray]) -> list[int]:
 
 def _cell_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within cells; rows come sorted by cell and part."""
-    cell, ids, sets = None, [], []
+    cell, ids, sets, asking = None, [], [], []
 
     def links() -> pa.RecordBatch:
-        out = [(ids[i], ids[g]) for i, g in enumerate(linked_groups(sets)) if i != g] if len(ids) > 1 else []
+        out = [(ids[i], ids[g]) for i, g in enumerate(linked_groups(sets, asking)) if i != g] if len(ids) > 1 else []
         return pa.RecordBatch.from_arrays(
             [pa.array([a for a, _ in out], pa.int64()), pa.array([b for _, b in out], pa.int64())], names=["u", "v"]
         )
 
     for batch in batches:
         keys = list(zip(batch.column("cell").to_pylist(), batch.column("part").to_pylist()))
-        docs = batch.column("doc_id").to_pylist()
+        docs, asks = batch.column("doc_id").to_pylist(), batch.column("asks").to_pylist()
         for i, found in shingle_sets(batch.column("text")):
             if keys[i] != cell:
                 yield links()
-                cell, ids, sets = keys[i], [], []
+                cell, ids, sets, asking = keys[i], [], [], []
             ids.append(docs[i])
             sets.append(found)
+            asking.append(asks[i])
     yield links()
 
 
+def _links_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each text links to the smallest id of its cell, which comes
+    first in every part of the cell."""
+    cell, first = None, []
+    for batch in batches:
+        keys = list(zip(batch.column("cell").to_pylist(), batch.column("part").to_pylist()))
+        docs, linked = batch.column("doc_id").to_pylist(), []
+        for i, found in shingle_sets(batch.column("text")):
+            if keys[i] != cell:
+                cell, first = keys[i], []
+            if docs[i] == cell[0]:
+                first.append(found)
+            common = [(len(np.intersect1d(found, s, assume_unique=True)), len(s)) for s in first]
+            linked.append(docs[i] == cell[0] or any(alike(n, len(found), size) for n, size in common))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("cell"), batch.column("doc_id"), pa.array(linked, pa.bool_())], names=["cell", "doc_id", "linked"]
+        )
+
+
+def _share(of: str, parts: str) -> Column:
+    """The part that a text falls into."""
+    return F.pmod(F.xxhash64(of), F.col(parts)).cast("int")
+
+
+def _every(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _tasks_of(shingles: Column) -> Column:
+    return F.ceil(shingles / F.lit(CELL_SHINGLES)).cast("int")
+
+
+def _by_cell(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The texts of each part of a cell together, by id."""
+    joined = texts.join(placed, "doc_id").repartition("cell", "part")
+    return joined.sortWithinPartitions("cell", "part", "doc_id").select("cell", "part", "text", *placed.drop("cell", "part").columns)
+
+
+def _cut_cells(texts: DataFrame, members: DataFrame, cut: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the cells in ``cut`` (``cell``, ``parts``) with their smallest text.
+
+    ``members`` has a row for each ``key``, ``cell`` and ``doc_id``. Returns the
+    links found, and where the texts without one meet all others: ``cell``
+    (a key), ``part``, ``doc_id`` and ``asks``.
+    """
+    inside = members.join(cut, "cell")
+    smallest = F.col("cell") == F.col("doc_id")
+    spread = inside.select("cell", "doc_id", "parts").distinct().select(
+        "cell", "doc_id", F.explode(F.when(smallest, _every("parts")).otherwise(F.array(_share("doc_id", "parts")))).alias("part")
+    )
+    compared = stored(_by_cell(texts, spread).mapInArrow(_links_to_smallest, "cell long, doc_id long, linked boolean"))
+    links = compared.where("linked AND doc_id != cell").select(F.col("doc_id").alias("u"), F.col("cell").alias("v"))
+
+    alone = compared.where("NOT linked").select("cell", "doc_id", F.lit(True).alias("asks")).distinct()
+    meeting = stored(inside.drop("parts").join(alone, ["cell", "doc_id"], "left"))
+    blocks = stored(
+        meeting.groupBy("key")
+        .agg(_tasks_of(F.sum("n_shingles")).alias("rows"), _tasks_of(F.sum(F.when(F.col("asks"), F.col("n_shingles")))).alias("columns"))
+        .where("columns > 0")
+    )
+    grid = meeting.join(blocks, "key")
+    held = grid.withColumn("row", _share("doc_id", "rows")).withColumn("column", F.explode(_every("columns")))
+    asked = grid.where("asks").withColumn("column", _share("doc_id", "columns")).withColumn("row", F.explode(_every("rows")))
+    part = (F.col("row") * F.col("columns") + F.col("column")).alias("part")
+    return links, held.select("doc_id", F.col("key").alias("cell"), part, F.lit(False).alias("asks")).unionByName(
+        asked.select("doc_id", F.col("key").alias("cell"), part, "asks")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group the texts of ``docs`` whose shingle sets are alike.
 
@@ -205,35 +282,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Cells: all representatives that share a key, under their smallest id.
     distinct = linkable.join(equal.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keyed = distinct.select("doc_id", F.explode("keys").alias("key"))
+    keyed = distinct.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = stored(
         keyed.groupBy("key")
         .agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
         .where("cell != last")
         .select("key", "cell")
     )
-    members = keyed.join(shared, "key").select("cell", "doc_id").distinct()
-    members = stored(members.join(distinct.select("doc_id", "n_shingles", "keys").dropDuplicates(["doc_id"]), "doc_id"))
-    parts = members.groupBy("cell").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(CELL_SHINGLES)).cast("int").alias("parts")
-    )
-    slot = F.element_at("keys", (F.pmod(F.xxhash64("cell"), F.lit(BANDS)) + 1).cast("int"))
-    placed = members.join(parts, "cell").select(
-        "doc_id",
-        "cell",
-        F.explode(
-            F.when(F.col("cell") == F.col("doc_id"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-                F.array(F.pmod(slot, F.col("parts")).cast("int"))
-            )
-        ).alias("part"),
-    )
-    cells = (
-        texts.join(placed, "doc_id")
-        .repartition("cell", "part")
-        .sortWithinPartitions("cell", "part", "doc_id")
-        .select("cell", "part", "doc_id", "text")
-    )
-    components = connected_components(cells.mapInArrow(_cell_links, "u long, v long"))
+    members = stored(keyed.join(shared, "key"))
+    sizes = members.select("cell", "doc_id", "n_shingles").distinct().groupBy("cell")
+    sizes = stored(sizes.agg(_tasks_of(F.sum("n_shingles")).alias("parts")))
+    whole = members.join(sizes.where("parts = 1"), "cell").select("doc_id", "cell").distinct()
+    placed = whole.select("doc_id", "cell", F.lit(-1).alias("part"), F.lit(True).alias("asks"))
+    cut = sizes.where("parts > 1")
+    if cut.isEmpty():
+        links = _by_cell(texts, placed).mapInArrow(_cell_links, "u long, v long")
+    else:
+        found, meeting = _cut_cells(texts, members, cut)
+        links = _by_cell(texts, placed.unionByName(meeting)).mapInArrow(_cell_links, "u long, v long").unionByName(found)
+    components = connected_components(links)
 
     named = equal.join(components, equal["first_id"] == components["node"], "left").select(
         "set_high", "set_low", F.coalesce("component", "first_id").alias("component_id")
