@@ -17,8 +17,8 @@ three quarters of the union. The join runs in three steps:
    T-occurrence queries with DivideSkip: the longest lists are set aside, the
    short ones are heap-merged, and what occurs often enough in them is looked
    up in the long ones by binary search. Overlaps are exact. A text that is
-   already linked to the first of its cell asks no query of its own, so a
-   group of thousands of copies costs about as many steps as it has texts.
+   already in the cell's main group asks no query of its own, so a group of
+   thousands of copies costs about as many steps as it has texts.
 
 The components of the links give each group its smallest id.
 """
@@ -43,7 +43,7 @@ BANDS = 32
 ROWS = 2
 
 # Shingles of the texts that one task compares at once (8 bytes each).
-CELL_SHINGLES = 500_000
+CELL_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(7)
 _FLIP = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -152,9 +152,14 @@ def alike(common: int, size: int, other: int) -> bool:
     return 100 * common >= 75 * (size + other - common)
 
 
-def linked_groups(sets: list[np.ndarray], asking: list[bool]) -> list[int]:
+def linked_groups(sets: list[np.ndarray], asks: list[bool], linked: list[bool]) -> list[int]:
     """For each set the first set of its group, where groups are the
-    components of all pairs at the similarity limit that hold an asking set."""
+    components of all pairs at the similarity limit that hold an asking set.
+
+    ``linked`` marks sets that are known to be in one group, the main one.
+    Where all ask, it is that of the first set. Other sets of the main group
+    needn't ask, as those outside it do.
+    """
     group = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -163,38 +168,47 @@ def linked_groups(sets: list[np.ndarray], asking: list[bool]) -> list[int]:
             i = group[i]
         return i
 
-    index, all_ask = InvertedLists(sets), all(asking)
-    for i in np.flatnonzero(asking).tolist():
-        # Links of texts in the first group are found by the other texts.
-        if i and all_ask and find(i) == 0:
+    def join(i: int, j: int) -> None:
+        a, b = sorted((find(i), find(j)))
+        group[b] = a
+
+    index, asking = InvertedLists(sets), np.flatnonzero(asks).tolist()
+    main = linked.index(True) if any(linked) else None
+    for i in np.flatnonzero(linked).tolist():
+        join(main, i)
+    if all(asks):
+        main = 0
+    for i in asking:
+        if main is not None and i != main and find(i) == find(main):
             continue
         for other, common in index.search(i, required_overlap(len(sets[i]))).items():
             if alike(common, len(sets[i]), len(sets[other])):
-                a, b = sorted((find(i), find(other)))
-                group[b] = a
+                join(i, other)
     return [find(i) for i in range(len(sets))]
 
 
 def _cell_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within cells; rows come sorted by cell and part."""
-    cell, ids, sets, asking = None, [], [], []
+    cell, ids, sets, asking, linked = None, [], [], [], []
 
     def links() -> pa.RecordBatch:
-        out = [(ids[i], ids[g]) for i, g in enumerate(linked_groups(sets, asking)) if i != g] if len(ids) > 1 else []
+        out = [(ids[i], ids[g]) for i, g in enumerate(linked_groups(sets, asking, linked)) if i != g] if len(ids) > 1 else []
         return pa.RecordBatch.from_arrays(
             [pa.array([a for a, _ in out], pa.int64()), pa.array([b for _, b in out], pa.int64())], names=["u", "v"]
         )
 
     for batch in batches:
         keys = list(zip(batch.column("cell").to_pylist(), batch.column("part").to_pylist()))
-        docs, asks = batch.column("doc_id").to_pylist(), batch.column("asks").to_pylist()
+        docs, asks, known = (batch.column(name).to_pylist() for name in ("doc_id", "asks", "linked"))
         for i, found in shingle_sets(batch.column("text")):
             if keys[i] != cell:
                 yield links()
-                cell, ids, sets, asking = keys[i], [], [], []
-            ids.append(docs[i])
-            sets.append(found)
-            asking.append(asks[i])
+                cell, ids, sets, asking, linked = keys[i], [], [], [], []
+            if len(found):
+                ids.append(docs[i])
+                sets.append(found)
+                asking.append(asks[i])
+                linked.append(known[i])
     yield links()
 
 
@@ -211,7 +225,8 @@ def _links_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             if docs[i] == cell[0]:
                 first.append(found)
             common = [(len(np.intersect1d(found, s, assume_unique=True)), len(s)) for s in first]
-            linked.append(docs[i] == cell[0] or any(alike(n, len(found), size) for n, size in common))
+            # A repeated id may have an empty text too; that has no links.
+            linked.append(docs[i] == cell[0] or not len(found) or any(alike(n, len(found), size) for n, size in common))
         yield pa.RecordBatch.from_arrays(
             [batch.column("cell"), batch.column("doc_id"), pa.array(linked, pa.bool_())], names=["cell", "doc_id", "linked"]
         )
@@ -241,7 +256,7 @@ def _cut_cells(texts: DataFrame, members: DataFrame, cut: DataFrame) -> tuple[Da
 
     ``members`` has a row for each ``key``, ``cell`` and ``doc_id``. Returns the
     links found, and where the texts without one meet all others: ``cell``
-    (a key), ``part``, ``doc_id`` and ``asks``.
+    (a key), ``part``, ``doc_id``, ``asks`` and ``linked`` (to the smallest text).
     """
     inside = members.join(cut, "cell")
     smallest = F.col("cell") == F.col("doc_id")
@@ -262,8 +277,9 @@ def _cut_cells(texts: DataFrame, members: DataFrame, cut: DataFrame) -> tuple[Da
     held = grid.withColumn("row", _share("doc_id", "rows")).withColumn("column", F.explode(_every("columns")))
     asked = grid.where("asks").withColumn("column", _share("doc_id", "columns")).withColumn("row", F.explode(_every("rows")))
     part = (F.col("row") * F.col("columns") + F.col("column")).alias("part")
-    return links, held.select("doc_id", F.col("key").alias("cell"), part, F.lit(False).alias("asks")).unionByName(
-        asked.select("doc_id", F.col("key").alias("cell"), part, "asks")
+    place = ["doc_id", F.col("key").alias("cell"), part]
+    return links, held.select(*place, F.lit(False).alias("asks"), F.col("asks").isNull().alias("linked")).unionByName(
+        asked.select(*place, "asks", F.lit(False).alias("linked"))
     )
 
 
@@ -293,7 +309,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sizes = members.select("cell", "doc_id", "n_shingles").distinct().groupBy("cell")
     sizes = stored(sizes.agg(_tasks_of(F.sum("n_shingles")).alias("parts")))
     whole = members.join(sizes.where("parts = 1"), "cell").select("doc_id", "cell").distinct()
-    placed = whole.select("doc_id", "cell", F.lit(-1).alias("part"), F.lit(True).alias("asks"))
+    placed = whole.select("doc_id", "cell", F.lit(-1).alias("part"), F.lit(True).alias("asks"), F.lit(False).alias("linked"))
     cut = sizes.where("parts > 1")
     if cut.isEmpty():
         links = _by_cell(texts, placed).mapInArrow(_cell_links, "u long, v long")
