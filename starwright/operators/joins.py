@@ -24,9 +24,13 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # A fact key holding at least this share of the fact's rows is salted.
 DEFAULT_HOT_SHARE = 0.002
 
-# Number of salt values a hot key is spread over.
+# Number of salt values a hot key is spread over, at least.
 DEFAULT_SALTS = 32
 
+# Fact rows of one key that a task may get. Keys with more are salted whatever
+# their share, over as many values as that takes.
+KEY_ROWS_PER_TASK = 5_000_000
+
 
 def measured_bytes(df: DataFrame) -> int:
     """Size of ``df`` as Spark's row format holds it, measured in one pass:
@@ -86,8 +90,9 @@ def dimension_join(
     unmatched fact rows keep NULL attributes. ``broadcast=None`` decides by
     counting the dimension (cheap for a stored table) against
     ``max_broadcast_bytes``. Without a broadcast, fact keys holding at least
-    ``hot_share`` of the fact rows are salted over ``salts`` values and their
-    dimension rows replicated, so no task receives a whole hot key.
+    ``hot_share`` of the fact rows, or more than ``KEY_ROWS_PER_TASK`` rows,
+    are salted over ``salts`` values or more and their dimension rows
+    replicated, so no task receives a whole hot key.
     ``condition`` (over fact and dimension columns) narrows the matches,
     e.g. to a validity range.
     """
@@ -102,36 +107,38 @@ def dimension_join(
     return _salted_join(f, d, how, hot_share, salts, condition)
 
 
-def hot_keys(fact: DataFrame, key_col: str, share: float) -> DataFrame:
-    """Keys of ``fact`` holding at least ``share`` of its rows.
+def hot_keys(fact: DataFrame, key_col: str, share: float, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Keys of ``fact`` holding at least ``share`` of its rows or more than
+    ``KEY_ROWS_PER_TASK``, with the number of salt values for each.
 
-    There are at most ``1/share`` such keys, so the result has a proven
-    size bound and may be broadcast.
+    There are at most ``1/share`` keys of the first kind and one of the second
+    for every ``KEY_ROWS_PER_TASK`` rows of the fact (200,000 for 10**12 rows).
     """
     counts = fact.where(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count(F.lit(1)).alias("__n"))
-    total = row_count(fact)
-    threshold = max(1, int(total * share))
-    return counts.where(F.col("__n") >= F.lit(threshold)).select(F.col(key_col).alias("__hot"))
+    threshold = max(1, min(int(row_count(fact) * share), KEY_ROWS_PER_TASK))
+    needed = F.ceil(F.col("__n") / F.lit(KEY_ROWS_PER_TASK)).cast("int")
+    return counts.where(F.col("__n") >= F.lit(threshold)).select(
+        F.col(key_col).alias("__hot"), F.greatest(F.lit(salts), needed).alias("__salts")
+    )
 
 
 def _salted_join(
     f: DataFrame, d: DataFrame, how: str, hot_share: float, salts: int, condition: Column | None = None
 ) -> DataFrame:
-    hot = F.broadcast(hot_keys(f, "__fkey", hot_share))
-    # NULL keys match nothing, so they are simply spread.
+    hot = F.broadcast(hot_keys(f, "__fkey", hot_share, salts))
     # The salt hashes the row with its position in the input, so copies of
     # one row are spread too. Spark treats the position as nondeterministic
     # and reruns dependent stages as a whole if a map task must be retried.
     row_hash = F.xxhash64(*[F.col(c) for c in f.columns], F.monotonically_increasing_id())
-    fs = f.join(hot, f["__fkey"] == hot["__hot"], "left").withColumn(
-        "__salt", F.when(F.col("__hot").isNotNull() | F.col("__fkey").isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("__hot")
-    ds = d.join(hot, d["__dkey"] == hot["__hot"], "left").withColumn(
-        "__salt",
-        F.explode(
-            F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("__hot")
+    # NULL keys match nothing, so they are simply spread over all tasks.
+    salt = (
+        F.when(F.col("__fkey").isNull(), F.pmod(row_hash, F.lit(1 << 20)))
+        .when(F.col("__hot").isNotNull(), F.pmod(row_hash, F.col("__salts")))
+        .otherwise(F.lit(0))
+    )
+    fs = f.join(hot, f["__fkey"] == hot["__hot"], "left").withColumn("__salt", salt.cast("int")).drop("__hot", "__salts")
+    every = F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)).otherwise(F.array(F.lit(0)))
+    ds = d.join(hot, d["__dkey"] == hot["__hot"], "left").withColumn("__salt", F.explode(every)).drop("__hot", "__salts")
     cond = (fs["__fkey"] == ds["__dkey"]) & (fs["__salt"] == ds["__salt"])
     out = fs.join(ds, cond if condition is None else cond & condition, how)
     return out.drop("__fkey", "__dkey", "__salt")

@@ -68,6 +68,17 @@ def test_salted_join_equals_broadcast_join(spark):
     assert s.count() == b.count()
 
 
+def test_keys_with_many_rows_are_salted_whatever_their_share(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_ROWS_PER_TASK", 10)
+    fact = spark.createDataFrame([(1,)] * 95 + [(2,)] * 30 + [(3,)] * 5 + [(None,)] * 50, "k int")
+    hot = joins.hot_keys(fact, "k", share=0.9, salts=4)
+    assert {r["__hot"]: r["__salts"] for r in hot.collect()} == {1: 10, 2: 4}
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k int, label string")
+    joined = joins.dimension_join(fact, dim, F.col("k"), F.col("k"), ["label"], broadcast=False, hot_share=0.9, salts=4)
+    counts = {(r["k"], r["label"]): r["count"] for r in joined.groupBy("k", "label").count().collect()}
+    assert counts == {(1, "a"): 95, (2, "b"): 30, (2, "c"): 30, (3, None): 5, (None, None): 50}
+
+
 def test_equal_groups_matches_ntile(spark):
     df = spark.createDataFrame([(i, i % 7) for i in range(53)], "id int, v int")
     got = ranking.equal_groups(df, [F.col("v").asc(), F.col("id").asc()], 5, "g")
