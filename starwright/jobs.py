@@ -33,6 +33,7 @@ def _collect() -> dict:
         "ingest_px_cat_extract": ingest.ingest_px_cat_g1v2,
         "lasting_surrogate_keys": surrogates.run_lasting_surrogate_keys,
         "customers_upsert": incremental.run_customers_upsert,
+        "products_drop_merge": incremental.run_products_drop_merge,
         "sales_drop_append": incremental.run_sales_drop_append,
         "sales_stream_to_silver": sales_streams.run_sales_stream_to_silver,
         "sales_stream_daily_totals": sales_streams.run_sales_stream_daily_totals,

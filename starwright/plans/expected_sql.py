@@ -780,6 +780,21 @@ SALES_DROP_APPEND = _SILVER_SALES_DETAILS_FROM.replace(
     "__SRC__", f"(SELECT * FROM crm_sales_details UNION ALL SELECT * EXCLUDE (file_name, line_no) FROM ({INGEST_SALES_DETAILS}) d)"
 )
 
+_ALL_PRODUCTS = f"""(SELECT *, false AS dropped FROM crm_prd_info
+UNION ALL SELECT * EXCLUDE (file_name, line_no), true FROM ({INGEST_PRD_INFO}) d)"""
+
+PRODUCTS_DROP_MERGE = f"""
+WITH v AS ({_SILVER_PRD_INFO.replace("SELECT prd_id,", "SELECT dropped, prd_id,").replace("FROM crm_prd_info", f"FROM {_ALL_PRODUCTS} p")})
+SELECT v.* EXCLUDE (dropped) REPLACE (
+    CASE WHEN prd_end_dt IS NULL AND {_key('prd_key')} <> ''
+              AND {_key('prd_key')} IN (SELECT {_key('d.prd_key')} FROM v d WHERE d.dropped AND d.prd_key IS NOT NULL)
+         THEN (SELECT CAST(min(n.prd_start_dt) - INTERVAL 1 DAY AS DATE) FROM v n
+               WHERE {_key('n.prd_key')} = {_key('v.prd_key')}
+                 AND n.prd_start_dt > coalesce(v.prd_start_dt, DATE '0001-01-01'))
+         ELSE prd_end_dt END AS prd_end_dt)
+FROM v
+"""
+
 SALES_DAILY_TOTALS = f"""
 SELECT sls_order_dt AS order_date, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
        CAST(sum(sls_quantity) AS BIGINT) AS total_quantity

@@ -9,15 +9,17 @@ stopped. When the bronze table changes, merging starts again from it.
 * Customers are merged by ``cst_id``: per id, the rows on the newest valid
   date win.
 * Sales lines are appended.
+* Product versions are added, and a newer version closes those it replaces.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.functions.text import conform_key
 from starwright.plans import refresh, silver
 from starwright.plans.ingest import read_extract_lines
 from starwright.sources import extracts
@@ -76,6 +78,48 @@ def append_sales_drops(spark: SparkSession, source_dir: str, lines: DataFrame, w
     return _apply_drops(spark, source_dir, lines, wh, "crm_sales_details", apply)
 
 
+def close_replaced_versions(versions: DataFrame) -> DataFrame:
+    """End open product versions on the day before the next one starts.
+
+    ``versions`` holds cleaned product rows and ``from_drop``. Only product
+    numbers with a row from a drop change; a missing start comes before all
+    dates, and versions that share the latest start stay open.
+    """
+    numbered = versions.withColumn("__number", F.nullif(conform_key("prd_key"), F.lit("")))
+    starts = numbered.where("__number IS NOT NULL").groupBy("__number", "prd_start_dt").agg(F.max("from_drop").alias("__dropped"))
+    product = Window.partitionBy("__number")
+    following = starts.select(
+        F.col("__number").alias("__same"),
+        F.col("prd_start_dt").alias("__start"),
+        F.lead("prd_start_dt").over(product.orderBy(F.col("prd_start_dt").asc_nulls_first())).alias("__next"),
+        F.max("__dropped").over(product).alias("__dropped"),
+    ).where("__dropped AND __next IS NOT NULL")
+    joined = numbered.join(
+        following, (F.col("__number") == F.col("__same")) & F.col("prd_start_dt").eqNullSafe(F.col("__start")), "left"
+    )
+    end = F.coalesce("prd_end_dt", F.date_sub("__next", 1)).alias("prd_end_dt")
+    return joined.select(*[end if c == "prd_end_dt" else F.col(c) for c in versions.columns if c != "from_drop"])
+
+
+def merge_product_drops(spark: SparkSession, source_dir: str, lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Add the product versions of unapplied drop files to the merged table.
+
+    The versions are also kept as delivered, in ``crm_prd_info_versions``, so
+    the order in which files arrive doesn't change where a version ends.
+    """
+    table, delivered = "crm_prd_info", "crm_prd_info_versions"
+
+    def apply(new: DataFrame, key: str) -> dict[str, dict]:
+        if wh.tables()[f"{LAYER}.{table}_files"]["rows"]:
+            earlier = wh.read(LAYER, delivered)
+        else:
+            earlier = wh.read(LAYER, table).withColumn("from_drop", F.lit(False))
+        versions = earlier.unionByName(silver.silver_prd_info(new).withColumn("from_drop", F.lit(True)))
+        return wh.write(versions, LAYER, delivered, key) | wh.write(close_replaced_versions(versions), LAYER, table, key)
+
+    return _apply_drops(spark, source_dir, lines, wh, table, apply)
+
+
 # -- entry points (spark, source_dir) --------------------------------------------
 
 def run_customers_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,3 +132,10 @@ def run_sales_drop_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the sales lines of all extract drops to silver sales."""
     wh = Warehouse.for_source(spark, source_dir)
     return append_sales_drops(spark, source_dir, read_extract_lines(spark, source_dir), wh)
+
+
+def run_products_drop_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the product versions of all extract drops into silver products,
+    so that a sale meets one open version of its product."""
+    wh = Warehouse.for_source(spark, source_dir)
+    return merge_product_drops(spark, source_dir, read_extract_lines(spark, source_dir), wh)

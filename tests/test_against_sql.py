@@ -78,6 +78,7 @@ CASES = {
     "bronze_load": (ingest.run_bronze_load, X.BRONZE_LOAD_COUNTS),
     "extract_stream_ingest": (extract_streams.run_extract_stream_ingest, X.EXTRACT_FILE_COUNTS),
     "customers_upsert": (incremental.run_customers_upsert, X.CUSTOMERS_UPSERT),
+    "products_drop_merge": (incremental.run_products_drop_merge, X.PRODUCTS_DROP_MERGE),
     "sales_drop_append": (incremental.run_sales_drop_append, X.SALES_DROP_APPEND),
     "sales_stream_to_silver": (sales_streams.run_sales_stream_to_silver, X.SILVER_SALES_DETAILS),
     "sales_stream_daily_totals": (sales_streams.run_sales_stream_daily_totals, X.SALES_DAILY_TOTALS),

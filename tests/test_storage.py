@@ -301,6 +301,29 @@ def test_names_follow_the_refreshed_source(spark, fresh_warehouse):
     assert all(n == named for n, named in counts) and counts[0] == counts[2]
 
 
+def test_product_versions_close_in_any_order_of_drops(spark, fresh_warehouse, tmp_path):
+    # Made-up versions of one product; the middle one arrives last.
+    src, spec = str(tmp_path / "bronze"), [f for f in FEEDS if f.table == "crm_prd_info"][0]
+    known = [(1, "AA-BB-P-1", "Frame", 5, "R", dt.date(2020, 1, 1), None), (2, "AA-BB-P-2", "Fork", 5, "R", None, None)]
+    spark.createDataFrame(known, spec.schema).write.parquet(f"{src}/crm_prd_info.parquet")
+
+    def merge(*drops):
+        lines = [(f"{d}/source_crm/prd_info.csv", 2, f"3,AA-BB-p-1 ,Frame,6,R,{start},") for d, start in drops]
+        lines = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+        wh = Warehouse.for_source(spark, src)
+        return sorted((r.prd_key, str(r.prd_start_dt), str(r.prd_end_dt)) for r in incremental.merge_product_drops(spark, src, lines, wh).collect())
+
+    first = merge(("drop_2", "2024-01-01"))
+    assert first == [("P-1", "2020-01-01", "2023-12-31"), ("P-2", "None", "None"), ("p-1 ", "2024-01-01", "None")]
+    expected = [
+        ("P-1", "2020-01-01", "2021-12-31"),
+        ("P-2", "None", "None"),
+        ("p-1 ", "2022-01-01", "2023-12-31"),
+        ("p-1 ", "2024-01-01", "None"),
+    ]
+    assert merge(("drop_1", "2022-01-01")) == expected == merge(("drop_1", "2022-01-01"), ("drop_2", "2024-01-01"))
+
+
 def test_reports_leave_merged_customers_alone(spark, fresh_warehouse):
     src = data_dir("sf0.001")
     merged = incremental.run_customers_upsert(spark, src).count()
