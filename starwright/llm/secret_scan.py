@@ -4,7 +4,9 @@ Patterns find labelled credentials. From a bounded sample of them, grammar
 inference builds one probabilistic automaton for each kind: a prefix tree of
 the credentials whose states are merged while their futures are statistically
 compatible. Every other token that could be a credential is then scored by how
-much likelier these formats make it than the format of ordinary tokens.
+much likelier these formats make it than words and numbers in a row do. What
+words and numbers look like is learned from those that stand alone, never from
+the tokens to be judged: many keys of one format would otherwise pass as usual.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -31,9 +34,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]+")
 _TOKEN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
+_ANY_TOKEN = re.compile("[A-Za-z0-9+/_.=-]+")
+_PLAIN = re.compile("[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
+_PARTS = re.compile(f"{_PLAIN.pattern}|[+/_.=-]")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
-# Credentials and ordinary tokens that each automaton is learned from, at most.
+# Credentials, words or numbers that each automaton is learned from, at most.
 FIT_TOKENS = 2_000
 # Confidence of the compatibility test.
 ALPHA = 0.05
@@ -73,6 +79,19 @@ def scan_text(text: str) -> tuple[list[tuple[str, int, int, int, int]], list[tup
     return found, [(a, b) for a, b in others if not any(s < b and a < e for _, s, e, _, _ in found)]
 
 
+def plain_tokens(text: str) -> set[str]:
+    """Words and numbers that stand alone, without the full stop after them."""
+    tokens = {token.rstrip(".") for token in set(_ANY_TOKEN.findall(text))}
+    return set(filter(_PLAIN.fullmatch, tokens))
+
+
+def _sampled(tokens: dict[str, int]) -> dict[str, int]:
+    """The ``FIT_TOKENS`` words and as many numbers with the smallest hash."""
+    ranked = sorted(tokens, key=lambda t: (zlib.crc32(t.encode()), t))
+    words, numbers = [t for t in ranked if not t.isdigit()], [t for t in ranked if t.isdigit()]
+    return {t: tokens[t] for t in words[:FIT_TOKENS] + numbers[:FIT_TOKENS]}
+
+
 def symbol(character: str) -> str:
     """The automata read character classes; others stand for themselves."""
     if "0" <= character <= "9":
@@ -177,22 +196,37 @@ class Automaton:
 
 
 class SecretFormats:
-    """Automata of credentials by kind and of ordinary tokens."""
+    """Automata of credentials by kind, and of the words and numbers that
+    ordinary tokens (the samples without a kind) consist of."""
 
     def __init__(self, samples: dict[str, list[str]]):
-        self.ordinary = Automaton(samples.get("", []))
+        parts = [part for token in samples.get("", []) for part in _PLAIN.findall(token)]
+        self.words = Automaton([part for part in parts if not part.isdigit()])
+        self.numbers = Automaton([part for part in parts if part.isdigit()])
         self.credentials = [Automaton(values) for kind, values in sorted(samples.items()) if kind and values]
 
+    def ordinary(self, token: str) -> float:
+        """Log-probability of a token as words, numbers and signs in a row."""
+        # After each part a word, a number, a sign or the end may follow.
+        total = -math.log(4)
+        for part in _PARTS.findall(token):
+            total -= math.log(4)
+            if part.isalnum():
+                total += (self.numbers if part.isdigit() else self.words).log_likelihood(part)
+            else:
+                total -= math.log(6)
+        return total
+
     def is_secret(self, token: str) -> bool:
         if not self.credentials:
             return False
         best = max(a.log_likelihood(token) for a in self.credentials)
-        return best - self.ordinary.log_likelihood(token) > MARGIN
+        return best - self.ordinary(token) > MARGIN
 
 
 SCANNED = (
     "doc_id long, known array<struct<kind: string, start: int, end: int, value: string>>, "
-    "others array<struct<start: int, end: int, value: string>>"
+    "others array<struct<start: int, end: int, value: string>>, plain array<string>"
 )
 
 
@@ -200,18 +234,28 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = [("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]
     for batch in batches:
         known, others = [], []
-        for value in batch.column("text"):
+        # A sample of the batch's words and numbers, each with its first row.
+        plain: dict[str, int] = {}
+        for row, value in enumerate(batch.column("text")):
             text = value.as_py() or ""
             spans, tokens = scan_text(text)
             known.append([{"kind": k, "start": a, "end": b, "value": text[c:d]} for k, a, b, c, d in spans])
             others.append([{"start": a, "end": b, "value": text[a:b]} for a, b in tokens])
+            for token in plain_tokens(text) - {text[c:d] for *_, c, d in spans}:
+                plain.setdefault(token, row)
+            if len(plain) > 50 * FIT_TOKENS:
+                plain = _sampled(plain)
+        samples: list[list[str]] = [[] for _ in known]
+        for token, row in _sampled(plain).items():
+            samples[row].append(token)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(known, pa.list_(pa.struct([("kind", pa.string()), *place]))),
                 pa.array(others, pa.list_(pa.struct(place))),
+                pa.array(samples, pa.list_(pa.string())),
             ],
-            names=["doc_id", "known", "others"],
+            names=["doc_id", "known", "others", "plain"],
         )
 
 
@@ -244,16 +288,17 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def learn_formats(scanned: DataFrame) -> SecretFormats:
-    """Learn the automata from a scan: of each kind the ``FIT_TOKENS``
-    distinct values with the smallest hash."""
+    """Learn the automata from a scan: of each kind of credential, of words and
+    of numbers the ``FIT_TOKENS`` distinct values with the smallest hash."""
     labelled = scanned.select(F.explode("known").alias("s")).select("s.kind", "s.value")
-    ordinary = scanned.select(F.explode("others").alias("s")).select(F.lit("").alias("kind"), "s.value")
-    values = stored(labelled.unionByName(ordinary).distinct())
+    plain = scanned.select(F.explode("plain").alias("value"))
+    plain = plain.select(F.when(F.col("value").rlike("^[0-9]"), "number").otherwise("word").alias("kind"), "value")
+    values = stored(labelled.unionByName(plain).distinct())
     samples = {}
-    for kind in ("", ASSIGN, ACCESS, HEX):
-        chosen = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(FIT_TOKENS)
+    for kind in ("word", "number", ASSIGN, ACCESS, HEX):
+        chosen = values.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value").limit(FIT_TOKENS)
         samples[kind] = [r["value"] for r in chosen.select("value").collect()]
-    return SecretFormats(samples)
+    return SecretFormats({"": samples.pop("word") + samples.pop("number"), **samples})
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
