@@ -20,6 +20,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starwright.llm.tables import read_table, stored
 from starwright.llm.words import column_bytes, slices
@@ -49,7 +51,9 @@ def byte_pair_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
 
     It gives the ids that the ``tokenizers`` library gives without added
     special tokens, about four times as fast. Special strings inside a text
-    become their special ids, which is that library's default.
+    become their special ids, which is that library's default. Texts that the
+    fast encoder can't split, such as a million spaces in a row, go to that
+    library itself.
     """
     spec = json.loads(tokenizer_json)
     # The vocabulary writes each byte as a printable character: those that
@@ -60,7 +64,16 @@ def byte_pair_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    library = cache(lambda: Tokenizer.from_str(tokenizer_json))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The splitting pattern ran out of stack for backtracking.
+            return np.array(library().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
 
 
 def _pieces(tokenizer_json: str, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
