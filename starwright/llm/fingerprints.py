@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from starwright.llm.tables import read_table
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+# Short texts need a large fraction: of n shingles none is below the limit with
+# probability (1 - fraction) ** n, and a longer text then shows no likeness.
+KEPT_FRACTION = 1 / 2
 LIMIT = int(-(2**63) + KEPT_FRACTION * 2**64)
 
 
