@@ -43,7 +43,7 @@ CLASSES = 16
 DISCOUNT = 0.75
 
 # Table entries that every task gets, at most, and bits of a key filter.
-SENT_ENTRIES = 1 << 20
+SENT_ENTRIES = 1 << 18
 FILTER_BITS = 1 << 27
 BITS_PER_ROW = 1 << 20
 # Tokens that a task counts at once.
@@ -85,6 +85,12 @@ class KeyFilter:
     bits: np.ndarray
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Two bits of each key, from its lower and its upper half, have to be set."""
+        held = self._set(keys)
+        held[held] = self._set(keys[held] >> np.uint64(32))
+        return held
+
+    def _set(self, keys: np.ndarray) -> np.ndarray:
         slots = keys & np.uint64(8 * len(self.bits) - 1)
         return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
@@ -100,7 +106,8 @@ def key_filter(table: DataFrame, key: str = "key") -> KeyFilter:
             [rows.column("part").slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["part", "bits"]
         )
 
-    slots = table.select(F.col(key).bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")).distinct()
+    halves = F.array(F.col(key), F.shiftright(key, 32))
+    slots = table.select(F.explode(halves).alias("half")).select(F.col("half").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")).distinct()
     parts = slots.withColumn("part", F.floor(F.col("slot") / BITS_PER_ROW).cast("int"))
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for part, own in parts.groupBy("part").applyInArrow(packed, "part int, bits binary").collect():
