@@ -32,6 +32,7 @@ def _collect() -> dict:
         "ingest_loc_a101_extract": ingest.ingest_loc_a101,
         "ingest_px_cat_extract": ingest.ingest_px_cat_g1v2,
         "lasting_surrogate_keys": surrogates.run_lasting_surrogate_keys,
+        "extracts_to_gold": incremental.run_extracts_to_gold,
         "customers_upsert": incremental.run_customers_upsert,
         "products_drop_merge": incremental.run_products_drop_merge,
         "sales_drop_append": incremental.run_sales_drop_append,

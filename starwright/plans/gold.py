@@ -9,6 +9,8 @@ fact's hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,14 +166,18 @@ def sales_with_dimensions(
     )
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Nine-column sales fact at sales-line grain."""
-    return sales_with_dimensions(sales, products, customers, broadcast=broadcast).select(*FACT_COLUMNS)
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast: bool | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Nine-column sales fact at sales-line grain, and columns of ``sales`` to ``keep``."""
+    return sales_with_dimensions(sales, products, customers, broadcast=broadcast).select(*FACT_COLUMNS, *keep)
 
 
-def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def flat_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast: bool | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The fact's rows with customer and product attributes alongside."""
     joined = sales_with_dimensions(
         sales, products, customers, FLAT_PRODUCT_ATTRIBUTES, FLAT_CUSTOMER_ATTRIBUTES, broadcast=broadcast
     )
-    return joined.select(*FACT_COLUMNS, *FLAT_CUSTOMER_ATTRIBUTES, *FLAT_PRODUCT_ATTRIBUTES)
+    return joined.select(*FACT_COLUMNS, *FLAT_CUSTOMER_ATTRIBUTES, *FLAT_PRODUCT_ATTRIBUTES, *keep)

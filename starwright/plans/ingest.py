@@ -9,7 +9,6 @@ name and line number), and reports loaded and refused counts per table.
 from __future__ import annotations
 
 import os
-import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,6 @@ def bronze_load(lines: DataFrame, wh: Warehouse) -> DataFrame:
     all six tables.
     """
     spark = lines.sparkSession
-    started = time.time()
     classified = extracts.classify_lines(lines).withColumn(
         "target", F.coalesce(F.when(F.col("reason").isNull(), F.col("table_name")), F.lit(QUARANTINE_TABLE))
     )
@@ -60,8 +58,6 @@ def bronze_load(lines: DataFrame, wh: Warehouse) -> DataFrame:
         wh._delete_own(staging)
     changes = {name: entry for change in written.values() for name, entry in change.items()}
     wh.commit(changes)
-    for name, entry in changes.items():
-        wh.record_load(name.split(".")[1], "bronze", entry["rows"], started)
     known = wh.read("bronze", QUARANTINE_TABLE).where(F.col("table_name").isNotNull())
     refused = {r["table_name"]: r["count"] for r in known.groupBy("table_name").count().collect()}
     rows = [(t, changes[f"bronze.{t}"]["rows"], refused.get(t, 0)) for t in FEED_BY_TABLE]
@@ -78,14 +74,11 @@ def load_csv_feeds(spark: SparkSession, source_root: str, wh: Warehouse) -> Data
     """
     rows, changes = [], {}
     for spec in FEEDS:
-        started = time.time()
         df = read_csv_feed(spark, f"{source_root.rstrip('/')}/{spec.relative_path}", spec.table)
         change = wh.write(df, "bronze", spec.table, wh.run_id)
         changes |= change
-        rows.append((spec.table, change[f"bronze.{spec.table}"]["rows"], round(time.time() - started, 3)))
+        rows.append((spec.table, *[change[f"bronze.{spec.table}"][c] for c in ("rows", "seconds")]))
     wh.commit(changes)
-    for table, n, seconds in rows:
-        wh.record_load(table, "bronze", n, time.time() - seconds)
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, seconds double")
 
 
@@ -98,6 +91,15 @@ def csv_to_gold(spark: SparkSession, source_root: str) -> DataFrame:
     return refresh.star_counts(spark, counts)
 
 
+def lines_to_gold(lines: DataFrame, wh: Warehouse, source_dir: str) -> DataFrame:
+    """Build the whole warehouse from the undecoded lines of complete extracts
+    alone, replacing what it held; returns the sales fact. Refused lines go to
+    the quarantine; a feed without lines is an empty table."""
+    bronze_load(lines, wh)
+    refresh.refresh(lines.sparkSession, source_dir, warehouse=wh, bronze=refresh.BronzeTables(wh))
+    return wh.read("gold", "fact_sales")
+
+
 # -- entry points (spark, source_dir) ---------------------------------------------
 
 def _ingest_job(table: str):
@@ -129,3 +131,10 @@ def run_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse and report counts per table."""
     wh = Warehouse.for_source(spark, source_dir)
     return bronze_load(read_extract_lines(spark, source_dir), wh)
+
+
+def run_csv_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact built from the complete extracts in
+    ``{source_dir}/csv_extracts.parquet``, without any other table."""
+    lines = spark.read.parquet(os.path.join(source_dir, "csv_extracts.parquet")).select(*extracts.LINE_COLUMNS)
+    return lines_to_gold(lines, Warehouse.for_source(spark, source_dir, variant="csv_extracts"), source_dir)

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import time
 from collections.abc import Iterable
 from functools import partial
 
@@ -32,9 +31,9 @@ SILVER_BUILDERS = {
     "crm_cust_info": lambda df, as_of: silver.silver_cust_info(df),
     "crm_prd_info": lambda df, as_of: silver.silver_prd_info(df),
     "crm_sales_details": lambda df, as_of: silver.silver_sales_details(df),
-    "erp_cust_az12": lambda df, as_of: silver.silver_cust_az12(df, as_of),
-    "erp_loc_a101": lambda df, as_of: silver.silver_loc_a101(df),
-    "erp_px_cat_g1v2": lambda df, as_of: silver.silver_px_cat_g1v2(df),
+    "erp_cust_az12": lambda df, as_of, keep=(): silver.silver_cust_az12(df, as_of, keep),
+    "erp_loc_a101": lambda df, as_of, keep=(): silver.silver_loc_a101(df, keep),
+    "erp_px_cat_g1v2": lambda df, as_of, keep=(): silver.silver_px_cat_g1v2(df, keep),
 }
 
 # Gold tables and the stored tables that each is computed from.
@@ -45,6 +44,10 @@ GOLD_INPUTS = {
     "flat_sales": ["silver.crm_sales_details", "gold.dim_product", "gold.dim_customers"],
     "sales_by_country_category_month": ["gold.flat_sales"],
 }
+# Gold tables that hold one row per sales line and match, so new parts of the
+# sales table can be joined and added alone.
+BY_SALES_LINE = {"fact_sales", "flat_sales"}
+SALES = ("silver", "crm_sales_details")
 STAR_TABLES = ("dim_customers", "dim_product", "fact_sales")
 
 # Silver tables whose rules depend on the as-of date.
@@ -85,11 +88,7 @@ def silver_key(bronze: BronzeFiles | BronzeTables, table: str, as_of: dt.date) -
 
 def store_silver_table(wh: Warehouse, bronze: BronzeFiles | BronzeTables, table: str, as_of: dt.date) -> int:
     """Build one silver table from its bronze table and replace it."""
-    started = time.time()
-    key = silver_key(bronze, table, as_of)
-    rows = wh.replace(SILVER_BUILDERS[table](bronze.read(table), as_of), "silver", table, key)
-    wh.record_load(table, "silver", rows, started)
-    return rows
+    return wh.replace(SILVER_BUILDERS[table](bronze.read(table), as_of), "silver", table, silver_key(bronze, table, as_of))
 
 
 def build_gold_frame(wh: Warehouse, table: str) -> DataFrame:
@@ -103,15 +102,39 @@ def build_gold_frame(wh: Warehouse, table: str) -> DataFrame:
 
 
 def gold_key(wh: Warehouse, table: str) -> str:
-    stored = wh.tables()
-    return hashlib.sha1("|".join(stored[name]["key"] for name in GOLD_INPUTS[table]).encode()).hexdigest()
-
-
-def store_gold_table(wh: Warehouse, table: str) -> int:
-    started = time.time()
-    rows = wh.replace(build_gold_frame(wh, table), "gold", table, gold_key(wh, table))
-    wh.record_load(table, "gold", rows, started)
-    return rows
+    """What a gold table is built from, but for the parts that it takes over one by one."""
+    stored, inputs = wh.tables(), []
+    for name in GOLD_INPUTS[table]:
+        parts = stored[name]["parts"] if table not in BY_SALES_LINE else ()
+        inputs.append(stored[name]["key"] + "".join(f"+{part}" for part in sorted(parts)))
+    return hashlib.sha1("|".join(inputs).encode()).hexdigest()
+
+
+def is_stale(wh: Warehouse, table: str) -> bool:
+    """Whether a gold table lacks something of the tables it is built from."""
+    new_sales = table in BY_SALES_LINE and wh.parts(*SALES).keys() - wh.parts("gold", table).keys()
+    return bool(new_sales) or wh.key("gold", table) != gold_key(wh, table)
+
+
+def store_gold_table(wh: Warehouse, table: str) -> None:
+    """Bring one gold table up to date. Where only new parts of the sales table
+    are missing, only their lines are joined and written."""
+    if table not in BY_SALES_LINE:
+        wh.replace(build_gold_frame(wh, table), "gold", table, gold_key(wh, table))
+        return
+    name, key, parts = f"gold.{table}", gold_key(wh, table), wh.parts(*SALES)
+    dimensions = [wh.read(*dimension.split(".")) for dimension in GOLD_INPUTS[table][1:]]
+    change = {}
+    if wh.key("gold", table) != key:
+        change = wh.write(getattr(gold, table)(wh.read_base(*SALES), *dimensions), "gold", table, key)
+    else:
+        parts = {part: entry for part, entry in parts.items() if part not in wh.parts("gold", table)}
+    if parts:
+        lines = getattr(gold, table)(wh.read_parts(*SALES, list(parts)), *dimensions, keep=["part"])
+        base = change.get(name)
+        added = wh.write_parts(lines, "gold", table, base and base["folder"])
+        change = {name: base | {"parts": added[name]["parts"]}} if base else added
+    wh.commit(change)
 
 
 def needed_for(tables: Iterable[str]) -> list[str]:
@@ -159,15 +182,20 @@ def refresh(
         if name.startswith("silver.") and stored.get(name, {}).get("key") != silver_key(bronze, name.split(".")[1], as_of)
     }
     run_concurrently(silver_jobs, parallel)
-    for group in (("dim_customers", "dim_product"), ("fact_sales", "flat_sales"), ("sales_by_country_category_month",)):
-        stale = [t for t in group if f"gold.{t}" in needed and wh.key("gold", t) != gold_key(wh, t)]
-        run_concurrently({t: partial(store_gold_table, wh, t) for t in stale}, parallel)
+    refresh_gold(wh, needed, parallel)
     stored = wh.tables()
     for name in needed:
         wh.publish(*name.split("."))
     return {name: stored[name]["rows"] for name in needed}
 
 
+def refresh_gold(wh: Warehouse, needed: Iterable[str] = tuple(f"gold.{t}" for t in GOLD_INPUTS), parallel: bool = True) -> None:
+    """Bring the gold tables among ``needed`` up to date with the stored silver tables."""
+    for group in (("dim_customers", "dim_product"), ("fact_sales", "flat_sales"), ("sales_by_country_category_month",)):
+        stale = [t for t in group if f"gold.{t}" in needed and is_stale(wh, t)]
+        run_concurrently({t: partial(store_gold_table, wh, t) for t in stale}, parallel)
+
+
 def stored_warehouse(spark: SparkSession, source_dir: str, tables: Iterable[str] = EVERYTHING) -> Warehouse:
     """The warehouse of ``source_dir`` with the given tables up to date."""
     wh = Warehouse.for_source(spark, source_dir)

@@ -8,6 +8,7 @@ that keep their bronze row counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 import os
 
 from pyspark.sql import DataFrame
@@ -112,7 +113,7 @@ def silver_sales_details(bronze: DataFrame) -> DataFrame:
     return bronze.select(*clean_sales_columns())
 
 
-def silver_cust_az12(bronze: DataFrame, as_of: dt.date) -> DataFrame:
+def silver_cust_az12(bronze: DataFrame, as_of: dt.date, keep: Sequence[str] = ()) -> DataFrame:
     """ERP demographics: 'NAS' prefix removed, implausible birth dates
     screened out, gender normalised."""
     cid = F.col("cid")
@@ -120,21 +121,23 @@ def silver_cust_az12(bronze: DataFrame, as_of: dt.date) -> DataFrame:
         F.when(F.upper(cid).startswith("NAS"), F.substring(cid, 4, 1 << 30)).otherwise(cid).alias("cid"),
         plausible_birth_date("bdate", as_of).alias("bdate"),
         decode_erp_gender("gen").alias("gen"),
+        *keep,
     )
 
 
-def silver_loc_a101(bronze: DataFrame) -> DataFrame:
+def silver_loc_a101(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """ERP locations: dashes removed from the customer number, country
     names normalised."""
     return bronze.select(
         F.trim(F.replace(F.col("cid"), F.lit("-"), F.lit(""))).alias("cid"),
         decode_country("cntry").alias("cntry"),
+        *keep,
     )
 
 
-def silver_px_cat_g1v2(bronze: DataFrame) -> DataFrame:
+def silver_px_cat_g1v2(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """ERP categories with all four columns trimmed."""
-    return bronze.select(*[strip_spaces(c).alias(c) for c in ("id", "cat", "subcat", "maintenance")])
+    return bronze.select(*[strip_spaces(c).alias(c) for c in ("id", "cat", "subcat", "maintenance")], *keep)
 
 
 def build_silver(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:

@@ -29,16 +29,22 @@ def first_deliveries(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 def assign_keys(wh: Warehouse, ids: DataFrame) -> DataFrame:
     """Give ids without a stored key the next ones, by first delivery and id,
-    and return the keys of ``ids``. Old and new keys are stored together."""
+    and return the keys of ``ids``. Each run that assigns keys adds a part to
+    their table. Of two runs at the same time the second fails and can be
+    started again, so no key is given twice or lost."""
     if not wh.exists(LAYER, TABLE):
-        wh.replace(wh.spark.createDataFrame([], "entity string, source_id int, surrogate_key bigint"), LAYER, TABLE)
+        none = wh.spark.createDataFrame([], "entity string, source_id int, surrogate_key bigint")
+        wh.commit(wh.write(none, LAYER, TABLE), f"keys-{0:08d}")
+    earlier = len(wh.parts(LAYER, TABLE))
     known = wh.read(LAYER, TABLE)
     new = ids.join(known, ["entity", "source_id"], "left_anti")
     if not new.isEmpty():
         numbered = sequence_within_groups(new, ["entity"], [F.asc("delivery"), F.asc("source_id")], "place")
         last = known.groupBy("entity").agg(F.max("surrogate_key").alias("last"))
-        key = F.coalesce("last", F.lit(0)) + F.col("place")
-        wh.commit(wh.added(numbered.join(last, "entity", "left").select("entity", "source_id", key.alias("surrogate_key")), LAYER, TABLE))
+        key = (F.coalesce("last", F.lit(0)) + F.col("place")).alias("surrogate_key")
+        added = numbered.join(last, "entity", "left").select("entity", "source_id", key, F.lit(f"run {earlier + 1}").alias("part"))
+        if not wh.commit(wh.write_parts(added, LAYER, TABLE), f"keys-{earlier + 1:08d}"):
+            raise RuntimeError("Another run has assigned surrogate keys in the meantime. Run this one again.")
     return wh.read(LAYER, TABLE).join(ids, ["entity", "source_id"], "left_semi")
 
 

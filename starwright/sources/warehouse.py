@@ -2,14 +2,17 @@
 
 A :class:`Warehouse` is a root folder on a shared file system with one
 sub-folder per layer (``bronze``, ``silver``, ``gold``) and one folder per
-table below it. Every load writes a new Parquet folder there and never touches
-an earlier one. A table's current contents are what the newest commit names:
-commits are small numbered files, each listing for every table its folders,
-schema, row count and the key of the inputs it was built from. So a failed
-load changes nothing, several tables can switch at once, an empty table keeps
-its schema, and a result that is still being read stays readable when its job
-runs again. Folders that no recent commit names can be removed by the
-storage's retention rules.
+table below it. Spark writes every load as a new Parquet folder there and never
+touches an earlier one. When its tables are complete, the load is entered in the
+load audit: a small file that names each table's folder, rows, start and
+duration. A table's current rows are those of its latest load, so a failed load
+changes nothing, tables of one load switch together, and a result that is still
+being read stays readable. Folders that no recent load names can be removed by
+the storage's retention rules.
+
+A table may also grow by parts, such as one for each extract file. A part that
+is loaded again replaces itself, so loads that overlap neither lose nor double
+rows.
 
 Stored tables are published in the session catalog as views ``<layer>.<table>``.
 """
@@ -21,10 +24,11 @@ import hashlib
 import json
 import os
 import re
-import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,12 +38,10 @@ from pyspark.sql import types as T
 WAREHOUSE_CONF = "spark.starwright.warehouse.dir"
 
 # Version of the storage layout, part of every warehouse root.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
-_COMMITTING = threading.Lock()
-
-# The newest commit that this process has seen of each warehouse.
-_SEEN: dict[str, tuple[int, dict[str, dict]]] = {}
+# The loads of each warehouse that this process has read. They never change.
+_LOADS: dict[str, dict[str, dict]] = {}
 
 # Where each published name pointed last: (session, name) -> folders.
 _PUBLISHED: dict[tuple[int, str], tuple[str, ...]] = {}
@@ -73,15 +75,15 @@ class Warehouse:
         return _join(spark.conf.get("spark.sql.warehouse.dir"), "starwright")
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str, register: bool = True) -> "Warehouse":
+    def for_source(cls, spark: SparkSession, source_dir: str, register: bool = True, variant: str = "") -> "Warehouse":
         """The warehouse built from the extracts in ``source_dir``.
 
-        Each source folder gets its own root, so warehouses built from
-        different inputs never overwrite each other's tables, ledgers or
+        Each source folder, and each ``variant`` of what is built from it, gets
+        its own root, so they never overwrite each other's tables, ledgers or
         streaming checkpoints.
         """
         src = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-        tag = hashlib.sha1(f"{src}|layout{LAYOUT_VERSION}".encode()).hexdigest()[:10]
+        tag = hashlib.sha1(f"{src}|{variant}|layout{LAYOUT_VERSION}".encode()).hexdigest()[:10]
         name = os.path.basename(src.rstrip("/")) or "source"
         return cls(spark, _join(cls.base_dir(spark), f"{name}-{tag}"), register=register)
 
@@ -93,48 +95,42 @@ class Warehouse:
         return _join(self.root, "_state", *parts)
 
     # -- current contents ------------------------------------------------------
+    def loads(self) -> dict[str, dict]:
+        """All completed loads by name, which starts with the time: for each
+        table its folder or parts, rows, start and duration."""
+        seen = _LOADS.setdefault(self.root, {})
+        names = sorted(self.list_names(self.state_path("loads")))
+        for name in names:
+            # A load that is just being entered has no line end yet.
+            if name not in seen and (text := self.read_text(self.state_path("loads", name)) or "").endswith("\n"):
+                seen[name] = json.loads(text)
+        return {name: seen[name] for name in names if name in seen}
+
     def tables(self) -> dict[str, dict]:
-        """The newest commit: ``<layer>.<table>`` -> folders, schema, rows, key."""
-        return self._newest_commit()[1]
-
-    def _newest_commit(self) -> tuple[int, dict[str, dict]]:
-        """Number and contents of the newest commit. Commits never change, so
-        only those after the last one this process saw are looked for."""
-        number, tables = _SEEN.get(self.root, (0, {}))
-        newest = number
-        if not newest or not self._exists(self._commit_path(newest)):
-            number, tables = 0, {}
-            newest = max((int(n.split(".")[0]) for n in self.list_names(self.state_path("commits"))), default=0)
-        while self._exists(self._commit_path(newest + 1)):
-            newest += 1
-        for at in range(newest, number, -1):
-            # Another writer may just be filling the newest file.
-            for _ in range(20):
-                text = self.read_text(self._commit_path(at))
-                if text and text.endswith("\n"):
-                    tables = json.loads(text)
-                    if at == newest:
-                        _SEEN[self.root] = newest, tables
-                    return newest, tables
-                time.sleep(0.1)
-        return newest, tables
-
-    def _commit_path(self, number: int) -> str:
-        return self.state_path("commits", f"{number:012d}.json")
-
-    def commit(self, changes: dict[str, dict]) -> None:
-        """Switch the tables in ``changes`` to their new contents, all at once.
-
-        Creating the next numbered file decides between writers. Threads of
-        one process take turns, as local file systems don't.
+        """What each ``<layer>.<table>`` holds now: folder, parts, schema, rows and key."""
+        tables: dict[str, dict] = {}
+        for load in self.loads().values():
+            for name, entry in load.items():
+                if "adds_to" not in entry:
+                    tables[name] = entry | {"parts": entry.get("parts", {})}
+                elif name in tables and tables[name]["folder"] == entry["adds_to"]:
+                    tables[name]["parts"] = tables[name]["parts"] | entry["parts"]
+        for entry in tables.values():
+            entry["rows"] += sum(part["rows"] for part in entry["parts"].values())
+            entry["folders"] = [entry["folder"], *[part["folder"] for part in entry["parts"].values()]]
+        return tables
+
+    def commit(self, changes: dict[str, dict], name: str | None = None) -> bool:
+        """Enter a load, which switches the tables in ``changes`` all at once.
+
+        Of loads with the same ``name`` only the first counts; False for the others.
         """
-        with _COMMITTING:
-            while True:
-                number, tables = self._newest_commit()
-                if self.write_text(self._commit_path(number + 1), json.dumps(tables | changes) + "\n"):
-                    break
-        for name in changes:
-            self.publish(*name.split(".", 1))
+        name = name or f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if not self.write_text(self.state_path("loads", f"{name}.json"), json.dumps(changes) + "\n"):
+            return False
+        for table in changes:
+            self.publish(*table.split(".", 1))
+        return True
 
     def key(self, layer: str, table: str) -> str | None:
         """What the stored table was built from; None if it isn't stored."""
@@ -144,26 +140,60 @@ class Warehouse:
         """True when a table has been stored completely at least once."""
         return f"{layer}.{table}" in self.tables()
 
+    def _read(self, entry: dict, folders: list[str]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        return self.spark.read.schema(schema).parquet(*[_join(self.root, f) for f in folders])
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The current rows of a stored table."""
         entry = self.tables()[f"{layer}.{table}"]
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        return self.spark.read.schema(schema).parquet(*[_join(self.root, f) for f in entry["folders"]])
+        return self._read(entry, entry["folders"])
+
+    def read_base(self, layer: str, table: str) -> DataFrame:
+        """The rows of a stored table that belong to none of its parts."""
+        entry = self.tables()[f"{layer}.{table}"]
+        return self._read(entry, [entry["folder"]])
+
+    def parts(self, layer: str, table: str) -> dict[str, dict]:
+        """The parts of a stored table by name."""
+        return self.tables().get(f"{layer}.{table}", {}).get("parts", {})
+
+    def read_parts(self, layer: str, table: str, names: list[str]) -> DataFrame:
+        """The rows of some parts, with the part's name as ``part``."""
+        entry = self.tables()[f"{layer}.{table}"]
+        frames = [self._read(entry, [entry["parts"][n]["folder"]]).withColumn("part", F.lit(n)) for n in names]
+        return reduce(DataFrame.unionByName, frames)
 
     # -- writing -----------------------------------------------------------
     def write(self, df: DataFrame, layer: str, table: str, key: str = "") -> dict[str, dict]:
         """Write ``df`` as the next contents of a table without switching to
         them; returns the change for :meth:`commit`."""
+        started = time.time()
         folder = _join(layer, table, f"{self.run_id}-{uuid.uuid4().hex[:8]}")
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(self.root, folder))
-        entry = {"folders": [folder], "schema": df.schema.json(), "rows": int(obs.get["rows"]), "key": key}
-        return {f"{layer}.{table}": entry}
-
-    def added(self, df: DataFrame, layer: str, table: str) -> dict[str, dict]:
-        """Write ``df`` as more rows of a stored table; returns the change."""
-        (name, more), now = next(iter(self.write(df, layer, table).items())), self.tables()[f"{layer}.{table}"]
-        return {name: now | {"folders": now["folders"] + more["folders"], "rows": now["rows"] + more["rows"]}}
+        entry = {"folder": folder, "schema": df.schema.json(), "rows": int(obs.get["rows"]), "key": key}
+        return {f"{layer}.{table}": entry | self._timed(started)}
+
+    def write_parts(self, df: DataFrame, layer: str, table: str, adds_to: str | None = None) -> dict[str, dict]:
+        """Write ``df`` as parts of a stored table, one for each value of its
+        column ``part``; returns the change. ``adds_to`` is the folder that the
+        table has or will have, by default its present one."""
+        started = time.time()
+        folder = _join(layer, table, f"{self.run_id}-{uuid.uuid4().hex[:8]}")
+        df.write.partitionBy("part").parquet(_join(self.root, folder))
+        written = [n for n in self.list_names(_join(self.root, folder)) if n.startswith("part=")]
+        parts = {}
+        if written:
+            schema = T.StructType([f for f in df.schema.fields if f.name != "part"] + [T.StructField("part", T.StringType())])
+            rows = dict(self.spark.read.schema(schema).parquet(_join(self.root, folder)).groupBy("part").count().collect())
+            parts = {unquote(n[5:]): {"folder": _join(folder, n), "rows": rows[unquote(n[5:])]} for n in written}
+        adds_to = adds_to or self.tables()[f"{layer}.{table}"]["folder"]
+        return {f"{layer}.{table}": {"adds_to": adds_to, "parts": parts} | self._timed(started)}
+
+    def _timed(self, started: float) -> dict:
+        at = dt.datetime.fromtimestamp(started, dt.timezone.utc).isoformat()
+        return {"started_at": at, "seconds": round(time.time() - started, 3), "run_id": self.run_id}
 
     def replace(self, df: DataFrame, layer: str, table: str, key: str = "") -> int:
         """Replace all rows and the schema of ``layer.table`` with ``df``;
@@ -205,27 +235,15 @@ class Warehouse:
         _PUBLISHED[id(self.spark), name] = folders
 
     # -- audit -------------------------------------------------------------
-    def record_load(self, table: str, layer: str, row_count: int, started: float) -> None:
-        """Record one load in the audit folder: table, rows, start, seconds.
-
-        Each record is a one-line JSON file written directly (no Spark job),
-        so auditing costs nothing next to the load itself.
-        """
-        record = {
-            "layer": layer,
-            "table_name": table,
-            "row_count": int(row_count),
-            "started_at": dt.datetime.fromtimestamp(started, dt.timezone.utc).isoformat(),
-            "seconds": round(time.time() - started, 3),
-            "run_id": self.run_id,
-        }
-        self.write_text(self.state_path("load_audit", f"{self.run_id}.{layer}.{table}.json"), json.dumps(record))
-
     def load_audit(self) -> DataFrame:
-        """All recorded loads as a DataFrame."""
-        return self.spark.read.schema(
-            "layer string, table_name string, row_count bigint, started_at string, seconds double, run_id string"
-        ).json(self.state_path("load_audit"))
+        """All loads, one row per table with its own start and duration."""
+        rows = []
+        for load in self.loads().values():
+            for name, entry in load.items():
+                count = entry.get("rows", 0) + sum(part["rows"] for part in entry.get("parts", {}).values())
+                rows.append((*name.split(".", 1), count, entry["started_at"], entry["seconds"], entry["run_id"]))
+        schema = "layer string, table_name string, row_count bigint, started_at string, seconds double, run_id string"
+        return self.spark.createDataFrame(rows, schema)
 
     # -- file system helpers ----------------------------------------------
     def _fs(self, path: str):

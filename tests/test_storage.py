@@ -5,12 +5,13 @@ import datetime as dt
 import glob
 import os
 import shutil
+import time
 
 import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
-from starwright.plans import incremental, ingest, refresh, surrogates
+from starwright.plans import gold, incremental, ingest, refresh, surrogates
 from starwright.plans.inputs import Inputs
 from starwright.sources import extracts
 from starwright.sources.feeds import FEEDS
@@ -150,7 +151,7 @@ def test_customer_merge_survives_a_stop_before_its_commit(spark, fresh_warehouse
     wh = Warehouse.for_source(spark, src)
     lines = ingest.read_extract_lines(spark, src)
     incremental.upsert_customers(spark, src, lines.limit(0), wh)
-    before = _sorted_rows(wh.read("merged", "crm_cust_info"))
+    before = _sorted_rows(wh.read("silver", "crm_cust_info"))
 
     def stop(changes):
         raise RuntimeError("stopped")
@@ -159,7 +160,7 @@ def test_customer_merge_survives_a_stop_before_its_commit(spark, fresh_warehouse
         patched.setattr(wh, "commit", stop)
         with pytest.raises(RuntimeError):
             incremental.upsert_customers(spark, src, lines, wh)
-    assert _sorted_rows(wh.read("merged", "crm_cust_info")) == before
+    assert _sorted_rows(wh.read("silver", "crm_cust_info")) == before
     merged = _sorted_rows(incremental.upsert_customers(spark, src, lines, wh))
     drops = extracts.parse_feed(lines, FEEDS[0]).select(*FEEDS[0].columns)
     from starwright.plans import silver
@@ -276,6 +277,107 @@ def test_several_tables_switch_together(spark, tmp_path):
     assert [wh.read("silver", t).first().v for t in "ab"] == [2, 2]
 
 
+def test_overlapping_loads_keep_all_rows(spark, tmp_path):
+    wh, other = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "wh"))
+    rows = lambda part, *values: spark.createDataFrame([(v, part) for v in values], "v int, part string")
+    wh.replace(rows("", 1, 2).drop("part"), "silver", "t")
+    # Both write before either is entered; then the first file comes again.
+    one, two = wh.write_parts(rows("drop/a.csv", 3, 4), "silver", "t"), other.write_parts(rows("drop b", 5), "silver", "t")
+    assert other.commit(two) and wh.commit(one)
+    other.commit(other.write_parts(rows("drop/a.csv", 3, 4), "silver", "t"))
+    assert sorted(r.v for r in spark.table("silver.t").collect()) == [1, 2, 3, 4, 5]
+    assert wh.tables()["silver.t"]["rows"] == 5 and set(wh.parts("silver", "t")) == {"drop/a.csv", "drop b"}
+    assert not wh.replace(rows("").drop("part"), "silver", "t") and wh.read("silver", "t").count() == 0
+
+
+def test_the_second_of_two_key_runs_fails(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    ids = lambda *own: spark.createDataFrame([("customer", i, "") for i in own], "entity string, source_id int, delivery string")
+    surrogates.assign_keys(wh, ids(1))
+    write = wh.write_parts
+
+    def meanwhile(*args):
+        monkeypatch.setattr(wh, "write_parts", write)
+        change = write(*args)
+        surrogates.assign_keys(wh, ids(5))
+        return change
+
+    monkeypatch.setattr(wh, "write_parts", meanwhile)
+    with pytest.raises(RuntimeError):
+        surrogates.assign_keys(wh, ids(7))
+    keys = {r.source_id: r.surrogate_key for r in surrogates.assign_keys(wh, ids(1, 5, 7)).collect()}
+    assert keys == {1: 1, 5: 2, 7: 3}
+
+
+def test_each_table_has_its_own_load_time(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    slow = F.udf(lambda v: time.sleep(1.5) or v, "long")
+    fast = wh.write(spark.range(1), "bronze", "fast")
+    wh.commit(fast | wh.write(spark.range(1).select(slow("id")), "bronze", "slow"))
+    audit = {r.table_name: r for r in wh.load_audit().collect()}
+    assert audit["slow"].seconds >= 1.5 and audit["slow"].seconds > audit["fast"].seconds
+    assert audit["slow"].started_at > audit["fast"].started_at
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_drops_reach_the_fact(spark, fresh_warehouse, folder):
+    src = data_dir(folder)
+    lines, wh = ingest.read_extract_lines(spark, src), incremental.delivered_warehouse(spark, src)
+    assert _sorted_rows(incremental.extracts_to_gold(spark, src, lines.limit(0), wh)) == _sorted_rows(refresh.publish_fact_sales(spark, src))
+    # All files at once, and in two runs, of which the second brings the earlier files.
+    everything = _sorted_rows(incremental.extracts_to_gold(spark, src, lines, wh))
+    loads = len(wh.loads())
+    assert _sorted_rows(incremental.run_extracts_to_gold(spark, src)) == everything and len(wh.loads()) == loads
+    again = Warehouse(spark, f"{fresh_warehouse}/again")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    late = F.col("file_name") > files[len(files) // 2]
+    incremental.extracts_to_gold(spark, src, lines.where(late), again)
+    assert _sorted_rows(incremental.extracts_to_gold(spark, src, lines.where(~late), again)) == everything
+
+    # The silver tables in one step from all rows.
+    bronze, as_of = Inputs(spark, src), dt.date(2026, 1, 1)
+    for table, key in incremental.UNDATED.items():
+        spec = [f for f in FEEDS if f.table == table][0]
+        rows = bronze.bronze(table).withColumn("delivery", F.lit("")).unionByName(
+            extracts.parse_feed(lines, spec).withColumnRenamed("file_name", "delivery").drop("line_no")
+        )
+        cleaned = refresh.SILVER_BUILDERS[table](rows, as_of, keep=["delivery"]).collect()
+        newest = {}
+        for r in cleaned:
+            if r[key] is not None:
+                k = r[key].rstrip(" ").upper()
+                newest[k] = max(newest.get(k, ""), r.delivery)
+        expected = [tuple(r)[:-1] for r in cleaned if r[key] is None or r.delivery == newest[r[key].rstrip(" ").upper()]]
+        assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in wh.read("silver", table).collect())
+    full = gold.fact_sales(wh.read("silver", "crm_sales_details"), wh.read("gold", "dim_product"), wh.read("gold", "dim_customers"))
+    assert _sorted_rows(full) == everything
+
+
+def test_new_sales_alone_are_added_to_the_fact(spark, fresh_warehouse):
+    src = data_dir("sf0.001")
+    wh = incremental.delivered_warehouse(spark, src)
+    before = incremental.run_extracts_to_gold(spark, src).count()
+    folder, lines = wh.tables()["gold.fact_sales"]["folder"], ingest.read_extract_lines(spark, src)
+    # A made-up file with one sale.
+    sale = [("drop_999/source_crm/sales_details.csv", i, t) for i, t in ((1, "h"), (2, "SO9,P-1,1,20260105,,,10,3,30"))]
+    more = lines.unionByName(spark.createDataFrame(sale, "file_name string, line_no long, line string"))
+    assert incremental.extracts_to_gold(spark, src, more, wh).count() == before + 1
+    assert wh.tables()["gold.fact_sales"]["folder"] == folder
+    assert wh.load_audit().where("layer = 'gold' AND table_name = 'fact_sales'").orderBy(F.desc("started_at")).first().row_count == 1
+
+
+def test_complete_extracts_build_the_warehouse(spark, fresh_warehouse):
+    src = data_dir("odd")
+    fact = _sorted_rows(ingest.run_csv_to_gold(spark, src))
+    lines = spark.read.parquet(f"{src}/csv_extracts.parquet")
+    sales = extracts.parse_feed(lines, [f for f in FEEDS if f.table == "crm_sales_details"][0])
+    assert len(fact) >= sales.count() > 0
+    assert _sorted_rows(ingest.run_csv_to_gold(spark, src)) == fact
+    wh = Warehouse(spark, f"{fresh_warehouse}/no-products")
+    alone = ingest.lines_to_gold(lines.where("file_name NOT LIKE '%/prd_info.csv'"), wh, src)
+    assert alone.count() >= sales.count() and alone.where("product_key IS NOT NULL").isEmpty()
+
+
 def test_loads_without_lines_or_refusals(spark, fresh_warehouse):
     """Made-up lines: a dirty load, a clean one, then one without any line."""
     wh = Warehouse(spark, fresh_warehouse)
@@ -328,7 +430,7 @@ def test_reports_leave_merged_customers_alone(spark, fresh_warehouse):
     src = data_dir("sf0.001")
     merged = incremental.run_customers_upsert(spark, src).count()
     refresh.refresh_warehouse(spark, src)
-    assert Warehouse.for_source(spark, src).read("merged", "crm_cust_info").count() == merged
+    assert incremental.delivered_warehouse(spark, src).read("silver", "crm_cust_info").count() == merged
 
 
 def test_csv_files_to_the_star_schema(spark, fresh_warehouse, tmp_path):
