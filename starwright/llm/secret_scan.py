@@ -3,9 +3,9 @@
 Patterns find labelled credentials. From a bounded sample of them, grammar
 inference builds one probabilistic automaton for each kind: a prefix tree of
 the credentials whose states are merged while their futures are statistically
-compatible. Every other token that could be a credential is then scored by how
-much likelier these formats make it than words and numbers in a row do. What
-words and numbers look like is learned from those that stand alone, never from
+compatible. Every token of every text is then scored by how much likelier these
+formats make it than words and numbers in a row do. What words and numbers look
+like is learned from those that stand alone, words in several texts, never from
 the tokens to be judged: many keys of one format would otherwise pass as usual.
 """
 
@@ -33,18 +33,24 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]+")
-_TOKEN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
-_ANY_TOKEN = re.compile("[A-Za-z0-9+/_.=-]+")
+_TOKEN = re.compile("[A-Za-z0-9+/_.=-]+")
 _PLAIN = re.compile("[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
 _PARTS = re.compile(f"{_PLAIN.pattern}|[+/_.=-]")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
 # Credentials, words or numbers that each automaton is learned from, at most.
 FIT_TOKENS = 2_000
+# Words of several texts that suffice to leave out those of one text, among
+# which unlabelled credentials may be.
+ENOUGH_WORDS = 100
 # Confidence of the compatibility test.
 ALPHA = 0.05
 # Natural log of how much likelier a credential format must make a token.
 MARGIN = 6.0
+# Least probability that a word or number ends after any of its characters.
+PART_ENDS = 0.35
+# Credentials have as many characters, as in the patterns.
+SHORTEST = 6
 
 Span = tuple[int, int, str]
 
@@ -60,28 +66,15 @@ def known_spans(text: str) -> list[tuple[str, int, int, int, int]]:
     for m in _ACCESS.finditer(text):
         if m.end() - m.start() >= 20:
             found.append((ACCESS, m.start(), m.end(), m.start(), m.end()))
-    return found
-
-
-def scan_text(text: str) -> tuple[list[tuple[str, int, int, int, int]], list[tuple[int, int]]]:
-    """Pattern matches, and the other tokens that could be credentials: 16
-    characters or more with a digit among them."""
-    found, others = known_spans(text), []
-    for token in _TOKEN.finditer(text):
-        start, end = token.span()
-        # Runs of hexadecimal digits of 24 and more lie within such tokens.
-        for m in _HEX.finditer(text, start, end):
-            if m.end() - m.start() >= 24:
-                found.append((HEX, *m.span(), *m.span()))
-        if any(c.isdigit() for c in token.group()):
-            others.append((start, end))
-    found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
-    return found, [(a, b) for a, b in others if not any(s < b and a < e for _, s, e, _, _ in found)]
+    for m in _HEX.finditer(text):
+        if m.end() - m.start() >= 24:
+            found.append((HEX, *m.span(), *m.span()))
+    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def plain_tokens(text: str) -> set[str]:
     """Words and numbers that stand alone, without the full stop after them."""
-    tokens = {token.rstrip(".") for token in set(_ANY_TOKEN.findall(text))}
+    tokens = {token.rstrip(".") for token in set(_TOKEN.findall(text))}
     return set(filter(_PLAIN.fullmatch, tokens))
 
 
@@ -104,6 +97,7 @@ def symbol(character: str) -> str:
 
 
 _CLASS_SIZE = {"0": 10, "a": 6, "z": 20, "A": 26}
+_CLASSES = str.maketrans({chr(c): symbol(chr(c)) for c in range(128)})
 
 
 class Automaton:
@@ -183,13 +177,13 @@ class Automaton:
             open_states += [(s, x) for s in kept for x in sorted(self.next[s]) if x not in before[s] and (s, x) not in open_states]
 
     def log_likelihood(self, token: str) -> float:
-        """Log-probability of a token; unseen steps keep a small share."""
+        """Log-probability of a token; unseen steps keep a small share, and
+        what follows them a hundredth each."""
         state, total = 0, 0.0
         for character in token:
             c = symbol(character)
-            seen = self.taken[state].get(c, 0) if state >= 0 else 0
-            visits = self.visits[state] if state >= 0 else 0
-            total += math.log((seen + 0.02) / (visits + 0.2) / _CLASS_SIZE.get(c, 1))
+            share = (self.taken[state].get(c, 0) + 0.02) / (self.visits[state] + 0.2) if state >= 0 else 0.01
+            total += math.log(share / _CLASS_SIZE.get(c, 1))
             state = self.next[state].get(c, -1) if state >= 0 else -1
         stops, visits = (self.stops[state], self.visits[state]) if state >= 0 else (0, 0)
         return total + math.log((stops + 0.02) / (visits + 0.2))
@@ -201,9 +195,11 @@ class SecretFormats:
 
     def __init__(self, samples: dict[str, list[str]]):
         parts = [part for token in samples.get("", []) for part in _PLAIN.findall(token)]
-        self.words = Automaton([part for part in parts if not part.isdigit()])
+        # Words count by length, as they may be written in capitals anywhere.
+        self.words = Automaton(["A" * len(part) for part in parts if not part.isdigit()])
         self.numbers = Automaton([part for part in parts if part.isdigit()])
         self.credentials = [Automaton(values) for kind, values in sorted(samples.items()) if kind and values]
+        self.judged: dict[str, bool] = {}
 
     def ordinary(self, token: str) -> float:
         """Log-probability of a token as words, numbers and signs in a row."""
@@ -212,53 +208,89 @@ class SecretFormats:
         for part in _PARTS.findall(token):
             total -= math.log(4)
             if part.isalnum():
-                total += (self.numbers if part.isdigit() else self.words).log_likelihood(part)
+                total += self._part(part)
             else:
                 total -= math.log(6)
         return total
 
-    def is_secret(self, token: str) -> bool:
-        if not self.credentials:
-            return False
-        best = max(a.log_likelihood(token) for a in self.credentials)
-        return best - self.ordinary(token) > MARGIN
-
+    def _part(self, part: str) -> float:
+        """Log-probability of a word or number. Long ones may be rare, so each
+        character ends it with a probability of ``PART_ENDS`` at least."""
+        learned = self.numbers.log_likelihood(part) if part.isdigit() else self.words.log_likelihood("A" * len(part))
+        size = _CLASS_SIZE["0" if part.isdigit() else "A"]
+        return max(learned, math.log(PART_ENDS) + len(part) * math.log((1 - PART_ENDS) / size))
 
-SCANNED = (
-    "doc_id long, known array<struct<kind: string, start: int, end: int, value: string>>, "
-    "others array<struct<start: int, end: int, value: string>>, plain array<string>"
-)
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = [("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]
+    def is_secret(self, token: str) -> bool:
+        """Whether a credential format makes ``token`` much likelier. Only its
+        character classes count, so each sequence of them is scored once."""
+        classes = token.translate(_CLASSES)
+        if classes not in self.judged:
+            if len(self.judged) > 1_000_000:
+                self.judged.clear()
+            best = max((a.log_likelihood(classes) for a in self.credentials), default=-math.inf)
+            self.judged[classes] = best - self.ordinary(classes) > MARGIN
+        return self.judged[classes]
+
+    def secret_tokens(self, text: str, known: list[tuple[str, int, int, int, int]]) -> list[tuple[int, int]]:
+        """Places of all tokens in a credential format but those within a known
+        match. A match inside a longer token thus grows to all of it."""
+        tokens = {token.rstrip(".") for token in set(_TOKEN.findall(text))}
+        secret = {token for token in tokens if len(token) >= SHORTEST and self.is_secret(token)}
+        if not secret:
+            return []
+        places = [(m.start(), m.start() + len(m.group().rstrip("."))) for m in _TOKEN.finditer(text) if m.group().rstrip(".") in secret]
+        return _outside(places, [(start, end) for _, start, end, *_ in known])
+
+
+def _outside(places: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ``places`` that lie in none of ``spans``, both in order of their start."""
+    out, at, reach = [], 0, -1
+    for start, end in places:
+        while at < len(spans) and spans[at][0] <= start:
+            reach, at = max(reach, spans[at][1]), at + 1
+        if end > reach:
+            out.append((start, end))
+    return out
+
+
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Credentials that the patterns find, and words and numbers that stand
+    alone, with the number of texts that hold each."""
     for batch in batches:
-        known, others = [], []
-        # A sample of the batch's words and numbers, each with its first row.
-        plain: dict[str, int] = {}
-        for row, value in enumerate(batch.column("text")):
+        labelled: dict[tuple[str, str], int] = defaultdict(int)
+        plain: dict[str, int] = defaultdict(int)
+        for value in batch.column("text"):
             text = value.as_py() or ""
-            spans, tokens = scan_text(text)
-            known.append([{"kind": k, "start": a, "end": b, "value": text[c:d]} for k, a, b, c, d in spans])
-            others.append([{"start": a, "end": b, "value": text[a:b]} for a, b in tokens])
-            for token in plain_tokens(text) - {text[c:d] for *_, c, d in spans}:
-                plain.setdefault(token, row)
-            if len(plain) > 50 * FIT_TOKENS:
-                plain = _sampled(plain)
-        samples: list[list[str]] = [[] for _ in known]
-        for token, row in _sampled(plain).items():
-            samples[row].append(token)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array(known, pa.list_(pa.struct([("kind", pa.string()), *place]))),
-                pa.array(others, pa.list_(pa.struct(place))),
-                pa.array(samples, pa.list_(pa.string())),
-            ],
-            names=["doc_id", "known", "others", "plain"],
+            values = {(kind, text[a:b]) for kind, _, _, a, b in known_spans(text)}
+            for key in values:
+                labelled[key] += 1
+            for token in plain_tokens(text) - {v for _, v in values}:
+                plain[token] += 1
+            if len(plain) > 100 * FIT_TOKENS:
+                plain = defaultdict(int, _sampled(plain))
+        rows = [(kind, value, n) for (kind, value), n in labelled.items()]
+        rows += [("number" if token.isdigit() else "word", token, n) for token, n in _sampled(plain).items()]
+        yield pa.RecordBatch.from_pydict(
+            {"kind": pa.array([r[0] for r in rows], pa.string()), "value": pa.array([r[1] for r in rows], pa.string()), "n": pa.array([r[2] for r in rows], pa.int64())}
         )
 
 
+def learn_formats(texts: DataFrame) -> SecretFormats:
+    """Learn the automata from all of ``texts`` (column ``text``): of each kind
+    of credential, of words and of numbers ``FIT_TOKENS`` distinct values by
+    hash. Words have to occur in several texts, if enough of them do."""
+    found = texts.mapInArrow(_samples, "kind string, value string, n long")
+    values = stored(found.groupBy("kind", "value").agg(F.sum("n").alias("n")))
+    samples = {}
+    for kind in ("word", "number", ASSIGN, ACCESS, HEX):
+        rare = F.lit(kind == "word") & (F.col("n") < 2)
+        chosen = values.where(F.col("kind") == kind).orderBy(rare, F.crc32("value"), "value").limit(FIT_TOKENS)
+        rows = chosen.select("value", rare.alias("rare")).collect()
+        common = [value for value, is_rare in rows if not is_rare]
+        samples[kind] = common if len(common) >= ENOUGH_WORDS else [value for value, _ in rows]
+    return SecretFormats({"": samples.pop("word") + samples.pop("number"), **samples})
+
+
 def _joined(spans: list[Span]) -> str:
     spans = sorted(spans, key=lambda x: (x[0], KINDS.index(x[2])))
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
@@ -268,9 +300,11 @@ def _report(formats: SecretFormats) -> Callable[[Iterator[pa.RecordBatch]], Iter
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, texts = {k: [] for k in KINDS}, [], []
-            for known, others in zip(batch.column("known").to_pylist(), batch.column("others").to_pylist()):
-                base = [(s["start"], s["end"], s["kind"]) for s in known]
-                more = [(s["start"], s["end"], FORMAT) for s in others if formats.is_secret(s["value"])]
+            for value in batch.column("text"):
+                text = value.as_py() or ""
+                known = known_spans(text)
+                base = [(start, end, kind) for kind, start, end, *_ in known]
+                more = [(start, end, FORMAT) for start, end in formats.secret_tokens(text, known)]
                 for kind in KINDS:
                     counts[kind].append(sum(s[2] == kind for s in base + more))
                 digests.append(hashlib.sha256(_joined(base).encode()).hexdigest())
@@ -283,41 +317,25 @@ def _report(formats: SecretFormats) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return report
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
-
-def learn_formats(scanned: DataFrame) -> SecretFormats:
-    """Learn the automata from a scan: of each kind of credential, of words and
-    of numbers the ``FIT_TOKENS`` distinct values with the smallest hash."""
-    labelled = scanned.select(F.explode("known").alias("s")).select("s.kind", "s.value")
-    plain = scanned.select(F.explode("plain").alias("value"))
-    plain = plain.select(F.when(F.col("value").rlike("^[0-9]"), "number").otherwise("word").alias("kind"), "value")
-    values = stored(labelled.unionByName(plain).distinct())
-    samples = {}
-    for kind in ("word", "number", ASSIGN, ACCESS, HEX):
-        chosen = values.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value").limit(FIT_TOKENS)
-        samples[kind] = [r["value"] for r in chosen.select("value").collect()]
-    return SecretFormats({"": samples.pop("word") + samples.pop("number"), **samples})
-
-
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find secrets in every whole text.
 
     Returns for every row ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
     ``n_format`` (spans by kind), ``base_sha256`` (digest of the pattern
     matches) and ``spans``, all spans as ``kind:start:end`` in code points.
-    Null texts are empty.
+    Null texts are empty and an empty table gives no rows. Repeated rows are
+    reported as often as they occur; other columns are left out. The time
+    follows the length of a text.
     """
-    scanned = stored(_texts(docs, id_col, text_col).mapInArrow(_scan, SCANNED))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "doc_id long, n_assign long, n_access long, n_hex long, n_format long, base_sha256 string, spans string"
-    return scanned.mapInArrow(_report(learn_formats(scanned)), schema)
+    return texts.mapInArrow(_report(learn_formats(texts.select("text"))), schema)
 
 
 def redact(text: str, formats: SecretFormats, mark: str = "[secret]") -> str:
     """``text`` with the value of every secret replaced by ``mark``."""
-    known, others = scan_text(text)
-    values = sorted([(c, d) for *_, c, d in known] + [(a, b) for a, b in others if formats.is_secret(text[a:b])])
+    known = known_spans(text)
+    values = sorted([(a, b) for *_, a, b in known] + formats.secret_tokens(text, known))
     parts, at = [], 0
     for start, end in values:
         if start >= at:
@@ -329,8 +347,7 @@ def redact(text: str, formats: SecretFormats, mark: str = "[secret]") -> str:
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with all secrets in its texts redacted and every other column
     as it was. Null texts stay null."""
-    plain = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    formats = learn_formats(stored(plain.mapInArrow(_scan, SCANNED)))
+    formats = learn_formats(docs.select(F.col(text_col).cast("string").alias("text")))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

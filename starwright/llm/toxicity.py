@@ -103,7 +103,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     Neighbouring tokens of one sign are joined first; the scan then keeps
     segments with the sums before and after them, and merges a new one with
-    the last that starts lower and ends lower.
+    the last that starts lower and ends lower. Each kept segment links to the
+    last one before it that starts lower, so no segment is passed over twice
+    and the time follows the length of the text.
     """
     positive = scores > 0
     if not positive.any():
@@ -111,19 +113,20 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     edges = np.concatenate([[0], np.flatnonzero(np.diff(positive)) + 1])
     sums = np.cumsum(np.add.reduceat(scores, edges)).tolist()
     edges = [*edges.tolist(), len(scores)]
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     for k in range(0 if positive[0] else 1, len(edges) - 1, 2):
         start, end, low, high = edges[k], edges[k + 1], sums[k - 1] if k else 0.0, sums[k]
-        while kept:
-            j = len(kept) - 1
-            while j >= 0 and kept[j][2] >= low:
-                j -= 1
-            if j < 0 or kept[j][3] >= high:
+        lower = len(kept) - 1
+        while True:
+            while lower >= 0 and kept[lower][2] >= low:
+                lower = kept[lower][4]
+            if lower < 0 or kept[lower][3] >= high:
                 break
-            start, low = kept[j][0], kept[j][2]
-            del kept[j:]
-        kept.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in kept]
+            start, _, low, _, before = kept[lower]
+            del kept[lower:]
+            lower = before
+        kept.append((start, end, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in kept]
 
 
 def _scored(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -45,6 +46,15 @@ def test_maximal_segments_by_definition():
         assert [(a, b, pytest.approx(s)) for a, b, s in best_first(scores)] == got
 
 
+def test_segments_of_a_million_words_take_seconds():
+    rng = np.random.default_rng(3)
+    falling = np.where(np.arange(1_000_000) % 2, -1.1, 1.0)
+    for scores in (falling, -falling[::-1], np.where(falling > 0, 1.1, -1.0), rng.normal(-0.1, 1, 1_000_000)):
+        started = time.process_time()
+        toxicity.maximal_segments(scores)
+        assert time.process_time() - started < 15
+
+
 def test_a_model_without_both_classes_rejects_nothing(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
