@@ -21,6 +21,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,10 @@ SEPARATOR = 0
 ROUNDS = 150
 STEEPNESS = 3.0
 NEARLY = 0.999
+# Share of what a configuration could cover that a round takes of it.
+STEP = 0.25
+# How far from the dearest the last configurations of the program may be.
+SLACK = 0.3
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,11 +122,83 @@ def _dearest(lengths: np.ndarray, prices: np.ndarray, window: int) -> tuple[np.n
     return value, choice
 
 
+class _Patterns:
+    """Configurations for one set of prices, from one knapsack table."""
+
+    def __init__(self, lengths: np.ndarray, prices: np.ndarray, window: int):
+        value, choice = _dearest(lengths, prices, window)
+        self.best, self.window = float(value[window]), window
+        # The highest price of a configuration around each length.
+        self.around = prices + value[window - lengths]
+        self.sizes, self.next_in = lengths.tolist(), choice.tolist()
+
+    def near(self, share: float) -> list[int]:
+        """Lengths whose configuration has ``share`` of the highest price, dearest first."""
+        near = np.flatnonzero(self.around >= share * self.best)
+        return near[np.argsort(-self.around[near], kind="stable")].tolist()
+
+    def around_length(self, first: int) -> dict[int, int]:
+        pattern, room = {first: 1}, self.window - self.sizes[first]
+        while self.next_in[room] >= 0:
+            k = self.next_in[room]
+            pattern[k] = pattern.get(k, 0) + 1
+            room -= self.sizes[k]
+        return pattern
+
+
+def _first_prices(lengths: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
+    """Prices to start from. By size alone, pieces that fit nowhere beside others
+    are too cheap; so for some least size, those that leave no room for a piece
+    of it cost a whole sequence and smaller pieces next to nothing. No
+    configuration costs more than one sequence then. The dearest such prices win."""
+    size = lengths / window
+    options = [size]
+    for least in lengths[2 * lengths <= window].tolist():
+        options.append(np.where(lengths > window - least, 1.0, np.where(lengths < least, 0.0, size)))
+    return max(options, key=lambda prices: float(prices @ counts)) + 0.001 * size
+
+
+def _priced(worth: np.ndarray, open_share: np.ndarray) -> np.ndarray:
+    """Multiplicative weights: what is covered less than the others costs more."""
+    return worth * np.exp(STEEPNESS * (open_share - open_share.max()))
+
+
+def solve_program(
+    lengths: np.ndarray, counts: np.ndarray, window: int = WINDOW, rounds: int = ROUNDS
+) -> tuple[dict[tuple[tuple[int, int], ...], float], float]:
+    """Cover ``counts`` pieces of each length with fractional amounts of configurations.
+
+    Returns the amount of each configuration, given as (index of a length, how
+    often) pairs, and a lower bound for any solution: at any prices, the pieces
+    together cost at most the number of sequences times the dearest
+    configuration. Each round takes configurations a little further from the
+    dearest; after ``rounds`` any will do, and each uses up a length.
+    """
+    left, amounts = counts.astype(float), defaultdict(float)
+    worth, bound = _first_prices(lengths, counts, window), 0.0
+    for step in count(1):
+        some = np.flatnonzero(left > 1e-9 * counts)
+        if not len(some):
+            return amounts, bound
+        prices = _priced(worth[some], left[some] / counts[some])
+        patterns = _Patterns(lengths[some], prices, window)
+        bound = max(bound, float(prices @ counts[some]) / patterns.best)
+        for first in patterns.near(1 - SLACK * (step / rounds) ** 2 if step <= rounds else 0.0):
+            pattern = {int(some[k]): n for k, n in patterns.around_length(first).items()}
+            amount = min(left[k] / n for k, n in pattern.items()) * (STEP if step <= rounds else 1)
+            if amount > 0:
+                amounts[tuple(sorted(pattern.items()))] += amount
+                for k, n in pattern.items():
+                    left[k] = max(0.0, left[k] - amount * n)
+
+
 def plan_sequences(histogram: dict[int, int], window: int = WINDOW, rounds: int = ROUNDS) -> list[tuple[int, list[int]]]:
     """Sequences for a length histogram: (how many, lengths in order).
 
-    Every piece of the histogram has exactly one place and no sequence
-    exceeds ``window``.
+    The program's solution is rounded down to whole sequences. What that leaves
+    over is less than a sequence for each configuration, however many pieces
+    there are; it is packed at prices of its own, in whole sequences. Every piece
+    of the histogram has exactly one place and no sequence exceeds ``window``.
     """
     lengths = np.array(sorted(k for k, n in histogram.items() if n > 0), dtype=np.int64)
     if not len(lengths):
@@ -129,33 +206,24 @@ def plan_sequences(histogram: dict[int, int], window: int = WINDOW, rounds: int
     counts = np.array([histogram[int(k)] for k in lengths], dtype=np.int64)
     left = counts.copy()
     planned: dict[tuple[int, ...], int] = defaultdict(int)
+
+    def take(pattern: dict[int, int], times: int) -> None:
+        if times:
+            planned[tuple(int(lengths[k]) for k in sorted(pattern, reverse=True) for _ in range(pattern[k]))] += times
+            for k, n in pattern.items():
+                left[k] -= times * n
+
+    for pairs, amount in solve_program(lengths, counts, window, rounds)[0].items():
+        take(dict(pairs), min(int(amount), *(int(left[k]) // n for k, n in pairs)))
+    rest = np.maximum(left, 1)
     for _ in range(rounds):
         some = np.flatnonzero(left)
         if not len(some):
             break
-        # Multiplicative weights: what is covered less than the others costs more.
-        open_share = left[some] / counts[some]
-        prices = lengths[some] * np.exp(STEEPNESS * (open_share - open_share.max()))
-        value, choice = _dearest(lengths[some], prices, window)
-        # One table prices the best configuration around every length; all
-        # that come close to the dearest are used in part, in whole sequences.
-        around = prices + value[window - lengths[some]]
-        indexes, sizes, next_in = some.tolist(), lengths[some].tolist(), choice.tolist()
-        near = np.flatnonzero(around >= NEARLY * value[window])
-        for first in near[np.argsort(-around[near], kind="stable")].tolist():
-            if not left[indexes[first]]:
-                continue
-            pattern, room = {indexes[first]: 1}, window - sizes[first]
-            while next_in[room] >= 0:
-                k = next_in[room]
-                pattern[indexes[k]] = pattern.get(indexes[k], 0) + 1
-                room -= sizes[k]
-            most = min(int(left[k]) // n for k, n in pattern.items())
-            times = -(-most // 4)
-            if times:
-                planned[tuple(int(lengths[k]) for k in sorted(pattern, reverse=True) for _ in range(pattern[k]))] += times
-                for k, n in pattern.items():
-                    left[k] -= times * n
+        patterns = _Patterns(lengths[some], _priced(lengths[some], left[some] / rest[some]), window)
+        for first in patterns.near(NEARLY):
+            pattern = {int(some[k]): n for k, n in patterns.around_length(first).items()}
+            take(pattern, -(-min(int(left[k]) // n for k, n in pattern.items()) // 4))
     for pattern, times in _best_fit(lengths, left, window):
         planned[pattern] += times
     return [(times, list(pattern)) for pattern, times in planned.items()]
