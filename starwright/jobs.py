@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starwright.plans import checks, history, incremental, ingest, refresh, reports, surrogates
+from starwright.plans import checks, history, incremental, ingest, refresh, repurchase, reports, surrogates
 from starwright.streaming import extracts as extract_streams
 from starwright.streaming import sales as sales_streams
 
@@ -41,7 +41,7 @@ def _collect() -> dict:
         "sales_stream_dedup": sales_streams.run_sales_stream_dedup,
         "extract_stream_ingest": extract_streams.run_extract_stream_ingest,
     }
-    for module in (checks, reports, history):
+    for module in (checks, reports, history, repurchase):
         for name in dir(module):
             if name.startswith("run_"):
                 jobs[name[len("run_"):]] = getattr(module, name)
