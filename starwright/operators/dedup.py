@@ -12,24 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of one key that a task may get.
+KEY_ROWS_PER_TASK = 5_000_000
+
 
 def max_per_key(df: DataFrame, key: str, ts: str, alias: str = "max_ts") -> DataFrame:
     """Latest non-NULL ``ts`` per ``key`` (NULL keys form one group)."""
     return df.groupBy(key).agg(F.max(ts).alias(alias))
 
 
-def latest_with_ties(df: DataFrame, key: str, ts: str, min_ts=None) -> DataFrame:
+def latest_with_ties(df: DataFrame, key: str, ts: str, min_ts=None, key_rows: int = KEY_ROWS_PER_TASK) -> DataFrame:
     """Keep every row whose ``ts`` equals the newest non-NULL ``ts`` of its key.
 
     Rows with a NULL key are dropped; a key whose newest value is NULL, or
     earlier than ``min_ts`` when given, disappears. Ties all stay, exact
     repeats included. The rank limit also holds before the shuffle, so of a
-    hot key each task sends only the rows on its own newest date.
+    hot key each task sends only the rows on its own newest date. Keys with more
+    than ``key_rows`` rows on their newest date get that date from a small
+    aggregate instead, and their rows are spread over all tasks.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    newest = Window.partitionBy(key).orderBy(F.col(ts).desc())
-    kept = rows.withColumn("__rank", F.rank().over(newest)).where(F.col("__rank") <= 1).drop("__rank")
-    return kept if min_ts is None else kept.where(F.col(ts) >= F.lit(min_ts))
+    on_date = rows.groupBy(F.col(key).alias("__hot"), F.col(ts).alias("__newest")).agg(F.count(F.lit(1)).alias("__n"))
+    last = on_date.groupBy("__hot").agg(F.max("__newest").alias("__newest"), F.max_by("__n", "__newest").alias("__n"))
+    # At most one key for every ``key_rows`` rows.
+    hot = F.broadcast(last.where(F.col("__n") > key_rows).drop("__n"))
+    marked = rows.join(hot, F.col(key) == F.col("__hot"), "left").where(F.col("__hot").isNull() | (F.col(ts) == F.col("__newest")))
+    spread = F.when(F.col("__hot").isNotNull(), F.monotonically_increasing_id())
+    newest = Window.partitionBy(key, "__spread").orderBy(F.col(ts).desc())
+    kept = marked.withColumn("__spread", spread).withColumn("__rank", F.rank().over(newest)).where(F.col("__rank") <= 1)
+    return (kept if min_ts is None else kept.where(F.col(ts) >= F.lit(min_ts))).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str] | None = None) -> DataFrame:

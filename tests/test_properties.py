@@ -357,3 +357,25 @@ def test_kmeans_runs_until_it_is_stable(spark):
     distance = lambda p, c: sum((a - b) ** 2 for a, b in zip(p, c))
     for k, points in members.items():
         assert all(distance(p, centres[k]) <= min(distance(p, c) for c in centres.values()) + 1e-6 for p in points)
+
+
+def test_rows_of_a_hot_key_are_spread(spark):
+    # One id holds a third of the rows, all on its newest date but a few.
+    rows = [(i if i % 3 else 0, dt.date(2024, 1, 1 + i % 2 * (i % 3 > 0)), i) for i in range(3_000)]
+    rows += [(0, dt.date(2023, 5, 5), -1), (None, dt.date(2024, 1, 1), -2), (7, None, -3)]
+    df = spark.createDataFrame(rows, "id int, day date, v int").repartition(4)
+    newest = {}
+    for key, day, _ in rows:
+        if key is not None and day:
+            newest[key] = max(day, newest.get(key, day))
+    expected = sorted(r for r in rows if r[0] is not None and r[1] == newest[r[0]])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for key_rows in (100, 10_000):
+            kept = dedup.latest_with_ties(df, "id", "day", key_rows=key_rows)
+            assert sorted(map(tuple, kept.collect())) == expected
+            tasks = kept.where("id = 0").select(F.spark_partition_id()).distinct().count()
+            assert (tasks > 4) == (key_rows == 100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
