@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.tables import read_table, stored
 
+# The marks around a turn. Texts and names must not hold them.
+MARKS = r"<\|(im_start|im_end)\|>"
+
+
+def without_marks(text: Column) -> Column:
+    """Marks inside a text lose their bars, so no text can fake another turn."""
+    return F.regexp_replace(text, MARKS, "<$1>")
 
 
 def rotate_perspectives(
@@ -21,7 +28,8 @@ def rotate_perspectives(
     ``rendered`` (the turn with its header and end mark), ``trained`` (true
     for the assistant's own turns) and ``mask_start`` and ``mask_end``, the
     characters of ``rendered`` that count for the loss (null elsewhere).
-    Sorted by turn, the rows of one view are its dialogue.
+    Sorted by turn, the rows of one view are its dialogue. Turn marks inside a
+    text or a name lose their bars.
 
     System turns are instructions for everyone: they appear in each view and
     have none of their own, unless a conversation has no other speaker. A
@@ -33,7 +41,7 @@ def rotate_perspectives(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),
-        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+        without_marks(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"),
     ).where(F.col("conv_id").isNotNull())
     speakers = said.groupBy("conv_id", "speaker").agg(F.count(F.lit(1)).alias("turns"))
     people = speakers.where("speaker != 'system'")
@@ -45,7 +53,7 @@ def rotate_perspectives(
     own = F.col("speaker") == F.col("assistant")
     name = F.when(own, F.lit("assistant")).when(F.col("speaker") == "system", F.lit("system"))
     header = F.concat(
-        F.lit("<|im_start|>"), F.coalesce(name, F.concat(F.lit("user name="), F.col("speaker"))), F.lit("\n")
+        F.lit("<|im_start|>"), F.coalesce(name, F.concat(F.lit("user name="), F.translate(without_marks(F.col("speaker")), "\n", " "))), F.lit("\n")
     )
     return (
         said.join(views, "conv_id")
