@@ -154,10 +154,12 @@ def _ranked(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", visited: float = VISITED
 ) -> DataFrame:
     """The ``k`` nearest rows by cosine for every row that ``is_query`` marks.
 
+    Each query visits the share ``visited`` of all vectors; 1 makes the search exact.
+
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the
     smaller id and a row is never its own neighbour. Null and zero vectors,
     those with null or non-finite numbers, of another dimension than most, or
@@ -173,7 +175,7 @@ def nearest_vectors(
     rows = rows.withColumn("hash", F.xxhash64("vector")).withColumn("check", F.xxhash64(F.lit(1), "vector"))
     size = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if size is None or size[0] < 2:
+    if size is None:
         return empty
     rows = rows.where(F.size("vector") == size[0])
 
@@ -199,7 +201,7 @@ def nearest_vectors(
     held = np.zeros((CENTROIDS, CENTROIDS), dtype=np.int64)
     for code, second, n in index.groupBy("code", "second").count().collect():
         held[code, second] = n
-    enough = max(VISITED * held.sum(), 20.0 * k)
+    enough = max(visited * held.sum(), 20.0 * k)
 
     queries = entries.join(asked.select("hash", "check").distinct(), ["hash", "check"], "left_semi")
     visits = stored(

@@ -90,6 +90,24 @@ def test_nearest_vectors_recall(spark):
     assert copies == [0, 3001, 3002, 3003, 3004]
 
 
+def test_exact_search_and_short_vectors(spark):
+    rng = np.random.default_rng(5)
+    for dimension in (1, 2, 7):
+        points = rng.normal(size=(400, dimension))
+        # A clashing name and a repeated row change nothing.
+        rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(points)], "vec_id long, embedding array<double>, vector string")
+        got = vector_search.nearest_vectors(rows.union(rows.where("vec_id = 7")), F.col("vec_id") % 50 == 0, visited=1.0).collect()
+        found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in got if r["vec_id"] != 7}
+        units = points / np.linalg.norm(points, axis=1, keepdims=True)
+        for q in range(0, 400, 50):
+            scores = np.round(units @ units[q], 12)
+            scores[q] = -9
+            best = [int(v) for v in np.lexsort((np.arange(400), -scores))[:5]]
+            answers = [found[q, k][0] for k in range(1, 6) if (q, k) in found]
+            assert answers == [v for v in best if v != 7][: len(answers)] and len(answers) >= 3
+    assert vector_search.nearest_vectors(rows.limit(0), F.col("vec_id") % 50 == 0).collect() == []
+
+
 def test_perspectives(spark):
     """A made-up dialogue of three speakers with instructions."""
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "!"), (2, 0, "system", "x"), (None, 0, "ann", "lost")]
