@@ -5,12 +5,17 @@
   dimension only after checking its size, and otherwise shuffles both sides
   with the fact's hot keys salted so that one key holding a large share of
   the fact is spread over many tasks.
+* :func:`star_join` joins a fact to several dimensions and finds the hot keys of
+  all of them in one pass over the fact.
 * :func:`not_in` reproduces SQL ``NOT IN`` (null-aware) for large parents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +88,7 @@ def dimension_join(
     hot_share: float = DEFAULT_HOT_SHARE,
     salts: int = DEFAULT_SALTS,
     condition: Column | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact_key == dim_key``, adding ``dim_cols``.
 
@@ -94,7 +100,7 @@ def dimension_join(
     are salted over ``salts`` values or more and their dimension rows
     replicated, so no task receives a whole hot key.
     ``condition`` (over fact and dimension columns) narrows the matches,
-    e.g. to a validity range.
+    e.g. to a validity range. ``hot`` gives the hot keys where they are known.
     """
     d = dim.select(dim_key.alias("__dkey"), *[F.col(c) for c in dim_cols])
     f = fact.withColumn("__fkey", fact_key)
@@ -104,7 +110,71 @@ def dimension_join(
         cond = f["__fkey"] == d["__dkey"]
         out = f.join(F.broadcast(d), cond if condition is None else cond & condition, how)
         return out.drop("__fkey", "__dkey")
-    return _salted_join(f, d, how, hot_share, salts, condition)
+    if hot is None:
+        hot = hot_keys(f, "__fkey", hot_share, salts)
+    return _salted_join(f, d, how, hot, condition)
+
+
+@dataclass
+class Dimension:
+    """A dimension table, the keys it is joined by and the columns it adds."""
+
+    table: DataFrame
+    fact_key: Column
+    key: Column
+    columns: Sequence[str]
+
+
+def star_join(fact: DataFrame, dimensions: Sequence[Dimension], broadcast: bool | None = None) -> DataFrame:
+    """Left join ``fact`` to every dimension, each as :func:`dimension_join` does.
+
+    The hot keys of all dimensions that are too large to broadcast are counted
+    together on ``fact`` itself, before the first join.
+    """
+    small = [
+        fits_broadcast(d.table.select(d.key.alias("__dkey"), *d.columns)) if broadcast is None else broadcast for d in dimensions
+    ]
+    large = [i for i, fits in enumerate(small) if not fits]
+    hot = dict(zip(large, hot_keys_together(fact, [dimensions[i].fact_key for i in large]))) if large else {}
+    for i, d in enumerate(dimensions):
+        fact = dimension_join(fact, d.table, d.fact_key, d.key, d.columns, broadcast=small[i], hot=hot.get(i))
+    return fact
+
+
+def hot_keys_together(
+    fact: DataFrame, keys: Sequence[Column], share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS
+) -> list[DataFrame]:
+    """:func:`hot_keys` of several key expressions, counted in one aggregation.
+
+    The driver holds the result, whose size :func:`hot_keys` bounds for each key.
+    """
+    types = [f.dataType for f in fact.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).schema]
+    one_of = [
+        F.struct(F.lit(i).alias("which"), *[(k if i == j else F.lit(None).cast(types[j])).alias(f"k{j}") for j, k in enumerate(keys)])
+        for i in range(len(keys))
+    ]
+    each = fact.select(F.explode(F.array(*one_of)).alias("key")).select("key.*")
+    each = each.where(reduce(or_, [F.col(f"k{i}").isNotNull() for i in range(len(keys))]))
+    names = ["which", *[f"k{i}" for i in range(len(keys))]]
+    counts = each.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
+    found = counts.where(F.col("__n") >= F.lit(_hot_rows(fact, share))).withColumn("__salts", _salts(salts)).collect()
+    return [
+        fact.sparkSession.createDataFrame(
+            [(r[f"k{i}"], r["__salts"]) for r in found if r["which"] == i],
+            T.StructType([T.StructField("__hot", types[i]), T.StructField("__salts", T.IntegerType())]),
+        )
+        for i in range(len(keys))
+    ]
+
+
+def _hot_rows(fact: DataFrame, share: float) -> int:
+    """From how many rows on a key is hot."""
+    return max(1, min(int(row_count(fact) * share), KEY_ROWS_PER_TASK))
+
+
+def _salts(least: int) -> Column:
+    """Salt values for a key with ``__n`` rows."""
+    return F.greatest(F.lit(least), F.ceil(F.col("__n") / F.lit(KEY_ROWS_PER_TASK)).cast("int"))
 
 
 def hot_keys(fact: DataFrame, key_col: str, share: float, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -115,17 +185,13 @@ def hot_keys(fact: DataFrame, key_col: str, share: float, salts: int = DEFAULT_S
     for every ``KEY_ROWS_PER_TASK`` rows of the fact (200,000 for 10**12 rows).
     """
     counts = fact.where(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count(F.lit(1)).alias("__n"))
-    threshold = max(1, min(int(row_count(fact) * share), KEY_ROWS_PER_TASK))
-    needed = F.ceil(F.col("__n") / F.lit(KEY_ROWS_PER_TASK)).cast("int")
-    return counts.where(F.col("__n") >= F.lit(threshold)).select(
-        F.col(key_col).alias("__hot"), F.greatest(F.lit(salts), needed).alias("__salts")
+    return counts.where(F.col("__n") >= F.lit(_hot_rows(fact, share))).select(
+        F.col(key_col).alias("__hot"), _salts(salts).alias("__salts")
     )
 
 
-def _salted_join(
-    f: DataFrame, d: DataFrame, how: str, hot_share: float, salts: int, condition: Column | None = None
-) -> DataFrame:
-    hot = F.broadcast(hot_keys(f, "__fkey", hot_share, salts))
+def _salted_join(f: DataFrame, d: DataFrame, how: str, hot: DataFrame, condition: Column | None = None) -> DataFrame:
+    hot = F.broadcast(hot)
     # The salt hashes the row with its position in the input, so copies of
     # one row are spread too. Spark treats the position as nondeterministic
     # and reruns dependent stages as a whole if a map task must be retried.

@@ -2,7 +2,7 @@
 
 The dimensions carry gap-free surrogate keys computed without a
 single-partition window (see :mod:`starwright.operators.keys`). The fact
-joins sales lines to the dimensions through :func:`dimension_join`, which
+joins sales lines to the dimensions through :func:`star_join`, which
 broadcasts a dimension only after checking its size and otherwise salts the
 fact's hot keys.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.parse import parse_int_text
 from starwright.functions.text import conform_key
-from starwright.operators.joins import conformed_key_join, dimension_join
+from starwright.operators.joins import Dimension, conformed_key_join, star_join
 from starwright.operators.keys import dense_sequence
 
 DIM_CUSTOMER_COLUMNS = [
@@ -70,10 +70,12 @@ def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: D
     """Silver customers left-joined to demographics and then locations on
     the conformed customer number. Each matching row multiplies; no match
     gives NULLs. Keeps the source columns, prefixed by origin."""
-    demo = demographics.select(F.col("cid").alias("demo_cid"), "bdate", "gen")
-    loc = locations.select(F.col("cid").alias("loc_cid"), "cntry")
-    joined = conformed_key_join(customers, demo, "cst_key", "demo_cid")
-    return conformed_key_join(joined, loc, "cst_key", "loc_cid")
+    # One key for both joins, so that the customers are partitioned once.
+    keyed = customers.withColumn("__key", conform_key("cst_key"))
+    demo = demographics.select(conform_key("cid").alias("__demo_key"), F.col("cid").alias("demo_cid"), "bdate", "gen")
+    loc = locations.select(conform_key("cid").alias("__loc_key"), F.col("cid").alias("loc_cid"), "cntry")
+    joined = keyed.join(demo, F.col("__key") == F.col("__demo_key"), "left").join(loc, F.col("__key") == F.col("__loc_key"), "left")
+    return joined.drop("__key", "__demo_key", "__loc_key")
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -148,22 +150,11 @@ def sales_with_dimensions(
     """
     product_cols = ["product_key"] + [c for c in (product_cols or []) if c != "product_key"]
     customer_cols = ["customer_id"] + [c for c in (customer_cols or []) if c != "customer_id"]
-    with_product = dimension_join(
-        sales,
-        products,
-        conform_key("sls_prd_key"),
-        conform_key("product_number"),
-        product_cols,
-        broadcast=broadcast,
-    )
-    return dimension_join(
-        with_product,
-        customers,
-        parse_int_text("sls_cust_id"),
-        F.col("customer_id"),
-        customer_cols,
-        broadcast=broadcast,
-    )
+    dimensions = [
+        Dimension(products, conform_key("sls_prd_key"), conform_key("product_number"), product_cols),
+        Dimension(customers, parse_int_text("sls_cust_id"), F.col("customer_id"), customer_cols),
+    ]
+    return star_join(sales, dimensions, broadcast)
 
 
 def fact_sales(

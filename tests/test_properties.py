@@ -12,7 +12,7 @@ from starwright.functions import parse
 from starwright.operators import dedup, joins, keys, ranking
 from starwright.operators.forecast import linear_trend_forecast
 from starwright.operators.segment import kmeans
-from starwright.plans import checks, history, ingest, reports
+from starwright.plans import checks, gold, history, ingest, reports
 from starwright.plans.inputs import Inputs
 from starwright.sources import extracts
 
@@ -379,3 +379,35 @@ def test_rows_of_a_hot_key_are_spread(spark):
             assert (tasks > 4) == (key_rows == 100)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_hot_keys_of_two_dimensions_are_found_together(spark):
+    """Made-up sales in which one product and one customer hold most lines."""
+    lines = [("hot" if i % 3 else f"p{i}", 7 if i % 2 else i, i) for i in range(300)] + [(None, None, 300), (None, 7, 301)]
+    fact = spark.createDataFrame(lines, "p string, c int, line int")
+    products, customers = joins.hot_keys_together(fact, [F.col("p"), F.col("c")], share=0.1, salts=4)
+    assert [tuple(r) for r in products.collect()] == [("hot", 4)]
+    assert [tuple(r) for r in customers.collect()] == [(7, 4)]
+
+    names = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("p0", "c")], "k string, product string")
+    people = spark.createDataFrame([(7, "x"), (8, "y"), (None, "z")], "k int, customer string")
+    dimensions = [joins.Dimension(names, F.col("p"), F.col("k"), ["product"]), joins.Dimension(people, F.col("c"), F.col("k"), ["customer"])]
+    key = lambda r: [str(v) for v in r]
+    small, large = (sorted(joins.star_join(fact, dimensions, broadcast=b).collect(), key=key) for b in (True, False))
+    assert small == large and len(large) == 302 + 200
+
+
+def test_customers_are_partitioned_once_for_both_joins(spark):
+    customers = spark.createDataFrame([(1, "AW1"), (2, None), (3, "aw3 ")], "cst_id int, cst_key string")
+    demographics = spark.createDataFrame([("aw1", None, "Male"), ("AW3", None, "Female"), (None, None, "Male")], "cid string, bdate date, gen string")
+    locations = spark.createDataFrame([("AW1", "France"), ("AW1", "Spain")], "cid string, cntry string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = gold.enrich_customers(customers, demographics, locations)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = joined.select("cst_id", "gen", "cntry").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert sorted(map(tuple, rows), key=str) == [(1, "Male", "France"), (1, "Male", "Spain"), (2, None, None), (3, "Female", None)]
