@@ -14,20 +14,17 @@ three quarters of the union. The join runs in three steps:
    texts with that key. So a large group of near copies is spread over tasks
    of bounded size and no pair is missed.
 3. Each cell builds inverted lists from shingle to text and answers
-   T-occurrence queries with DivideSkip: the longest lists are set aside, the
-   short ones are heap-merged, and what occurs often enough in them is looked
-   up in the long ones by binary search. Overlaps are exact. A text that is
-   already in the cell's main group asks no query of its own, so a group of
-   thousands of copies costs about as many steps as it has texts.
+   T-occurrence queries: of the lists of a text the T - 1 longest are set aside,
+   and only what occurs in the others is counted in full. Overlaps are exact. A
+   text is not compared within its own group, and one in the cell's main group
+   asks no query, so neither thousands of copies nor as many texts that only come
+   near the limit are compared pair by pair.
 
 The components of the links give each group its smallest id.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,9 +93,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def required_overlap(size: int) -> int:
-    """Fewest common shingles that a text of ``size`` needs with any partner."""
-    return -(-3 * size // 4)
+def required_overlap(size: int, others: np.ndarray) -> np.ndarray:
+    """Fewest common shingles that link a text of ``size`` to texts of ``others``."""
+    return np.maximum(-(-3 * size // 4), -(-3 * (size + others) // 7))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of many ranges one after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class InvertedLists:
@@ -108,43 +111,40 @@ class InvertedLists:
         self.sizes = np.array([len(s) for s in sets])
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
         texts = np.repeat(np.arange(len(sets)), self.sizes)
-        _, self.list_of, self.lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        self.entries = texts[np.argsort(self.list_of, kind="stable")]
-        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
-
-    def search(self, text: int, least: int) -> dict[int, int]:
-        """Texts that occur in at least ``least`` of the lists of ``text``,
-        with their number of occurrences (DivideSkip)."""
-        own = self.list_of[self.bounds[text] : self.bounds[text + 1]]
-        own = own[np.argsort(self.lengths[own], kind="stable")]
-        longest = int(self.lengths[own[-1]])
-        n_long = min(least - 1, int(least / (0.0085 * math.log2(longest + 1) + 1)))
-        lists = [self.entries[a:b].tolist() for a, b in zip(self.starts[own], self.starts[own + 1])]
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-
-        found: dict[int, int] = {}
-        current, count = -1, 0
-        for entry in heapq.merge(*short):
-            if entry == current:
-                count += 1
-                continue
-            if count >= least - n_long:
-                found[current] = count
-            current, count = entry, 1
-        if count >= least - n_long:
-            found[current] = count
-        found.pop(text, None)
-
-        result = {}
-        for candidate, count in found.items():
-            for k, entries in enumerate(long):
-                if count + len(long) - k < least:
-                    break
-                at = bisect_left(entries, candidate)
-                count += at < len(entries) and entries[at] == candidate
-            if count >= least:
-                result[candidate] = count
-        return result
+        _, list_of, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Lists are numbered from the shortest; each text has its own in that order.
+        rank = np.empty(len(lengths), dtype=np.int64)
+        rank[np.argsort(lengths, kind="stable")] = np.arange(len(lengths))
+        self.lists = np.sort(texts * len(rank) + rank[list_of]) - texts * len(rank)
+        order = np.argsort(self.lists, kind="stable")
+        self.entries, self.places = texts[order], order - self.bounds[texts[order]]
+        self.starts = np.concatenate([[0], np.cumsum(np.sort(lengths))])
+        self.marked = np.zeros(len(rank), dtype=np.int64)
+
+    def search(self, text: int, least: int | np.ndarray) -> dict[int, int]:
+        """Texts that occur in at least ``least`` of the lists of ``text``, with
+        their number of occurrences. ``least`` may differ from text to text.
+
+        Two texts that share T lists have the shortest of these before the last
+        T - 1 places of both. Only texts found there are counted in full.
+        """
+        size, least = self.sizes[text], np.broadcast_to(least, self.sizes.shape)
+        own = self.lists[self.bounds[text] : self.bounds[text + 1]]
+        short = own[: max(0, size - least.min() + 1)]
+        lengths = self.starts[short + 1] - self.starts[short]
+        at = _ranges(self.starts[short], lengths)
+        found = self.entries[at]
+        early = (np.repeat(np.arange(len(short)), lengths) <= size - least[found]) & (self.places[at] <= (self.sizes - least)[found])
+        found = np.unique(found[early & (found != text)])
+        if not len(found):
+            return {}
+
+        sizes = self.sizes[found]
+        self.marked[own] = 1
+        common = np.add.reduceat(self.marked[self.lists[_ranges(self.bounds[found], sizes)]], np.cumsum(sizes) - sizes)
+        self.marked[own] = 0
+        enough = common >= least[found]
+        return dict(zip(found[enough].tolist(), common[enough].tolist()))
 
 
 def alike(common: int, size: int, other: int) -> bool:
@@ -160,31 +160,21 @@ def linked_groups(sets: list[np.ndarray], asks: list[bool], linked: list[bool])
     Where all ask, it is that of the first set. Other sets of the main group
     needn't ask, as those outside it do.
     """
-    group = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    def join(i: int, j: int) -> None:
-        a, b = sorted((find(i), find(j)))
-        group[b] = a
-
-    index, asking = InvertedLists(sets), np.flatnonzero(asks).tolist()
-    main = linked.index(True) if any(linked) else None
-    for i in np.flatnonzero(linked).tolist():
-        join(main, i)
-    if all(asks):
-        main = 0
-    for i in asking:
-        if main is not None and i != main and find(i) == find(main):
+    group = np.arange(len(sets))
+    known = np.flatnonzero(linked)
+    group[known] = known[:1]
+    main = 0 if all(asks) else known[0] if len(known) else None
+    index = InvertedLists(sets)
+    for i in np.flatnonzero(asks):
+        if main is not None and i != main and group[i] == group[main]:
             continue
-        for other, common in index.search(i, required_overlap(len(sets[i]))).items():
-            if alike(common, len(sets[i]), len(sets[other])):
-                join(i, other)
-    return [find(i) for i in range(len(sets))]
+        # More than a text has, for those that are in its group already.
+        least = np.where(group == group[i], index.sizes[i] + 1, required_overlap(index.sizes[i], index.sizes))
+        found = index.search(i, least)
+        if found:
+            joined = np.unique(group[[i, *found]])
+            group[np.isin(group, joined)] = joined[0]
+    return group.tolist()
 
 
 def _cell_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
