@@ -8,6 +8,8 @@ check over a source folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,14 +105,15 @@ def product_date_repairs(products: DataFrame) -> DataFrame:
 
 def sales_date_rejects(sales: DataFrame) -> DataFrame:
     """Non-blank sales date texts that the cleaning rule turns into NULL."""
-    cells = sales.select(
-        "sls_ord_num",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in SALES_DATE_COLUMNS])
-        ).alias("__c"),
-    ).select("sls_ord_num", "__c.column_name", "__c.raw_value")
-    v = F.col("raw_value")
-    return cells.where(v.isNotNull() & (F.trim(v) != F.lit("")) & parse_sales_date(v).isNull())
+    def rejected(c: str) -> F.Column:
+        return F.col(c).isNotNull() & (F.trim(c) != F.lit("")) & parse_sales_date(c).isNull()
+
+    cells = [
+        F.when(rejected(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in SALES_DATE_COLUMNS
+    ]
+    # Only lines with a rejected text are taken apart.
+    lines = sales.where(reduce(or_, [rejected(c) for c in SALES_DATE_COLUMNS]))
+    return lines.select("sls_ord_num", F.explode(F.array_compact(F.array(*cells))).alias("__c")).select("sls_ord_num", "__c.*")
 
 
 def sales_measure_repairs(sales: DataFrame) -> DataFrame:
