@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import conform_key, has_leading_space
+from starwright.operators.dedup import exact_repeats
 
 
 def _melt(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -103,22 +104,16 @@ def repeated_keys(df: DataFrame, key: str, conformed: bool = False, keep_null: b
 def table_profile(name: str, df: DataFrame, first_column: str) -> DataFrame:
     """Row count, distinct rows, repeated rows and NULL first-column rows.
 
-    One aggregation per table: rows are grouped on all columns (map-side
-    combined), then the groups are summed.
+    Distinct rows are all rows but the surplus copies, so only rows that
+    occur again are grouped on all columns.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
+    rows = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(first_column).isNull()).alias("null_first_column"))
+    surplus = exact_repeats(df, "__n").agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("repeated_rows"))
+    return rows.crossJoin(surplus).select(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("row_count"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col(first_column).isNull(), F.col("__n"))), F.lit(0)).cast("long").alias(
-            "null_first_column"
-        ),
-    ).select(
-        "table_name",
         "row_count",
-        "distinct_rows",
-        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
+        (F.col("row_count") - F.col("repeated_rows")).alias("distinct_rows"),
+        "repeated_rows",
         "null_first_column",
     )
 
