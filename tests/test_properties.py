@@ -3,13 +3,15 @@ small rows the tests build (odd rows included)."""
 
 import datetime as dt
 import random
+from collections import Counter
 
+import pytest
 from compare import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starwright.functions import parse
-from starwright.operators import dedup, joins, keys, ranking
+from starwright.operators import dedup, joins, keys, quality, ranking
 from starwright.operators.forecast import linear_trend_forecast
 from starwright.operators.segment import kmeans
 from starwright.plans import checks, gold, history, ingest, reports
@@ -411,3 +413,58 @@ def test_customers_are_partitioned_once_for_both_joins(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 3
     assert sorted(map(tuple, rows), key=str) == [(1, "Male", "France"), (1, "Male", "Spain"), (2, None, None), (3, "Female", None)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_sales_date_is_matched_against_one_pattern(spark):
+    df = spark.createDataFrame([("20240102",), ("2024-01-02",), ("240102",), ("2024-1-2 x",)], "v string")
+    parsed = df.repartition(1).select(parse.parse_sales_date("v").alias("d"))
+    assert [str(r["d"]) for r in parsed.collect()].count("2024-01-02") == 3
+    plan = _plan(parsed).lower()
+    assert plan.count("regexp_extract") + plan.count("rlike") == 1
+
+
+def test_only_lines_with_a_rejected_date_are_taken_apart(spark):
+    rows = [("a", "20240102", " ", None), ("b", "20241301", "0", "20240102"), ("c", "20240102", "20240102", "20240102")]
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_order_dt string, sls_ship_dt string, sls_due_dt string")
+    found = checks.sales_date_rejects(sales.repartition(2))
+    assert {tuple(r) for r in found.collect()} == {("b", "sls_order_dt", "20241301"), ("b", "sls_ship_dt", "0")}
+    assert "Filter" in _plan(found).split("Generate", 1)[1]
+
+
+def test_large_dimensions_are_joined_first_and_the_fact_is_not_sorted(spark, monkeypatch):
+    fact = spark.createDataFrame([(i % 7, i % 50 if i % 9 else None, i) for i in range(500)], "p int, c int, n int")
+    products = spark.createDataFrame([(i, f"p{i}") for i in range(5)], "p_id int, name string")
+    customers = spark.createDataFrame([(i, f"c{i}") for i in range(45)], "c_id int, country string")
+    dimensions = [
+        joins.Dimension(products, F.col("p"), F.col("p_id"), ["name"]),
+        joins.Dimension(customers, F.col("c"), F.col("c_id"), ["country"]),
+    ]
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_BYTES", 1000)
+    joined = joins.star_join(fact, dimensions)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.index("BroadcastHashJoin") < plan.index("ShuffledHashJoin")
+    got = {(r["p"], r["c"], r["n"], r["name"], r["country"]) for r in joined.collect()}
+    assert got == {
+        (i % 7, c, i, f"p{i % 7}" if i % 7 < 5 else None, f"c{c}" if c is not None and c < 45 else None)
+        for i in range(500)
+        for c in [i % 50 if i % 9 else None]
+    }
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 3])
+def test_repeated_rows_are_found_by_digests(spark, task_rows):
+    rows = [(i % 40, None if i % 3 else "x") for i in range(100)] + [(None, "x"), (None, "x"), (None, None)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(3)
+    expected = {row: n for row, n in Counter(rows).items() if n > 1}
+    assert {(r["a"], r["b"]): r["copies"] for r in dedup.exact_repeats(df, task_rows=task_rows).collect()} == expected
+
+
+def test_a_table_profile_groups_only_rows_that_occur_again(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None)], "k int, v string")
+    profile = quality.table_profile("t", df, "k")
+    assert [tuple(r) for r in profile.collect()] == [("t", 6, 3, 3, 2)]
+    assert "LeftSemi" in _plan(profile)
