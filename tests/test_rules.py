@@ -119,6 +119,17 @@ def test_sales_dates(spark):
     _check(spark, cases, lambda df: parse.parse_sales_date("v"))
 
 
+def test_sales_dates_hold_nothing_but_digits_and_dashes(spark):
+    # Made-up texts that a plain cast to a date would accept in part.
+    broken = ["2010121T", "2010121\t", "2010-12-1T", "2010-1-11T", "+2010-1-11", "12010-1-11", "\t2010-1-11", "10121T", "-201", "17521231"]
+    _check(spark, [(text, None) for text in broken] + [("17530101", D("1753-01-01"))], lambda df: parse.parse_sales_date("v"))
+
+
+def test_only_whole_numbers_are_read(spark):
+    cases = [("42", 42), ("4.2", None), ("12.0", None), ("4 2", None), ("\x0012", None), ("12\x1c", None), ("\t12\n", 12), ("2147483647", 2147483647)]
+    _check(spark, cases, lambda df: parse.parse_int_text("v"))
+
+
 def test_int_text_and_measures(spark):
     cases = [(" 12 ", 12), ("-5", -5), ("+7", 7), ("007", 7), ("1.5", None), ("1e2", None), ("2147483648", None), ("", None), ("x", None), (None, None)]
     _check(spark, cases, lambda df: parse.parse_int_text("v"))
