@@ -455,6 +455,24 @@ def test_large_dimensions_are_joined_first_and_the_fact_is_not_sorted(spark, mon
     }
 
 
+def test_a_dimension_beyond_the_shuffle_partitions_is_hashed_in_more_tasks(spark, monkeypatch):
+    fact = spark.createDataFrame([(i % 60 if i % 9 else None, i) for i in range(500)], "c int, n int")
+    customers = spark.createDataFrame([(i % 45, f"c{i}") for i in range(50)], "c_id int, country string")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = joins.measured_bytes(customers.select(F.col("c_id").alias("k"), "country"))
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", size // (2 * partitions))
+
+    def join(broadcast):
+        return joins.dimension_join(fact, customers, F.col("c"), F.col("c_id"), ["country"], broadcast=broadcast, size=size)
+
+    joined = join(False)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    salted = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "__salt" in line]
+    assert len(salted) == 2 and all("REPARTITION_BY_NUM" in line for line in salted)
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, join(True).collect()))
+
+
 @pytest.mark.parametrize("task_rows", [1_000_000, 3])
 def test_repeated_rows_are_found_by_digests(spark, task_rows):
     rows = [(i % 40, None if i % 3 else "x") for i in range(100)] + [(None, "x"), (None, "x"), (None, None)]
