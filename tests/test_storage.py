@@ -366,6 +366,19 @@ def test_new_sales_alone_are_added_to_the_fact(spark, fresh_warehouse):
     assert wh.load_audit().where("layer = 'gold' AND table_name = 'fact_sales'").orderBy(F.desc("started_at")).first().row_count == 1
 
 
+def test_sales_lines_are_joined_once_for_fact_and_flat_table(spark, fresh_warehouse, monkeypatch):
+    src = data_dir("odd")
+    alone = _sorted_rows(refresh.publish_fact_sales(spark, src))
+
+    def joined_again(*args, **kwargs):
+        raise AssertionError("the fact's rows are in the flat table")
+
+    monkeypatch.setattr(gold, "fact_sales", joined_again)
+    lines = ingest.read_extract_lines(spark, src)
+    assert _sorted_rows(incremental.extracts_to_gold(spark, src, lines.limit(0), incremental.delivered_warehouse(spark, src))) == alone
+    incremental.run_extracts_to_gold(spark, src)
+
+
 def test_complete_extracts_build_the_warehouse(spark, fresh_warehouse):
     src = data_dir("odd")
     fact = _sorted_rows(ingest.run_csv_to_gold(spark, src))
