@@ -318,6 +318,20 @@ def test_product_cost_history(spark):
     ]
 
 
+def test_segments_read_the_fact_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i % 40, f"SO{i}", dt.date(2025, 1, 1 + i % 28), i, 1) for i in range(200)]
+    fact = spark.createDataFrame(rows, "customer_id int, sls_ord_num string, sls_order_dt date, sls_sales int, sls_quantity int")
+    segments = reports.customer_segments_kmeans(fact.mapInArrow(counted, fact.schema), dt.date(2026, 1, 1))
+    assert segments.count() == 40 and read.value == 200
+
+
 def test_segment_sales_add_up(spark):
     inp = Inputs(spark, data_dir("sf0.001"))
     fact = inp.gold("fact_sales").where("customer_id IS NOT NULL AND sls_order_dt IS NOT NULL")
